@@ -118,3 +118,21 @@ def observation_cells(obs: DataFrame, nodes: DataFrame, features: Sequence[str]
 def cells_long(cells: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Wide cells to ``(ts, node_id, feature, value)``."""
     return cells.unpivot(["ts", "node_id"], list(features), "feature", "value")
+
+
+def missing_profile(obs: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Missing (NULL or NaN) counts per hour and feature, per hour (feature NULL) and in total.
+
+    One aggregate per hour over the wide rows; the per-hour and total rows are folded from that
+    small table.
+    """
+    from gridcast.functions.expr import is_missing
+
+    per_ts = obs.groupBy("ts").agg(*[F.count_if(is_missing(f)).cast("long").alias(f) for f in features])
+    long = per_ts.unpivot(["ts"], list(features), "feature", "missing")
+    per_hour = long.groupBy("ts").agg(F.sum("missing").alias("missing")).withColumn(
+        "feature", F.lit(None).cast("string"))
+    total = long.agg(F.sum("missing").alias("missing")).withColumns(
+        {"ts": F.lit(None).cast("timestamp"), "feature": F.lit(None).cast("string")})
+    return long.unionByName(per_hour).unionByName(total).select(
+        "ts", "feature", F.coalesce(F.col("missing"), F.lit(0)).cast("long").alias("missing"))
