@@ -49,3 +49,12 @@ def first_last_days(df: DataFrame, column: str) -> tuple[str | None, str | None]
         _fmt(F.date_trunc("day", F.max(column)) + F.make_dt_interval(F.lit(1))).alias("hi"),
     ).first()
     return row["lo"], row["hi"]
+
+
+def last_week(df: DataFrame, column: str) -> tuple[str | None, str | None]:
+    """From 00:00 six days before the last day to 00:00 of the last day (seven midnights)."""
+    row = df.agg(
+        _fmt(F.date_trunc("day", F.max(column)) - F.make_dt_interval(F.lit(6))).alias("lo"),
+        _fmt(F.date_trunc("day", F.max(column))).alias("hi"),
+    ).first()
+    return row["lo"], row["hi"]
