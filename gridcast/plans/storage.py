@@ -16,6 +16,7 @@ from gridcast.sources import csv_io, listing
 from gridcast.sources.cache import observation_cache as build_cache
 from gridcast.sources.store import STORED, Warehouse
 from gridcast.sources.tables import read_table, table_path
+from gridcast.plans.job import job
 
 
 def warehouse_over(spark: SparkSession, folder: str, name: str) -> Warehouse:
@@ -23,16 +24,19 @@ def warehouse_over(spark: SparkSession, folder: str, name: str) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, name), {t: table_path(folder, t) for t in STORED})
 
 
+@job
 def export_predictions_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export every stored run as a CSV file; returns the rows per written file."""
     return csv_io.export_predictions_csv(spark, read_table(spark, folder, "forecasts"),
                                          scratch_path(spark, "csv-export"))
 
 
+@job
 def load_predictions_csv(spark: SparkSession, folder: str) -> DataFrame:
     return csv_io.load_predictions_csv(read_table(spark, folder, "forecast_csv"))
 
 
+@job
 def store_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Load the exported CSV lines and append runs the forecast table does not have yet."""
     wh = warehouse_over(spark, folder, "store-predictions")
@@ -40,6 +44,7 @@ def store_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return storage.store_predictions(wh, loaded)
 
 
+@job
 def store_ground_truth(spark: SparkSession, folder: str) -> DataFrame:
     """Append truth for the whole observed span, skipping keys already stored."""
     wh = warehouse_over(spark, folder, "store-truth")
@@ -48,18 +53,21 @@ def store_ground_truth(spark: SparkSession, folder: str) -> DataFrame:
     return storage.store_ground_truth(wh, obs, start, end)
 
 
+@job
 def store_metrics(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_over(spark, folder, "store-metrics")
     start, end = params.inner_days(wh.read("forecasts"), "run_timestamp")
     return storage.store_metrics(wh, start, end, end, "static")
 
 
+@job
 def static_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_over(spark, folder, "static-evaluation")
     start, end = params.inner_days(wh.read("forecasts"), "run_timestamp")
     return storage.static_evaluation(wh, start, end, end)
 
 
+@job
 def dynamic_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing 30 days before 00:00 UTC of the day after the last run."""
     wh = warehouse_over(spark, folder, "dynamic-evaluation")
@@ -67,30 +75,35 @@ def dynamic_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return storage.dynamic_evaluation(wh, as_of)
 
 
+@job
 def log_runs(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_over(spark, folder, "log-runs")
     start, end = params.span(wh.read("forecasts"), "run_timestamp")
     return storage.log_runs(wh, start, end)
 
 
+@job
 def purge_preview(spark: SparkSession, folder: str) -> DataFrame:
     f = read_table(spark, folder, "forecasts")
     start, end = params.last_week(f, "run_timestamp")
     return storage.purge_preview(f, read_table(spark, folder, "observed_temps"), start, end)
 
 
+@job
 def purge_range(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_over(spark, folder, "purge")
     start, end = params.last_week(wh.read("forecasts"), "run_timestamp")
     return storage.purge_range(wh, start, end, False)
 
 
+@job
 def backfill_truth(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_over(spark, folder, "backfill-truth")
     as_of = params.hour_after_last(wh.read("forecasts"), "run_timestamp")
     return storage.backfill_truth(wh, read_table(spark, folder, "grid_obs"), as_of, 72, 24, False)
 
 
+@job
 def observation_cache(spark: SparkSession, folder: str) -> DataFrame:
     """Build the cache for the first half of the observed span, then extend it to the whole span."""
     obs = read_table(spark, folder, "grid_obs")
@@ -102,15 +115,18 @@ def observation_cache(spark: SparkSession, folder: str) -> DataFrame:
     return build_cache(spark, obs, path, start, end)
 
 
+@job
 def union_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     from gridcast.sources.snapshots import union_snapshots as union
     return union(spark, [table_path(folder, "grid_obs")])
 
 
+@job
 def file_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return listing.file_catalog(read_table(spark, folder, "grib_keys"))
 
 
+@job
 def recent_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files for the 24 hours ending at the newest analysis hour, as of the listing's last change."""
     keys = read_table(spark, folder, "grib_keys")
@@ -118,6 +134,7 @@ def recent_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.recent_files(keys, as_of, 24)
 
 
+@job
 def historical_files(spark: SparkSession, folder: str) -> DataFrame:
     """One file per hour over the whole catalogued span."""
     keys = read_table(spark, folder, "grib_keys")
