@@ -1,11 +1 @@
-"""Column expressions shared by the operators."""
-
-from gridcast.functions.expr import (  # noqa: F401
-    celsius,
-    geodesic_km,
-    hours,
-    metric_columns,
-    metric_sums,
-    nan_to_null,
-    round_half_away,
-)
+"""Column expressions shared by the operators (see ``gridcast.functions.expr``)."""

@@ -17,6 +17,7 @@ from gridcast.sources.cache import observation_cache as build_cache
 from gridcast.sources.store import STORED, Warehouse
 from gridcast.sources.tables import read_table, table_path
 from gridcast.plans.job import job
+from gridcast.plans.verification import GRID_PAIRS_SQL, PERIOD_METRICS_SQL
 
 
 def warehouse_over(spark: SparkSession, folder: str, name: str) -> Warehouse:
@@ -140,3 +141,125 @@ def historical_files(spark: SparkSession, folder: str) -> DataFrame:
     keys = read_table(spark, folder, "grib_keys")
     start, end = params.span(listing.file_catalog(keys), "data_time")
     return listing.historical_files(spark, keys, start, end)
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as views by name.
+EXPORT_PREDICTIONS_CSV_SQL = """
+SELECT 'predictions_' || strftime(run_timestamp, '%Y%m%d_%H%M') || '.csv' AS file_name, count(*) AS n_rows
+FROM forecasts GROUP BY 1
+"""
+
+_DECIMAL = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+LOAD_PREDICTIONS_CSV_SQL = f"""
+WITH l AS (SELECT path, line_no, line, regexp_extract(path, '[^/]*$') AS name FROM forecast_csv WHERE line_no > 1),
+n AS (SELECT *, CASE WHEN regexp_matches(name, '^predictions_[0-9]{{8}}_[0-9]{{4}}\\.csv$')
+                     THEN try_strptime(substr(name, 13, 8) || substr(name, 22, 4), '%Y%m%d%H%M') END AS run_timestamp
+      FROM l),
+s AS (SELECT path, run_timestamp, string_split(line, ',') AS parts FROM n WHERE run_timestamp IS NOT NULL),
+f AS (SELECT path, run_timestamp, len(parts) AS np, trim(parts[1], ' ') AS a, trim(parts[2], ' ') AS b,
+             trim(parts[3], ' ') AS c, trim(parts[4], ' ') AS d, trim(parts[5], ' ') AS e FROM s)
+SELECT path, run_timestamp, try_strptime(a, '%Y-%m-%d %H:%M:%S') AS forecast_time, CAST(b AS BIGINT) AS horizon_hours,
+       CAST(c AS DOUBLE) AS lat, CAST(d AS DOUBLE) AS lon,
+       CASE WHEN lower(e) = 'nan' THEN NULL ELSE CAST(e AS DOUBLE) END AS predicted_temp
+FROM f
+WHERE np = 5 AND regexp_matches(a, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+  AND try_strptime(a, '%Y-%m-%d %H:%M:%S') IS NOT NULL AND regexp_matches(b, '^[+-]?[0-9]+$')
+  AND regexp_matches(c, {_DECIMAL}) AND regexp_matches(d, {_DECIMAL})
+  AND (regexp_matches(e, {_DECIMAL}) OR lower(e) = 'nan')
+"""
+
+STORE_PREDICTIONS_SQL = f"""
+WITH loaded AS (SELECT run_timestamp, count(*) AS n FROM ({LOAD_PREDICTIONS_CSV_SQL}) WHERE predicted_temp IS NOT NULL
+                GROUP BY run_timestamp)
+SELECT run_timestamp, CASE WHEN run_timestamp IN (SELECT run_timestamp FROM forecasts) THEN 'skipped' ELSE 'stored' END
+       AS status,
+       CASE WHEN run_timestamp IN (SELECT run_timestamp FROM forecasts) THEN 0 ELSE n END AS rows_stored
+FROM loaded
+"""
+
+STORE_GROUND_TRUTH_SQL = """
+SELECT DISTINCT o.ts AS "timestamp", o.lat, o.lon, CASE WHEN isnan(o.t2m) THEN NULL ELSE o.t2m - 273.15 END AS actual_temp
+FROM grid_obs o
+WHERE NOT EXISTS (SELECT 1 FROM observed_temps t WHERE t."timestamp" = o.ts AND t.lat = o.lat AND t.lon = o.lon)
+"""
+
+STATIC_EVALUATION_SQL = PERIOD_METRICS_SQL
+
+DYNAMIC_EVALUATION_SQL = f"""
+WITH p AS (SELECT date_trunc('day', max(run_timestamp)) + INTERVAL 1 DAY - INTERVAL 30 DAY AS s,
+                  date_trunc('day', max(run_timestamp)) + INTERVAL 1 DAY AS e FROM forecasts),
+pairs AS (SELECT horizon_hours, predicted_temp - actual_temp AS e FROM ({GRID_PAIRS_SQL}) g, p
+          WHERE g.run_timestamp >= p.s AND g.run_timestamp <= p.e)
+SELECT horizon_hours, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae, count(*) AS sample_count
+FROM pairs GROUP BY horizon_hours
+UNION ALL
+SELECT NULL, sqrt(avg(e * e)), avg(abs(e)), count(e) FROM pairs
+"""
+
+_WEEK_SQL = """(SELECT date_trunc('day', max(run_timestamp)) - INTERVAL 6 DAY AS s, date_trunc('day', max(run_timestamp)) AS e
+FROM forecasts)"""
+
+PURGE_PREVIEW_SQL = f"""
+SELECT (SELECT count(*) FROM forecasts, {_WEEK_SQL} p WHERE run_timestamp BETWEEN p.s AND p.e) AS predictions,
+       (SELECT count(*) FROM observed_temps, {_WEEK_SQL} p
+        WHERE "timestamp" >= p.s AND "timestamp" <= p.e + INTERVAL 48 HOUR) AS ground_truth
+"""
+
+PURGE_RANGE_SQL = f"""
+SELECT 'forecasts' AS table_name, count(*) FILTER (WHERE run_timestamp BETWEEN p.s AND p.e) AS deleted,
+       count(*) FILTER (WHERE NOT (run_timestamp BETWEEN p.s AND p.e)) AS remaining
+FROM forecasts, {_WEEK_SQL} p
+UNION ALL
+SELECT 'observed_temps', count(*) FILTER (WHERE "timestamp" >= p.s AND "timestamp" <= p.e + INTERVAL 48 HOUR),
+       count(*) FILTER (WHERE NOT ("timestamp" >= p.s AND "timestamp" <= p.e + INTERVAL 48 HOUR))
+FROM observed_temps, {_WEEK_SQL} p
+"""
+
+BACKFILL_TRUTH_SQL = """
+WITH a AS (SELECT date_trunc('hour', max(run_timestamp)) + INTERVAL 1 HOUR AS as_of FROM forecasts),
+m AS (SELECT DISTINCT forecast_time FROM forecasts, a
+      WHERE forecast_time >= a.as_of - INTERVAL 72 HOUR AND forecast_time < a.as_of
+        AND forecast_time NOT IN (SELECT "timestamp" FROM observed_temps)
+      ORDER BY forecast_time DESC LIMIT 24),
+t AS (SELECT ts, count(*) AS n FROM (SELECT DISTINCT ts, lat, lon, CASE WHEN isnan(t2m) THEN NULL ELSE t2m END AS v
+                                     FROM grid_obs) GROUP BY ts)
+SELECT m.forecast_time, coalesce(t.n, 0) AS rows_stored,
+       CASE WHEN coalesce(t.n, 0) > 0 THEN 'stored' ELSE 'unavailable' END AS status
+FROM m LEFT JOIN t ON t.ts = m.forecast_time
+"""
+
+OBSERVATION_CACHE_SQL = """
+SELECT ts, ts AS time, lat, lon, """ + ", ".join(
+    f"CASE WHEN isnan({f}) THEN NULL ELSE {f} END AS {f}" for f in ["t2m", "d2m", "u10", "v10", "sp", "orog"]) + """
+FROM grid_obs
+"""
+
+UNION_SNAPSHOTS_SQL = "SELECT ts, time, lat, lon, t2m, d2m, u10, v10, sp, orog FROM grid_obs"
+
+_CATALOG_SQL = """
+SELECT key, data_time, size, last_modified FROM (
+  SELECT key, size, last_modified,
+         CASE WHEN regexp_extract(key, 'urma2p5\\.([0-9]{8})', 1) <> '' AND regexp_extract(key, '\\.t([0-9]{2})z', 1) <> ''
+              THEN try_strptime(regexp_extract(key, 'urma2p5\\.([0-9]{8})', 1) || regexp_extract(key, '\\.t([0-9]{2})z', 1),
+                                '%Y%m%d%H') END AS data_time
+  FROM grib_keys WHERE suffix(key, '.grb2_wexp') AND contains(key, '2dvaranl'))
+WHERE data_time IS NOT NULL
+"""
+
+FILE_CATALOG_SQL = _CATALOG_SQL
+
+RECENT_FILES_SQL = f"""
+WITH c AS ({_CATALOG_SQL}),
+a AS (SELECT CAST(max(last_modified) AS DATE) AS d FROM grib_keys),
+l AS (SELECT max(data_time) AS latest FROM c, a WHERE CAST(data_time AS DATE) BETWEEN a.d - 2 AND a.d)
+SELECT DISTINCT key, data_time, l.latest AS latest_time FROM c, l
+WHERE data_time <= l.latest AND data_time > l.latest - INTERVAL 24 HOUR
+"""
+
+HISTORICAL_FILES_SQL = f"""
+WITH c AS ({_CATALOG_SQL}),
+h AS (SELECT unnest(generate_series(min(data_time), max(data_time), INTERVAL 1 HOUR)) AS hour FROM c),
+k AS (SELECT data_time, min(key) AS key FROM c GROUP BY data_time)
+SELECT h.hour, k.key, k.key IS NOT NULL AS found FROM h LEFT JOIN k ON k.data_time = h.hour
+"""
