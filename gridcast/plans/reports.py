@@ -216,3 +216,12 @@ SELECT (SELECT count(*) FROM past) AS total_forecast_times, (SELECT min(forecast
             THEN (SELECT count(*) FROM past WHERE forecast_time IN (SELECT "timestamp" FROM tt)) * 100.0
                  / (SELECT count(*) FROM past) ELSE 0.0 END AS coverage_pct
 """
+
+
+@job
+def voronoi_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Map cells of the one-hour forecast of the latest run."""
+    from gridcast.operators.voronoi import voronoi_cells as cells
+    f = _f(spark, folder)
+    _, last = params.span(f, "run_timestamp")
+    return cells(f, last, 1)

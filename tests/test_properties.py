@@ -247,3 +247,28 @@ def test_sample_is_stable_for_a_seed(spark, small_dir):
     a = [r["node_id"] for r in reports.sample_nodes(nodes, 5, 11).collect()]
     b = [r["node_id"] for r in reports.sample_nodes(nodes, 5, 11).collect()]
     assert a == b and len(set(a)) == min(5, nodes.count())
+
+
+def test_voronoi_cells_equal_all_pairs_clipping(spark):
+    import numpy as np
+
+    from gridcast.operators.voronoi import clip_cell, voronoi_cells
+    rnd = random.Random(3)
+    pts = [(43.0 + rnd.uniform(-1.2, 1.2), -79.5 + rnd.uniform(-1.2, 1.2)) for _ in range(60)]
+    pts += [(42.0 + 0.02 * i, -81.0 + 0.03 * j) for i in range(5) for j in range(5)]  # a dense corner block
+    run = datetime(2024, 1, 1, 0, 0)
+    f = spark.createDataFrame([(run, run, 1, a, b, float(i)) for i, (a, b) in enumerate(pts)],
+                              "run_timestamp timestamp, forecast_time timestamp, horizon_hours bigint, lat double, "
+                              "lon double, predicted_temp double")
+    got = {(r["lat"], r["lon"]): r for r in voronoi_cells(f, "2024-01-01 00:00:00", 1).collect()}
+    assert len(got) == len(pts)
+    assert sum(r["area"] for r in got.values()) == pytest.approx(9.0, abs=1e-9)
+    box = (-81.0, 42.0, -78.0, 45.0)
+    arr = np.array([[b, a] for a, b in pts])
+    for a, b in pts:
+        others = arr[~((arr[:, 0] == b) & (arr[:, 1] == a))]
+        poly = clip_cell(b, a, others, box)
+        x, y = poly[:, 0], poly[:, 1]
+        area = 0.5 * abs(np.dot(x, np.roll(y, -1)) - np.dot(y, np.roll(x, -1)))
+        assert got[(a, b)]["area"] == pytest.approx(area, abs=1e-12)
+        assert got[(a, b)]["n_vertices"] == len(poly)
