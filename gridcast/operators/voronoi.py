@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from gridcast.functions.expr import ts_lit
 from gridcast.schemas import REGION
+from gridcast.session import ship_package
 
 RING = T.ArrayType(T.StructType([T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())]))
 CELL_SCHEMA = T.StructType([
@@ -96,6 +97,7 @@ def voronoi_sites(forecasts: DataFrame, run_timestamp, horizon_hours: int, regio
 
 def voronoi_cells(forecasts: DataFrame, run_timestamp, horizon_hours: int, region: dict = REGION) -> DataFrame:
     """One row per site: value, forecast time, cell area (square degrees), vertex count and ring."""
+    ship_package(forecasts.sparkSession)
     sites = voronoi_sites(forecasts, run_timestamp, horizon_hours, region)
     stats = sites.agg(F.count("*").alias("n"), F.min("lat").alias("y0"), F.max("lat").alias("y1"),
                       F.min("lon").alias("x0"), F.max("lon").alias("x1")).first()

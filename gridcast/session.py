@@ -45,3 +45,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/gridcast/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``gridcast`` importable in Python workers (for the pandas stages), once per context.
+
+    The package is zipped into the checkpoint folder and added with ``addPyFile``. When that
+    folder is not on a local file system, the package is expected to be installed on the
+    cluster already and nothing is shipped.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_gridcast_shipped", False):
+        return
+    root = checkpoint_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else (root if "://" not in root else None)
+    if local is not None:
+        pkg = os.path.dirname(os.path.abspath(__file__))
+        target_dir = os.path.join(local, "gridcast", "pyfiles")
+        os.makedirs(target_dir, exist_ok=True)
+        target = os.path.join(target_dir, f"gridcast-{uuid.uuid4().hex[:8]}.zip")
+        with zipfile.ZipFile(target, "w") as zf:
+            for base, _, files in os.walk(pkg):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(base, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+        sc.addPyFile(target)
+    sc._gridcast_shipped = True

@@ -254,7 +254,7 @@ def test_voronoi_cells_equal_all_pairs_clipping(spark):
 
     from gridcast.operators.voronoi import clip_cell, voronoi_cells
     rnd = random.Random(3)
-    pts = [(43.0 + rnd.uniform(-1.2, 1.2), -79.5 + rnd.uniform(-1.2, 1.2)) for _ in range(60)]
+    pts = [(rnd.uniform(42.05, 44.95), rnd.uniform(-80.95, -78.05)) for _ in range(60)]
     pts += [(42.0 + 0.02 * i, -81.0 + 0.03 * j) for i in range(5) for j in range(5)]  # a dense corner block
     run = datetime(2024, 1, 1, 0, 0)
     f = spark.createDataFrame([(run, run, 1, a, b, float(i)) for i, (a, b) in enumerate(pts)],
