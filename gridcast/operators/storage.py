@@ -58,17 +58,23 @@ def store_ground_truth(wh: Warehouse, obs: DataFrame, start, end) -> DataFrame:
     return fresh
 
 
-def report_json(metric_rows: DataFrame) -> DataFrame:
-    """Fold period metric rows into one JSON report; zeros and an empty map when nothing matched."""
+def report_json(metric_rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Fold period metric rows into one JSON report (per ``keys`` group when given).
+
+    A report without matched pairs holds zeros and an empty ``by_horizon`` map.
+    """
+    keys = keys or []
     overall = F.col("horizon_hours").isNull()
     entry = F.struct(F.col("horizon_hours").cast("string").alias("k"),
                      F.struct("rmse", "mae", "sample_count").alias("v"))
-    folded = metric_rows.agg(
+    aggs = [
         F.max(F.when(overall, F.col("rmse"))).alias("overall_rmse"),
         F.max(F.when(overall, F.col("mae"))).alias("overall_mae"),
         F.max(F.when(overall, F.col("sample_count"))).alias("total_samples"),
-        F.filter(F.collect_list(F.when(~overall, entry)), lambda e: e.isNotNull()).alias("_entries"))
-    return folded.select(F.to_json(F.struct(
+        F.filter(F.collect_list(F.when(~overall, entry)), lambda e: e.isNotNull()).alias("_entries"),
+    ]
+    folded = metric_rows.groupBy(*keys).agg(*aggs) if keys else metric_rows.agg(*aggs)
+    return folded.select(*keys, F.to_json(F.struct(
         F.coalesce("overall_rmse", F.lit(0.0)).alias("overall_rmse"),
         F.coalesce("overall_mae", F.lit(0.0)).alias("overall_mae"),
         F.coalesce("total_samples", F.lit(0)).cast("long").alias("total_samples"),
