@@ -51,20 +51,27 @@ def nearest_truth(points: DataFrame, truth: DataFrame, tolerance_km: float = 5.0
     """For distinct ``(forecast_time, lat, lon)`` points, the closest truth inside the tolerance box.
 
     The box is ``|dlat| <= km / 111`` and ``|dlon| <= km / 78``; closeness is Euclidean in degrees
-    and ties go to the smaller truth lat, lon, then value. Truth is bucketed into cells the size
-    of the box and each point probes its 3 x 3 cells, so the join is an equi-join on
-    ``(time, cell)`` with a handful of candidates per point.
+    and ties go to the smaller truth lat, lon, then value. A truth row at exactly the point's
+    position is always the closest, so points are first matched by an equi-join on time and
+    position (the usual case on a shared grid). Only the points left over go through the band
+    search: truth is bucketed into cells the size of the box and each point probes its 3 x 3
+    cells, an equi-join on ``(time, cell)`` with a handful of candidates per point.
     """
     box_lat = tolerance_km / km_per_deg_lat
     box_lon = tolerance_km / km_per_deg_lon
-    t = truth.filter(F.col("actual_temp").isNotNull()).select(
-        F.col("timestamp").alias("forecast_time"),
-        F.col("lat").alias("truth_lat"), F.col("lon").alias("truth_lon"), "actual_temp",
-        F.floor(F.col("lat") / box_lat).alias("_clat"), F.floor(F.col("lon") / box_lon).alias("_clon"),
-    )
+    valid = truth.filter(F.col("actual_temp").isNotNull()).select(
+        F.col("timestamp").alias("forecast_time"), F.col("lat").alias("truth_lat"), F.col("lon").alias("truth_lon"),
+        "actual_temp")
+    pts = points.select("forecast_time", "lat", "lon")
+    exact = (pts.join(valid.select("forecast_time", F.col("truth_lat").alias("lat"), F.col("truth_lon").alias("lon"),
+                                   "actual_temp"), on=["forecast_time", "lat", "lon"], how="inner")
+             .groupBy("forecast_time", "lat", "lon").agg(F.min("actual_temp").alias("actual_temp"))
+             .select("forecast_time", "lat", "lon", "actual_temp",
+                     F.col("lat").alias("truth_lat"), F.col("lon").alias("truth_lon")))
+    rest = pts.join(exact.select("forecast_time", "lat", "lon"), on=["forecast_time", "lat", "lon"], how="left_anti")
+    t = valid.withColumns({"_clat": F.floor(F.col("truth_lat") / box_lat), "_clon": F.floor(F.col("truth_lon") / box_lon)})
     offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    p = (points.select("forecast_time", "lat", "lon")
-         .withColumn("_dlat", F.explode(offsets)).withColumn("_dlon", F.explode(offsets))
+    p = (rest.withColumn("_dlat", F.explode(offsets)).withColumn("_dlon", F.explode(offsets))
          .select("forecast_time", "lat", "lon",
                  (F.floor(F.col("lat") / box_lat) + F.col("_dlat")).alias("_clat"),
                  (F.floor(F.col("lon") / box_lon) + F.col("_dlon")).alias("_clon")))
@@ -74,7 +81,8 @@ def nearest_truth(points: DataFrame, truth: DataFrame, tolerance_km: float = 5.0
     dist = F.sqrt((F.col("truth_lat") - F.col("lat")) ** 2 + (F.col("truth_lon") - F.col("lon")) ** 2)
     best = cand.groupBy("forecast_time", "lat", "lon").agg(
         F.min(F.struct(dist.alias("d"), "truth_lat", "truth_lon", "actual_temp")).alias("_best"))
-    return best.select("forecast_time", "lat", "lon", "_best.actual_temp", "_best.truth_lat", "_best.truth_lon")
+    banded = best.select("forecast_time", "lat", "lon", "_best.actual_temp", "_best.truth_lat", "_best.truth_lon")
+    return exact.unionByName(banded)
 
 
 def match_nearest(forecasts: DataFrame, truth: DataFrame, tolerance_km: float = 5.0,
