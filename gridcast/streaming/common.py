@@ -25,18 +25,38 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one batch's rows to ``folder/batch=<id>``, replacing an earlier attempt of that batch."""
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={batch_id}")
+def write_batch(df: DataFrame, folder: str, batch_id: int, day_of: str | None = None) -> None:
+    """Write one batch's rows to ``folder/batch=<id>``, replacing an earlier attempt of that batch.
 
+    With ``day_of`` the rows are also partitioned by the UTC day of that column, so later
+    batches can read back only the days they touch.
+    """
+    writer_df = df if day_of is None else df.withColumn("day", F.to_date(day_of))
+    writer = writer_df.write.mode("overwrite")
+    if day_of is not None:
+        writer = writer.partitionBy("day")
+    writer.parquet(f"{folder.rstrip('/')}/batch={batch_id}")
 
-def read_batches(spark: SparkSession, folder: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """Rows written by earlier batches (``batch < before`` when given), with a ``batch`` column."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
+
+def read_batches(spark: SparkSession, folder: str, schema: T.StructType, before: int | None = None,
+                 days: list | None = None) -> DataFrame:
+    """Rows written by earlier batches (``batch < before`` when given), with a ``batch`` column.
+
+    ``days`` (for day-partitioned outputs) limits the read to those day folders.
+    """
+    extra = [T.StructField("batch", T.LongType())]
+    if days is not None:
+        extra.append(T.StructField("day", T.DateType()))
+    full = T.StructType(list(schema.fields) + extra)
     if not exists(spark, folder):
-        return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(folder)
-    return df if before is None else df.filter(F.col("batch") < before)
+        df = spark.createDataFrame([], full)
+    else:
+        df = spark.read.schema(full).parquet(folder)
+    if before is not None:
+        df = df.filter(F.col("batch") < before)
+    if days is not None:
+        df = df.filter(F.col("day").isin(days)).drop("day")
+    return df
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str, max_files: int | None = None) -> None:

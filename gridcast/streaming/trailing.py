@@ -56,15 +56,17 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
     cols_t = [f.name for f in GROUND_TRUTH.fields]
     new_f = batch.filter(F.col("kind") == "forecast").select(*cols_f).checkpoint(eager=True)
     new_t = batch.filter(F.col("kind") == "truth").select(*cols_t).checkpoint(eager=True)
-    old_f = read_batches(spark, f"{out}/forecasts", FORECASTS, before=batch_id).drop("batch")
-    old_t = read_batches(spark, f"{out}/truth", GROUND_TRUTH, before=batch_id).drop("batch")
+    truth_days = [r[0] for r in new_t.select(F.to_date("timestamp")).distinct().collect()]
+    forecast_days = [r[0] for r in new_f.select(F.to_date("forecast_time")).distinct().collect()]
+    old_f = read_batches(spark, f"{out}/forecasts", FORECASTS, before=batch_id, days=truth_days).drop("batch")
+    old_t = read_batches(spark, f"{out}/truth", GROUND_TRUTH, before=batch_id, days=forecast_days).drop("batch")
     new_times = new_t.select(F.col("timestamp").alias("forecast_time")).distinct()
     old_f_hit = old_f.join(new_times, on="forecast_time", how="left_semi")
     pairs = match_grid(new_f, old_t.unionByName(new_t)).unionByName(match_grid(old_f_hit, new_t))
     delta = partial_sums(pairs, ["run_timestamp", "horizon_hours"]).select(
         "run_timestamp", "horizon_hours", F.col("n").cast("long"), "sum_sq", "sum_abs").checkpoint(eager=True)
-    write_batch(new_f, f"{out}/forecasts", batch_id)
-    write_batch(new_t, f"{out}/truth", batch_id)
+    write_batch(new_f, f"{out}/forecasts", batch_id, day_of="forecast_time")
+    write_batch(new_t, f"{out}/truth", batch_id, day_of="timestamp")
     write_batch(delta, f"{out}/sums", batch_id)
     write_batch(new_f.agg(F.min("run_timestamp").alias("lo"), F.max("run_timestamp").alias("hi")),
                 f"{out}/bounds", batch_id)

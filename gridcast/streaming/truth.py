@@ -56,14 +56,12 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, forecast
         F.col("cutoff").isNull() | (F.col(order_col) <= F.col("cutoff")))
     wanted = on_time.join(forecast_times.select(F.col("forecast_time").alias("ts")).distinct(), on="ts", how="left_semi")
     first = wanted.groupBy("ts", "lat", "lon").agg(F.min_by(F.col("t2m"), F.col(order_col)).alias("t2m"))
-    stored = read_batches(spark, f"{out}/truth", GROUND_TRUTH, before=batch_id).select(
+    batch_days = sorted({t.date() for t, _ in hours})
+    stored = read_batches(spark, f"{out}/truth", GROUND_TRUTH, before=batch_id, days=batch_days).select(
         F.col("timestamp").alias("ts"), "lat", "lon")
-    batch_hours = [t for t, _ in hours]
-    if batch_hours:
-        stored = stored.filter(F.col("ts").isin(batch_hours))
     fresh = first.join(stored, on=["ts", "lat", "lon"], how="left_anti").select(
         F.col("ts").alias("timestamp"), "lat", "lon", celsius("t2m").alias("actual_temp"))
-    write_batch(fresh, f"{out}/truth", batch_id)
+    write_batch(fresh, f"{out}/truth", batch_id, day_of="timestamp")
     write_batch(per_hour.select("ts", F.col("first").cast("long")), f"{out}/hours", batch_id)
 
 
@@ -78,4 +76,4 @@ def stream_truth(spark: SparkSession, source: str, schema: T.StructType, forecas
 
 
 def truth_result(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/truth", GROUND_TRUTH).drop("batch")
+    return read_batches(spark, f"{out}/truth", GROUND_TRUTH).select(*[f.name for f in GROUND_TRUTH.fields])
