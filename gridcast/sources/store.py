@@ -1,9 +1,13 @@
 """Stored tables: forecasts, ground truth, evaluation reports and the run log.
 
-A stored table is a list of Parquet folders read together. New rows are appended to the table's
-own folder, partitioned by UTC day, so appends never rewrite existing data and day filters prune
-whole folders. Deletes write the surviving rows as a new day-partitioned version; days left with
-no rows get no folder. A table is meant to have a single writer at a time.
+A stored table is a list of Parquet parts read together: read-only source datasets it started
+from, and folders it owns, partitioned by UTC day. New rows are appended to the table's own
+folder, so appends never rewrite existing data and day filters prune whole folders.
+
+Deletes rewrite only the days they touch: the surviving rows of those days are written as a new
+day-partitioned part and those days are excluded from the older parts, so the current version of
+the table has no emptied day partitions and untouched days are not copied. Older parts are kept
+on disk (as earlier versions). A table is meant to have a single writer at a time.
 """
 
 from __future__ import annotations
@@ -32,12 +36,21 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+@dataclass(frozen=True)
+class Part:
+    """One Parquet dataset of a table; ``day_partitioned`` parts can skip excluded days by folder."""
+
+    path: str
+    day_partitioned: bool
+    exclude_days: tuple = ()
+
+
 @dataclass
 class StoredTable:
     spark: SparkSession
     name: str
     folder: str
-    sources: list[str] = field(default_factory=list)
+    parts: list[Part] = field(default_factory=list)
 
     @property
     def schema(self) -> T.StructType:
@@ -47,17 +60,33 @@ class StoredTable:
     def day_column(self) -> str:
         return STORED[self.name][1]
 
-    def read(self) -> DataFrame:
-        """All rows: the source datasets and everything appended to this table's folder."""
+    def _all_parts(self) -> list[Part]:
+        own = [p for p in self.parts if p.path == self.folder]
+        return self.parts + ([] if own else [Part(self.folder, True)])
+
+    def _read_part(self, part: Part) -> DataFrame | None:
+        if not _has_data(self.spark, part.path):
+            return None
         cols = [f.name for f in self.schema.fields]
-        parts = [self.spark.read.parquet(p).select(*cols) for p in self.sources]
-        if _has_data(self.spark, self.folder):
-            parts.append(self.spark.read.parquet(self.folder).select(*cols))
-        if not parts:
+        if part.day_partitioned:
+            with_day = T.StructType(list(self.schema.fields) + [T.StructField("day", T.DateType())])
+            df = self.spark.read.schema(with_day).parquet(part.path)
+        else:
+            df = self.spark.read.parquet(part.path)
+        if part.exclude_days:
+            days = list(part.exclude_days)
+            day = F.col("day") if part.day_partitioned else F.to_date(self.day_column)
+            df = df.filter(~day.isin(days))
+        return df.select(*cols)
+
+    def read(self) -> DataFrame:
+        """All current rows of the table."""
+        frames = [d for d in (self._read_part(p) for p in self._all_parts()) if d is not None]
+        if not frames:
             return self.spark.createDataFrame([], self.schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        out = frames[0]
+        for d in frames[1:]:
+            out = out.unionByName(d)
         return out
 
     def append(self, rows: DataFrame, sort_by: list[str] | None = None) -> None:
@@ -69,11 +98,18 @@ class StoredTable:
         typed.write.mode("append").partitionBy("day").parquet(self.folder)
 
     def rewrite_without(self, condition: Column, version_folder: str) -> "StoredTable":
-        """Write the rows not matching ``condition`` as a new version and point the table at it."""
-        survivors = self.read().filter(~F.coalesce(condition, F.lit(False)))
+        """Delete the rows matching ``condition``, rewriting only the days that hold such rows."""
+        cond = F.coalesce(condition, F.lit(False))
+        current = self.read()
+        touched = [r[0] for r in current.filter(cond).select(F.to_date(self.day_column)).distinct().collect()]
+        if not touched:
+            return self
+        survivors = current.filter(F.to_date(self.day_column).isin(touched) & ~cond)
         (survivors.withColumn("day", F.to_date(self.day_column))
          .write.mode("errorifexists").partitionBy("day").parquet(version_folder))
-        return StoredTable(self.spark, self.name, version_folder, [])
+        excluded = [Part(p.path, p.day_partitioned, tuple(sorted(set(p.exclude_days) | set(touched))))
+                    for p in self._all_parts()]
+        return StoredTable(self.spark, self.name, version_folder, excluded + [Part(version_folder, True)])
 
 
 class Warehouse:
@@ -87,7 +123,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = {
-            name: StoredTable(spark, name, f"{self.root}/{name}", [sources[name]] if sources and name in sources else [])
+            name: StoredTable(spark, name, f"{self.root}/{name}",
+                              [Part(sources[name], False)] if sources and name in sources else [])
             for name in STORED
         }
         self._versions = 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 import pytest
@@ -129,3 +130,16 @@ def test_purge_reaches_48_hours_past_end(spark, tmp_path):
     assert (out["forecasts"]["deleted"], out["forecasts"]["remaining"]) == (1, 0)
     left = wh.read("observed_temps").collect()
     assert [r["timestamp"] for r in left] == [datetime(2024, 2, 2, 1, 0)]
+
+
+def test_purge_rewrites_only_touched_days(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    days = [datetime(2024, 1, d, 6, 0) for d in (1, 2, 3)]
+    wh.append("forecasts", spark.createDataFrame([(t, t, 1, 43.0, -80.0, 1.0) for t in days], F_SCHEMA))
+    storage.purge_range(wh, "2024-01-02 00:00:00", "2024-01-02 23:00:00", predictions_only=True)
+    table = wh.table("forecasts")
+    new_part = [p for p in table.parts if p.path == table.folder][0]
+    assert not any(name.startswith("day=") for name in os.listdir(new_part.path))  # nothing survived on Jan 2
+    assert sorted(r["run_timestamp"] for r in wh.read("forecasts").collect()) == [days[0], days[2]]
+    wh.append("forecasts", spark.createDataFrame([(days[1], days[1], 6, 43.0, -80.0, 2.0)], F_SCHEMA))
+    assert wh.read("forecasts").count() == 3
