@@ -9,7 +9,9 @@ nothing matched.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
+
+from pyspark.sql import Column
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from gridcast.functions.expr import hours, metric_columns, metric_sums
 from gridcast.operators.matching import match_grid, match_nearest, runs_between
 
 METRIC_COLS = ["rmse", "mae", "sample_count"]
+# A time bound: 'yyyy-MM-dd HH:mm:ss' (UTC), a datetime, a timestamp Column, or None for open.
+TimeLike = str | datetime | Column | None
 
 
 def pair_error(pairs: DataFrame) -> DataFrame:
@@ -51,8 +55,8 @@ def horizon_metrics(pairs: DataFrame) -> DataFrame:
     return with_metrics(out, ["horizon_hours"])
 
 
-def period_metrics(forecasts: DataFrame, truth: DataFrame, start: datetime | None,
-                   end: datetime | None) -> DataFrame:
+def period_metrics(forecasts: DataFrame, truth: DataFrame, start: TimeLike,
+                   end: TimeLike) -> DataFrame:
     """Metrics by horizon and overall for runs with ``start <= run_timestamp <= end``.
 
     Only the run time is filtered; forecast times may lie after ``end``.
@@ -60,8 +64,8 @@ def period_metrics(forecasts: DataFrame, truth: DataFrame, start: datetime | Non
     return horizon_metrics(match_grid(runs_between(forecasts, start, end), truth))
 
 
-def monthly_metrics(forecasts: DataFrame, truth: DataFrame, start: datetime | None,
-                    end: datetime | None) -> DataFrame:
+def monthly_metrics(forecasts: DataFrame, truth: DataFrame, start: TimeLike,
+                    end: TimeLike) -> DataFrame:
     """Metrics per month of the forecast time and horizon, with month totals (horizon NULL).
 
     Both the run time and the forecast time must lie in ``[start, end]``. The truth scan is

@@ -7,7 +7,6 @@ inclusive bounds fall on stored backtest runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridcast.operators import matching, metrics
 from gridcast.plans import params

@@ -6,7 +6,6 @@ import io
 import os
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from gridcast.sources import ingest
 
