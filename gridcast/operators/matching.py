@@ -97,3 +97,22 @@ def match_nearest(forecasts: DataFrame, truth: DataFrame, tolerance_km: float =
     points = f.select("forecast_time", "lat", "lon").distinct()
     best = nearest_truth(points, truth, tolerance_km, km_per_deg_lat, km_per_deg_lon)
     return f.join(best, on=["forecast_time", "lat", "lon"], how="inner").select(*MATCH_COLS)
+
+
+def truth_for_predictions(forecasts: DataFrame, obs: DataFrame, start=None, end=None) -> DataFrame:
+    """Ground truth from observations covering the time span and bounding box of a forecast set.
+
+    The set's bounds are one small aggregate; they come back as literals so the time and box
+    filters reach the observation scan. No selected forecast gives no rows.
+    """
+    from gridcast.operators.features import truth_from_observations
+
+    sel = runs_between(forecasts, start, end)
+    b = sel.agg(F.min("forecast_time").alias("t0"), F.max("forecast_time").alias("t1"),
+                F.min("lat").alias("y0"), F.max("lat").alias("y1"),
+                F.min("lon").alias("x0"), F.max("lon").alias("x1")).first()
+    if b["t0"] is None:
+        return truth_from_observations(obs).limit(0)
+    box = obs.filter(F.col("ts").between(F.lit(b["t0"]).cast("timestamp"), F.lit(b["t1"]).cast("timestamp"))
+                     & F.col("lat").between(b["y0"], b["y1"]) & F.col("lon").between(b["x0"], b["x1"]))
+    return truth_from_observations(box)

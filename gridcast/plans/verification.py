@@ -90,6 +90,14 @@ def persistence_skill(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.persistence_skill(f, t, read_table(spark, folder, "grid_obs"))
 
 
+@job
+def truth_for_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Truth covering the forecasts of runs in the default period."""
+    f = read_table(spark, folder, "forecasts")
+    start, end = params.inner_days(f, "run_timestamp")
+    return matching.truth_for_predictions(f, read_table(spark, folder, "grid_obs"), start, end)
+
+
 # Reference SQL (DuckDB) for the jobs above, over the tables registered as views by name.
 # Coordinates are rounded as decimals so that ties go away from zero, as in Spark's round.
 GRID_PAIRS_SQL = """
@@ -214,3 +222,13 @@ agg AS (SELECT horizon_hours, sqrt(avg(sq_m)) AS rm, sqrt(avg(sq_p)) AS rp, coun
 SELECT horizon_hours, rm AS rmse_model, rp AS rmse_persistence,
        CASE WHEN rp <> 0 THEN 1 - rm / rp END AS skill, n AS sample_count FROM agg
 """
+
+TRUTH_FOR_PREDICTIONS_SQL = f"""
+WITH p AS ({INNER_DAYS_SQL}),
+b AS (SELECT min(forecast_time) AS t0, max(forecast_time) AS t1, min(lat) AS y0, max(lat) AS y1,
+             min(lon) AS x0, max(lon) AS x1
+      FROM forecasts, p WHERE run_timestamp >= p.s AND run_timestamp <= p.e)
+SELECT DISTINCT o.ts AS "timestamp", o.lat, o.lon, CASE WHEN isnan(o.t2m) THEN NULL ELSE o.t2m - 273.15 END AS actual_temp
+FROM grid_obs o, b
+WHERE o.ts BETWEEN b.t0 AND b.t1 AND o.lat BETWEEN b.y0 AND b.y1 AND o.lon BETWEEN b.x0 AND b.x1
+"""
