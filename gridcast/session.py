@@ -63,15 +63,24 @@ def ship_package(spark: SparkSession) -> None:
     root = checkpoint_root(spark)
     local = root[len("file:"):] if root.startswith("file:") else (root if "://" not in root else None)
     if local is not None:
+        import hashlib
+
         pkg = os.path.dirname(os.path.abspath(__file__))
+        sources = sorted(os.path.join(base, name) for base, _, files in os.walk(pkg)
+                         for name in files if name.endswith(".py"))
+        digest = hashlib.sha256()
+        for path in sources:
+            digest.update(path[len(pkg):].encode())
+            with open(path, "rb") as fh:
+                digest.update(fh.read())
         target_dir = os.path.join(local, "gridcast", "pyfiles")
         os.makedirs(target_dir, exist_ok=True)
-        target = os.path.join(target_dir, f"gridcast-{uuid.uuid4().hex[:8]}.zip")
-        with zipfile.ZipFile(target, "w") as zf:
-            for base, _, files in os.walk(pkg):
-                for name in files:
-                    if name.endswith(".py"):
-                        full = os.path.join(base, name)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+        target = os.path.join(target_dir, f"gridcast-{digest.hexdigest()[:16]}.zip")
+        if not os.path.exists(target):
+            staging = f"{target}.{uuid.uuid4().hex[:8]}"
+            with zipfile.ZipFile(staging, "w") as zf:
+                for path in sources:
+                    zf.write(path, os.path.relpath(path, os.path.dirname(pkg)))
+            os.replace(staging, target)
         sc.addPyFile(target)
     sc._gridcast_shipped = True
