@@ -223,3 +223,10 @@ SELECT t.target, count(DISTINCT date_trunc('hour', o.ts)) AS hours_present, coun
 FROM t LEFT JOIN grid_obs o ON o.ts >= t.target - INTERVAL 23 HOUR AND o.ts <= t.target
 GROUP BY t.target
 """
+
+
+@job
+def backtest_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of scheduled backtest runs by status and failure reason."""
+    obs, nodes, edges = _graph_inputs(spark, folder)
+    return windows.backtest_totals(windows.backtest_report(obs, nodes, edges, backtest_schedule(spark, obs, 1), 24))

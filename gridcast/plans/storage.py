@@ -143,6 +143,12 @@ def historical_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.historical_files(spark, keys, start, end)
 
 
+@job
+def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and files of the CSV exports that a load sets aside, with the reason."""
+    return csv_io.quarantine(read_table(spark, folder, "forecast_csv"))
+
+
 # Reference SQL (DuckDB) for the jobs above, over the tables registered as views by name.
 EXPORT_PREDICTIONS_CSV_SQL = """
 SELECT 'predictions_' || strftime(run_timestamp, '%Y%m%d_%H%M') || '.csv' AS file_name, count(*) AS n_rows
@@ -151,22 +157,35 @@ FROM forecasts GROUP BY 1
 
 _DECIMAL = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 
-LOAD_PREDICTIONS_CSV_SQL = f"""
-WITH l AS (SELECT path, line_no, line, regexp_extract(path, '[^/]*$') AS name FROM forecast_csv WHERE line_no > 1),
+_PARSED_LINES_SQL = f"""
+WITH l AS (SELECT path, line_no, line, regexp_extract(path, '[^/]*$') AS name FROM forecast_csv),
 n AS (SELECT *, CASE WHEN regexp_matches(name, '^predictions_[0-9]{{8}}_[0-9]{{4}}\\.csv$')
                      THEN try_strptime(substr(name, 13, 8) || substr(name, 22, 4), '%Y%m%d%H%M') END AS run_timestamp
       FROM l),
-s AS (SELECT path, run_timestamp, string_split(line, ',') AS parts FROM n WHERE run_timestamp IS NOT NULL),
-f AS (SELECT path, run_timestamp, len(parts) AS np, trim(parts[1], ' ') AS a, trim(parts[2], ' ') AS b,
+s AS (SELECT path, line_no, line, run_timestamp, string_split(line, ',') AS parts FROM n),
+f AS (SELECT path, line_no, line, run_timestamp, len(parts) AS np, trim(parts[1], ' ') AS a, trim(parts[2], ' ') AS b,
              trim(parts[3], ' ') AS c, trim(parts[4], ' ') AS d, trim(parts[5], ' ') AS e FROM s)
-SELECT path, run_timestamp, try_strptime(a, '%Y-%m-%d %H:%M:%S') AS forecast_time, CAST(b AS BIGINT) AS horizon_hours,
-       CAST(c AS DOUBLE) AS lat, CAST(d AS DOUBLE) AS lon,
-       CASE WHEN lower(e) = 'nan' THEN NULL ELSE CAST(e AS DOUBLE) END AS predicted_temp
+SELECT path, line_no, line, run_timestamp, try_strptime(a, '%Y-%m-%d %H:%M:%S') AS forecast_time,
+       CASE WHEN regexp_matches(b, '^[+-]?[0-9]+$') THEN CAST(b AS BIGINT) END AS horizon_hours,
+       TRY_CAST(c AS DOUBLE) AS lat, TRY_CAST(d AS DOUBLE) AS lon,
+       CASE WHEN lower(e) = 'nan' THEN NULL ELSE TRY_CAST(e AS DOUBLE) END AS predicted_temp,
+       coalesce(np = 5 AND regexp_matches(a, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+                AND try_strptime(a, '%Y-%m-%d %H:%M:%S') IS NOT NULL AND regexp_matches(b, '^[+-]?[0-9]+$')
+                AND regexp_matches(c, {_DECIMAL}) AND regexp_matches(d, {_DECIMAL})
+                AND (regexp_matches(e, {_DECIMAL}) OR lower(e) = 'nan'), FALSE) AS ok
 FROM f
-WHERE np = 5 AND regexp_matches(a, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
-  AND try_strptime(a, '%Y-%m-%d %H:%M:%S') IS NOT NULL AND regexp_matches(b, '^[+-]?[0-9]+$')
-  AND regexp_matches(c, {_DECIMAL}) AND regexp_matches(d, {_DECIMAL})
-  AND (regexp_matches(e, {_DECIMAL}) OR lower(e) = 'nan')
+"""
+
+LOAD_PREDICTIONS_CSV_SQL = f"""
+SELECT path, run_timestamp, forecast_time, horizon_hours, lat, lon, predicted_temp
+FROM ({_PARSED_LINES_SQL}) WHERE run_timestamp IS NOT NULL AND line_no > 1 AND ok
+"""
+
+CSV_QUARANTINE_SQL = f"""
+SELECT path, line_no, line, 'bad_line' AS reason FROM ({_PARSED_LINES_SQL})
+WHERE run_timestamp IS NOT NULL AND line_no > 1 AND NOT ok
+UNION ALL
+SELECT DISTINCT path, NULL::BIGINT, NULL::VARCHAR, 'bad_name' FROM ({_PARSED_LINES_SQL}) WHERE run_timestamp IS NULL
 """
 
 STORE_PREDICTIONS_SQL = f"""
@@ -263,3 +282,4 @@ h AS (SELECT unnest(generate_series(min(data_time), max(data_time), INTERVAL 1 H
 k AS (SELECT data_time, min(key) AS key FROM c GROUP BY data_time)
 SELECT h.hour, k.key, k.key IS NOT NULL AS found FROM h LEFT JOIN k ON k.data_time = h.hour
 """
+

@@ -93,3 +93,12 @@ def test_sample_node_series_rows_are_the_nodes_rows(spark, small_dir):
                   for r in f.filter(F.col("run_timestamp") == last).collect()
                   for n in chosen if nodes[n] == (r["lat"], r["lon"]))
     assert sorted((r["node_id"], r["forecast_time"], r["horizon_hours"], r["predicted_temp"]) for r in got) == want
+
+
+def test_backtest_totals_count_the_report(spark, small_dir):
+    report = feature_jobs.backtest_report(spark, small_dir).collect()
+    want = defaultdict(int)
+    for r in report:
+        want[(r["status"], r["reason"])] += 1
+    got = {(r["status"], r["reason"]): r["runs"] for r in feature_jobs.backtest_totals(spark, small_dir).collect()}
+    assert got == dict(want)
