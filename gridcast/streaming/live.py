@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from gridcast.operators.model import ModelWeights, forecast
 from gridcast.schemas import FORECASTS, OBSERVATIONS, RUN_LOG, WINDOW_HOURS
 from gridcast.streaming.common import file_stream, read_batches, run_stream, write_batch
-from gridcast.streaming.snapshots import MARK, _segments
+from gridcast.streaming.snapshots import MARK, advance_mark
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, nodes: DataFrame, edges: DataFrame,
@@ -29,7 +29,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, nodes: D
     write_batch(batch.select(*obs_cols), f"{out}/observations", batch_id, day_of="ts")
     mark = read_batches(spark, f"{out}/mark", MARK, before=batch_id).agg(F.max("mark")).first()[0]
     hours_seen = [(r["ts"], r["first"]) for r in batch.groupBy("ts").agg(F.min(order_col).alias("first")).collect()]
-    accepted, new_mark, _ = _segments(hours_seen, mark)
+    accepted, new_mark, _ = advance_mark(hours_seen, mark)
     if accepted:
         lo = min(accepted) - timedelta(hours=n - 1)
         days = sorted({(lo + timedelta(days=k)).date() for k in range((max(accepted) - lo).days + 2)})

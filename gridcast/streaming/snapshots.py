@@ -23,8 +23,13 @@ HOURS = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("acc
 MARK = T.StructType([T.StructField("mark", T.TimestampType())])
 
 
-def _segments(hours: list, mark):
-    """Walk hours by first arrival; return accepted hours, the final mark and count segments."""
+def advance_mark(hours: list, mark):
+    """Walk a batch's hours ``(ts, first_arrival)`` in arrival order from the current mark.
+
+    Returns the hours accepted (newer than the mark when they first arrive), the mark after the
+    batch, and the arrival ranges ``(hour, from, to)`` during which each hour is the mark, i.e.
+    when its rows count.
+    """
     accepted = []
     segments = []  # (hour value that counts, from arrival, to arrival)
     start = None
@@ -43,7 +48,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
     seen = read_batches(spark, f"{out}/hours", HOURS, before=batch_id).select("ts").distinct()
     per_hour = batch.groupBy("ts").agg(F.min(order_col).alias("first"))
     hours = [(r["ts"], r["first"]) for r in per_hour.collect()]
-    accepted, new_mark, segments = _segments(hours, mark)
+    accepted, new_mark, segments = advance_mark(hours, mark)
     seg_schema = "ts timestamp, lo bigint, hi bigint"
     seg = spark.createDataFrame([(t, lo, hi) for t, lo, hi in segments], seg_schema)
     counted = (batch.join(F.broadcast(seg), on="ts", how="inner")
