@@ -24,47 +24,56 @@ def _graph_inputs(spark: SparkSession, folder: str):
 
 @job
 def region_crop(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations inside the default forecast region."""
     return features.region_crop(_obs(spark, folder))
 
 
 @job
 def select_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Model features in order, temperatures in Celsius, NaN as NULL."""
     return features.select_features(_obs(spark, folder))
 
 
 @job
 def positional_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Each observation's position channels (coordinates scaled by 0.01)."""
     return features.positional_encoding(_obs(spark, folder).select("ts", "lat", "lon"))
 
 
 @job
 def fit_scaler(spark: SparkSession, folder: str) -> DataFrame:
+    """Standardisation statistics of each feature over the whole history."""
     return features.fit_scaler(features.select_features(_obs(spark, folder)))
 
 
 @job
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations standardised with the stored feature scaler, plus position channels."""
     return features.standardize(features.select_features(_obs(spark, folder)),
                                 read_table(spark, folder, "scaler_stats"))
 
 
 @job
 def truth_from_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ground-truth rows (observed 2 m temperature in Celsius) from the observations."""
     return features.truth_from_observations(_obs(spark, folder))
 
 
 @job
 def missing_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing-value counts per hour and feature, per hour, and in total."""
     return features.missing_profile(_obs(spark, folder))
 
 
 @job
 def node_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The first hour's grid points numbered in latitude then longitude order."""
     return graph.node_index(_obs(spark, folder))
 
 
 @job
 def grid_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, how its grid points differ from the first hour's."""
     return graph.grid_consistency(_obs(spark, folder))
 
 
@@ -76,16 +85,19 @@ def radius_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def impute_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every missing cell with the value neighbour imputation gives it."""
     return graph.impute_neighbors(*_graph_inputs(spark, folder))
 
 
 @job
 def imputation_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every filled cell with the neighbour values its mean came from."""
     return graph.imputation_log(*_graph_inputs(spark, folder))
 
 
 @job
 def graph_convolve(spark: SparkSession, folder: str) -> DataFrame:
+    """One normalised graph convolution of 2 m temperature at every hour (weight 1, bias 0)."""
     return graph.graph_convolve(*_graph_inputs(spark, folder), feature="t2m", w=1.0, b=0.0)
 
 

@@ -16,46 +16,55 @@ def _f(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def forecast_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, min, max and count of forecast values per run and horizon, and per run."""
     return reports.forecast_stats(_f(spark, folder))
 
 
 @job
 def horizon_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Regional mean forecast of every run at each horizon, stamped with its forecast time."""
     return reports.horizon_series(_f(spark, folder))
 
 
 @job
 def value_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Eleven colour stops per run over its padded value range."""
     return reports.value_breaks(_f(spark, folder))
 
 
 @job
 def run_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: horizons, points, points unknown to the node list, rows, base time, completeness."""
     return reports.run_shape(_f(spark, folder), read_table(spark, folder, "grid_nodes"))
 
 
 @job
 def forecast_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per run and point with one column per standard horizon."""
     return reports.forecast_matrix(_f(spark, folder))
 
 
 @job
 def reload_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs stored more than once, with row, distinct-row and copy counts."""
     return reports.reload_audit(_f(spark, folder))
 
 
 @job
 def latest_run_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Time of the most recent stored run."""
     return reports.latest_run_time(_f(spark, folder))
 
 
 @job
 def latest_run_info(spark: SparkSession, folder: str) -> DataFrame:
+    """Time, forecast span and row count of the most recent run."""
     return reports.latest_run_info(_f(spark, folder))
 
 
 @job
 def latest_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """First 1,000 rows of the most recent run in forecast-time, horizon and position order."""
     return reports.latest_predictions(_f(spark, folder), 1000)
 
 
@@ -75,11 +84,13 @@ def run_log(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def latest_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest stored 'dynamic' report, as overall and per-horizon rows."""
     return reports.latest_metrics(read_table(spark, folder, "eval_reports"), "dynamic")
 
 
 @job
 def metrics_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest 100 stored 'static' reports, as overall and per-horizon rows."""
     return reports.metrics_history(read_table(spark, folder, "eval_reports"), "static", 100)
 
 
@@ -93,6 +104,7 @@ def missing_truth_times(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def truth_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many past forecast times (before the hour after the last run) have any truth."""
     f = _f(spark, folder)
     as_of = params.hour_after_last(f, "run_timestamp")
     return reports.truth_coverage(f, read_table(spark, folder, "observed_temps"), as_of)

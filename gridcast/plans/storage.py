@@ -34,6 +34,7 @@ def export_predictions_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def load_predictions_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted, typed lines of the exported forecast CSV files."""
     return csv_io.load_predictions_csv(read_table(spark, folder, "forecast_csv"))
 
 
@@ -56,6 +57,7 @@ def store_ground_truth(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def store_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the default period's metrics as a 'static' JSON report and return it."""
     wh = warehouse_over(spark, folder, "store-metrics")
     start, end = params.inner_days(wh.read("forecasts"), "run_timestamp")
     return storage.store_metrics(wh, start, end, end, "static")
@@ -63,6 +65,7 @@ def store_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def static_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics of the default period; stored as a 'static' report when there are samples."""
     wh = warehouse_over(spark, folder, "static-evaluation")
     start, end = params.inner_days(wh.read("forecasts"), "run_timestamp")
     return storage.static_evaluation(wh, start, end, end)
@@ -78,6 +81,7 @@ def dynamic_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def log_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """One run-log entry per stored run, appended to the run log."""
     wh = warehouse_over(spark, folder, "log-runs")
     start, end = params.span(wh.read("forecasts"), "run_timestamp")
     return storage.log_runs(wh, start, end)
@@ -85,6 +89,7 @@ def log_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def purge_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows a purge of the last seven run days would remove."""
     f = read_table(spark, folder, "forecasts")
     start, end = params.last_week(f, "run_timestamp")
     return storage.purge_preview(f, read_table(spark, folder, "observed_temps"), start, end)
@@ -92,6 +97,7 @@ def purge_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def purge_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Purge the last seven run days of forecasts and their truth; report deleted and remaining rows."""
     wh = warehouse_over(spark, folder, "purge")
     start, end = params.last_week(wh.read("forecasts"), "run_timestamp")
     return storage.purge_range(wh, start, end, False)
@@ -99,6 +105,7 @@ def purge_range(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def backfill_truth(spark: SparkSession, folder: str) -> DataFrame:
+    """Load truth for the newest forecast times that lack it, as of the hour after the last run."""
     wh = warehouse_over(spark, folder, "backfill-truth")
     as_of = params.hour_after_last(wh.read("forecasts"), "run_timestamp")
     return storage.backfill_truth(wh, read_table(spark, folder, "grid_obs"), as_of, 72, 24, False)
@@ -118,12 +125,14 @@ def observation_cache(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def union_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """All delivered observation rows as one table."""
     from gridcast.sources.snapshots import union_snapshots as union
     return union(spark, [table_path(folder, "grid_obs")])
 
 
 @job
 def file_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed keys that are hourly analysis files, with the hour each holds."""
     return listing.file_catalog(read_table(spark, folder, "grib_keys"))
 
 

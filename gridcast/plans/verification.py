@@ -28,18 +28,21 @@ def period_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def match_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored forecast paired with truth at the same hour and two-decimal position."""
     f, t = _ft(spark, folder)
     return matching.match_grid(f, t)
 
 
 @job
 def error_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """RMSE, MAE and pair count over all grid-matched pairs of all stored runs."""
     f, t = _ft(spark, folder)
     return metrics.error_metrics(matching.match_grid(f, t))
 
 
 @job
 def monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics by month of the forecast time and horizon, with month totals, for the default period."""
     f, t = _ft(spark, folder)
     start, end = params.inner_days(f, "run_timestamp")
     return metrics.monthly_metrics(f, t, start, end)
@@ -47,6 +50,7 @@ def monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def month_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Worst and best month by RMSE in the default period, and the relative improvement."""
     f, t = _ft(spark, folder)
     start, end = params.inner_days(f, "run_timestamp")
     return metrics.month_ranking(metrics.monthly_metrics(f, t, start, end))
@@ -62,30 +66,35 @@ def trailing_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def match_nearest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored forecast with its closest truth within 5 km (box in degrees)."""
     f, t = _ft(spark, folder)
     return matching.match_nearest(f, t, 5.0)
 
 
 @job
 def nearest_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-horizon and overall metrics over nearest-truth matches."""
     f, t = _ft(spark, folder)
     return metrics.nearest_metrics(f, t, 5.0)
 
 
 @job
 def daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest-match metrics for the whole input and per UTC date of the forecast time."""
     f, t = _ft(spark, folder)
     return metrics.daily_metrics(f, t, 5.0)
 
 
 @job
 def error_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of the absolute error per horizon and overall."""
     f, t = _ft(spark, folder)
     return metrics.error_percentiles(matching.match_grid(f, t))
 
 
 @job
 def persistence_skill(spark: SparkSession, folder: str) -> DataFrame:
+    """Model RMSE against a persistence forecast from the observed base hour, per horizon."""
     f, t = _ft(spark, folder)
     return metrics.persistence_skill(f, t, read_table(spark, folder, "grid_obs"))
 
