@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections import defaultdict
 from datetime import timedelta
 
@@ -18,7 +19,9 @@ from gridcast.sources.tables import read_table
 from tests.brute import sequential_fill
 
 
-def test_backtest_report_brute_force(spark, small_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_backtest_report_brute_force(spark, folder):
+    small_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     obs, nodes, edges = (read_table(spark, small_dir, n) for n in ("grid_obs", "grid_nodes", "grid_edges"))
     got = {r["run_time"]: r for r in feature_jobs.backtest_report(spark, small_dir).collect()}
     present = {r["ts"] for r in obs.select("ts").distinct().collect()}

@@ -93,7 +93,9 @@ def test_imputation_log_law(spark, small_dir):
         assert r["value"] == pytest.approx(sum(r["neighbour_values"]) / len(r["neighbour_values"]), abs=1e-9)
 
 
-def test_input_sequences_equal_brute_force(spark, small_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_input_sequences_equal_brute_force(spark, folder):
+    small_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     obs, nodes, edges, cells, nbrs = _cells_by_hour(spark, small_dir)
     scaler = read_table(spark, small_dir, "scaler_stats")
     params = features.scaler_params(scaler, "feature")
