@@ -1,12 +1,14 @@
 """Planar Voronoi cells of forecast points, clipped to the region, for map display.
 
 Each site's cell is the region rectangle cut by the perpendicular bisectors with nearby sites.
-Nearby sites come from an equi-join on square buckets: with a block of ``(2k + 1)^2`` buckets
-of side ``s`` around a site, every site closer than ``k * s`` is seen. A cell whose farthest
-vertex is at distance ``R`` is final once ``2 R <= k * s`` (no unseen site can cut it); the
-remaining sites are retried with ``k`` doubled. Dense grids finish in the first round, and
-no step pairs every site with every other one unless the sites are so few that the block
-already spans them all.
+Nearby sites come from an equi-join on square buckets: a site sees every site in the 3 x 3
+buckets around its own, so every site closer than the bucket side ``s`` is seen. A cell whose
+farthest vertex is at distance ``R`` is final once ``2 R <= s`` (no unseen site can cut it).
+Sites whose cells are not final are retried with buckets twice as large, so each round costs
+nine probes per remaining site. The first bucket side follows the average site density and is
+reduced until no bucket holds more than a few dozen sites, so clustered sites do not pile into
+one bucket; no step pairs every site with every other one unless the buckets already span all
+of them.
 """
 
 from __future__ import annotations
@@ -95,44 +97,48 @@ def voronoi_sites(forecasts: DataFrame, run_timestamp, horizon_hours: int, regio
                                        F.min("forecast_time").alias("forecast_time"))
 
 
-def voronoi_cells(forecasts: DataFrame, run_timestamp, horizon_hours: int, region: dict = REGION) -> DataFrame:
+def voronoi_cells(forecasts: DataFrame, run_timestamp, horizon_hours: int, region: dict = REGION,
+                  max_per_bucket: int = 32) -> DataFrame:
     """One row per site: value, forecast time, cell area (square degrees), vertex count and ring."""
     ship_package(forecasts.sparkSession)
     sites = voronoi_sites(forecasts, run_timestamp, horizon_hours, region)
     stats = sites.agg(F.count("*").alias("n"), F.min("lat").alias("y0"), F.max("lat").alias("y1"),
                       F.min("lon").alias("x0"), F.max("lon").alias("x1")).first()
-    empty = sites.sparkSession.createDataFrame([], "lat double, lon double, value double, forecast_time timestamp, "
-                                                   "area double, n_vertices int, ring array<struct<lon:double,lat:double>>")
     if not stats["n"]:
-        return empty
+        return sites.sparkSession.createDataFrame([], "lat double, lon double, value double, forecast_time timestamp, "
+                                                       "area double, n_vertices int, ring array<struct<lon:double,lat:double>>")
     box = (region["lon_min"], region["lat_min"], region["lon_max"], region["lat_max"])
     extent = max(stats["x1"] - stats["x0"], stats["y1"] - stats["y0"], 1e-9)
-    side = max(math.sqrt((stats["x1"] - stats["x0"] + 1e-9) * (stats["y1"] - stats["y0"] + 1e-9) / stats["n"]), extent / 1e6)
-    buckets = sites.select("lat", "lon", F.floor(F.col("lon") / side).alias("_bx"), F.floor(F.col("lat") / side).alias("_by"))
-    pending = buckets.select("lat", "lon", "_bx", "_by")
+    side = max(math.sqrt((stats["x1"] - stats["x0"] + 1e-9) * (stats["y1"] - stats["y0"] + 1e-9) / stats["n"]),
+               extent / 1e6)
+    points = sites.select("lat", "lon")
+    for _ in range(4):
+        crowd = (points.groupBy(F.floor(F.col("lon") / side), F.floor(F.col("lat") / side)).count()
+                 .agg(F.max("count")).first()[0])
+        if crowd <= max_per_bucket or side <= extent / 1e6:
+            break
+        side = max(side / math.sqrt(crowd / max_per_bucket), extent / 1e6)
+    pending = points
     done = []
-    k = 1
+    offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
     while True:
-        spans_all = k * side >= extent
-        offs = F.sequence(F.lit(-k), F.lit(k))
-        probe = (pending.withColumn("_dx", F.explode(offs)).withColumn("_dy", F.explode(offs))
-                 .select("lat", "lon", "_bx", "_by", (F.col("_bx") + F.col("_dx")).alias("_nx"),
-                         (F.col("_by") + F.col("_dy")).alias("_ny")))
-        nb = buckets.select(F.col("lat").alias("nlat"), F.col("lon").alias("nlon"),
-                            F.col("_bx").alias("_nx"), F.col("_by").alias("_ny"))
-        groups = probe.join(nb, on=["_nx", "_ny"], how="inner").groupBy("lat", "lon", "_bx", "_by").agg(
+        spans_all = side > extent
+        probe = (pending.withColumn("_dx", F.explode(offsets)).withColumn("_dy", F.explode(offsets))
+                 .select("lat", "lon", (F.floor(F.col("lon") / side) + F.col("_dx")).alias("_nx"),
+                         (F.floor(F.col("lat") / side) + F.col("_dy")).alias("_ny")))
+        nb = points.select(F.col("lat").alias("nlat"), F.col("lon").alias("nlon"),
+                           F.floor(F.col("lon") / side).alias("_nx"), F.floor(F.col("lat") / side).alias("_ny"))
+        groups = probe.join(nb, on=["_nx", "_ny"], how="inner").groupBy("lat", "lon").agg(
             F.collect_list(F.struct(F.col("nlon").alias("lon"), F.col("nlat").alias("lat"))).alias("nbrs"))
-        cells = groups.select("lat", "lon", "nbrs").mapInPandas(lambda it, b=box: _cells(it, b), CELL_SCHEMA)
-        cells = cells.checkpoint(eager=True)
-        final = cells if spans_all else cells.filter(2 * F.col("radius") <= F.lit(k * side))
+        cells = groups.mapInPandas(lambda it, b=box: _cells(it, b), CELL_SCHEMA).checkpoint(eager=True)
+        final = cells if spans_all else cells.filter(2 * F.col("radius") <= F.lit(side))
         done.append(final.drop("radius"))
         if spans_all:
             break
-        pending = buckets.join(cells.filter(2 * F.col("radius") > F.lit(k * side)).select("lat", "lon"),
-                               on=["lat", "lon"], how="left_semi")
+        pending = cells.filter(2 * F.col("radius") > F.lit(side)).select("lat", "lon")
         if pending.isEmpty():
             break
-        k *= 2
+        side *= 2
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)

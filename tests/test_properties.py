@@ -273,3 +273,17 @@ def test_voronoi_cells_equal_all_pairs_clipping(spark):
         area = 0.5 * abs(np.dot(x, np.roll(y, -1)) - np.dot(y, np.roll(x, -1)))
         assert got[(a, b)]["area"] == pytest.approx(area, abs=1e-12)
         assert got[(a, b)]["n_vertices"] == len(poly)
+
+
+def test_voronoi_cells_with_a_dense_cluster(spark):
+    from gridcast.operators.voronoi import voronoi_cells
+    rnd = random.Random(8)
+    pts = {(round(rnd.uniform(42.05, 44.95), 6), round(rnd.uniform(-80.95, -78.05), 6)) for _ in range(40)}
+    pts |= {(round(43.5 + rnd.uniform(0, 0.01), 7), round(-79.5 + rnd.uniform(0, 0.01), 7)) for _ in range(300)}
+    run = datetime(2024, 1, 1, 0, 0)
+    f = spark.createDataFrame([(run, run, 1, a, b, 0.0) for a, b in pts],
+                              "run_timestamp timestamp, forecast_time timestamp, horizon_hours bigint, lat double, "
+                              "lon double, predicted_temp double")
+    got = voronoi_cells(f, "2024-01-01 00:00:00", 1, max_per_bucket=8).collect()
+    assert len(got) == len(pts)
+    assert sum(r["area"] for r in got) == pytest.approx(9.0, abs=1e-9)
