@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from gridcast.functions.expr import hours, metric_columns, metric_sums
 from gridcast.operators.matching import match_grid, match_nearest, runs_between
+from gridcast.session import materialize
 
 METRIC_COLS = ["rmse", "mae", "sample_count"]
 # A time bound: 'yyyy-MM-dd HH:mm:ss' (UTC), a datetime, a timestamp Column, or None for open.
@@ -146,7 +147,7 @@ def daily_metrics(forecasts: DataFrame, truth: DataFrame, tolerance_km: float =
     with forecasts (count 0 when none matched) and ``(date, h)`` where there are matches.
     """
     pairs = match_nearest(forecasts, truth, tolerance_km).withColumn("date", F.to_date("forecast_time"))
-    by_dh = partial_sums(pairs, ["date", "horizon_hours"])
+    by_dh = materialize(partial_sums(pairs, ["date", "horizon_hours"]))
     dates = forecasts.select(F.to_date("forecast_time").alias("date")).distinct()
     by_d = dates.join(reaggregate(by_dh, ["date"]), on="date", how="left")
     by_h = reaggregate(by_dh, ["horizon_hours"]).withColumn("date", F.lit(None).cast("date"))

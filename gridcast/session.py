@@ -84,3 +84,14 @@ def ship_package(spark: SparkSession) -> None:
             os.replace(staging, target)
         sc.addPyFile(target)
     sc._gridcast_shipped = True
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return it read back, cutting its lineage.
+
+    Used for intermediates that several branches of a job read (per-hour cells, distinct
+    point-hours, small partial-sum tables), so the large input behind them is scanned once even
+    where the branches differ too much for Spark to reuse a shuffle.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
