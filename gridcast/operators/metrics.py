@@ -48,7 +48,7 @@ def error_metrics(pairs: DataFrame) -> DataFrame:
 
 def horizon_metrics(pairs: DataFrame) -> DataFrame:
     """Per-horizon rows plus an overall row (``horizon_hours`` NULL) that always exists."""
-    by_h = partial_sums(pairs, ["horizon_hours"])
+    by_h = materialize(partial_sums(pairs, ["horizon_hours"]))
     overall = reaggregate(by_h, []).withColumn("horizon_hours", F.lit(None).cast("long"))
     out = by_h.unionByName(overall)
     return with_metrics(out, ["horizon_hours"])
@@ -73,7 +73,7 @@ def monthly_metrics(forecasts: DataFrame, truth: DataFrame, start: TimeLike,
     f = runs_between(runs_between(forecasts, start, end), start, end, "forecast_time")
     t = runs_between(truth, start, end, "timestamp")
     pairs = match_grid(f, t).withColumn("month", F.date_format("forecast_time", "yyyy-MM"))
-    by_mh = partial_sums(pairs, ["month", "horizon_hours"])
+    by_mh = materialize(partial_sums(pairs, ["month", "horizon_hours"]))
     by_m = reaggregate(by_mh, ["month"]).withColumn("horizon_hours", F.lit(None).cast("long"))
     return with_metrics(by_mh.unionByName(by_m), ["month", "horizon_hours"])
 
@@ -158,7 +158,7 @@ def daily_metrics(forecasts: DataFrame, truth: DataFrame, tolerance_km: float =
     return with_metrics(out, ["date", "horizon_hours"])
 
 
-def error_percentiles(pairs: DataFrame, accuracy: int = 100000) -> DataFrame:
+def error_percentiles(pairs: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90, p99 of the absolute error per horizon and over all pairs.
 
     ``percentile_approx`` keeps a bounded-size quantile summary per group (rank error at most
@@ -192,8 +192,8 @@ def persistence_skill(forecasts: DataFrame, truth: DataFrame, obs: DataFrame) ->
         "horizon_hours",
         ((F.col("predicted_temp") - F.col("actual_temp")) ** 2).alias("sq_m"),
         ((F.col("persistence") - F.col("actual_temp")) ** 2).alias("sq_p"))
-    by_h = joined.groupBy("horizon_hours").agg(
-        F.count("*").alias("n"), F.sum("sq_m").alias("sq_m"), F.sum("sq_p").alias("sq_p"))
+    by_h = materialize(joined.groupBy("horizon_hours").agg(
+        F.count("*").alias("n"), F.sum("sq_m").alias("sq_m"), F.sum("sq_p").alias("sq_p")))
     overall = by_h.agg(F.sum("n").alias("n"), F.sum("sq_m").alias("sq_m"), F.sum("sq_p").alias("sq_p")) \
         .withColumn("horizon_hours", F.lit(None).cast("long"))
     both = by_h.unionByName(overall)

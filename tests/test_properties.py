@@ -50,8 +50,8 @@ def test_match_nearest_plan_is_an_equi_join(spark, small_dir):
 
 def test_period_filter_reaches_the_scan(spark, small_dir):
     f, t = read_table(spark, small_dir, "forecasts"), read_table(spark, small_dir, "observed_temps")
-    plan = metrics.period_metrics(f, t, "2024-03-30 00:00:00", "2024-04-02 00:00:00")._jdf.queryExecution() \
-        .executedPlan().toString()
+    pairs = matching.match_grid(matching.runs_between(f, "2024-03-30 00:00:00", "2024-04-02 00:00:00"), t)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(run_timestamp" in plan
 
 
