@@ -1,8 +1,8 @@
 """The reusable observation cache: Parquet partitioned by UTC day, rows sorted by time.
 
 A build reads only the hours of the requested range that the cache does not hold yet, appends
-them, and returns the range from the cache, so repeated or overlapping builds reuse earlier work
-and a rerun writes nothing.
+them as a new committed part, and returns the range from the cache, so repeated or overlapping
+builds reuse earlier work, a rerun writes nothing, and a build that dies leaves no partial hours.
 """
 
 from __future__ import annotations
@@ -13,21 +13,17 @@ from pyspark.sql import types as T
 
 from gridcast.functions.expr import nan_to_null, ts_lit
 from gridcast.schemas import FEATURES, OBSERVATIONS
+from gridcast.sources.parts import append_part, committed_parts, read_parts
 
 CACHE_COLUMNS = [f.name for f in OBSERVATIONS.fields]
 CACHE_SCHEMA = T.StructType(list(OBSERVATIONS.fields) + [T.StructField("day", T.DateType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS"))
-
-
 def read_cache(spark: SparkSession, cache_path: str, start=None, end=None) -> DataFrame:
     """Cached rows in ``[start, end]``; the day partition and time filters prune the scan."""
-    df = spark.read.schema(CACHE_SCHEMA).parquet(cache_path)
+    df = read_parts(spark, cache_path, CACHE_SCHEMA)
+    if df is None:
+        df = spark.createDataFrame([], CACHE_SCHEMA)
     if start is not None:
         df = df.filter((F.col("day") >= F.to_date(ts_lit(start))) & (F.col("ts") >= ts_lit(start)))
     if end is not None:
@@ -44,11 +40,11 @@ def observation_cache(spark: SparkSession, obs: DataFrame, cache_path: str, star
                       partitions: int | None = None) -> DataFrame:
     """Bring the cache up to date for ``[start, end]`` and return that range from it."""
     wanted = obs.filter((F.col("ts") >= ts_lit(start)) & (F.col("ts") <= ts_lit(end)))
-    if _exists(spark, cache_path):
+    if committed_parts(spark, cache_path):
         held = read_cache(spark, cache_path, start, end).select("ts").distinct()
         wanted = wanted.join(held, on="ts", how="left_anti")
     fresh = normalise_observations(wanted).withColumn("day", F.to_date("ts"))
-    n = partitions or spark.sparkContext.defaultParallelism
-    (fresh.repartitionByRange(n, "ts").sortWithinPartitions("ts")
-     .write.mode("append").option("compression", "zstd").partitionBy("day").parquet(cache_path))
+    if not fresh.isEmpty():
+        n = partitions or spark.sparkContext.defaultParallelism
+        append_part(fresh.repartitionByRange(n, "ts").sortWithinPartitions("ts"), cache_path, ["day"], "zstd")
     return read_cache(spark, cache_path, start, end)

@@ -1,8 +1,9 @@
 """Stored tables: forecasts, ground truth, evaluation reports and the run log.
 
 A stored table is a list of Parquet parts read together: read-only source datasets it started
-from, and folders it owns, partitioned by UTC day. New rows are appended to the table's own
-folder, so appends never rewrite existing data and day filters prune whole folders.
+from, and folders it owns, partitioned by UTC day. Each append adds a committed part folder
+(see ``gridcast.sources.parts``), so appends never rewrite existing data, a failed append is
+never half visible, and day filters prune whole folders.
 
 Deletes rewrite only the days they touch: the surviving rows of those days are written as a new
 day-partitioned part and those days are excluded from the older parts, so the current version of
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast.schemas import EVAL_REPORTS, FORECASTS, GROUND_TRUTH, RUN_LOG
+from gridcast.sources.parts import append_part, read_parts
 
 # Table name -> (schema, time column that decides the day partition).
 STORED = {
@@ -36,6 +38,10 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _with_day(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField("day", T.DateType())])
+
+
 @dataclass(frozen=True)
 class Part:
     """One Parquet dataset of a table; ``day_partitioned`` parts can skip excluded days by folder."""
@@ -65,13 +71,14 @@ class StoredTable:
         return self.parts + ([] if own else [Part(self.folder, True)])
 
     def _read_part(self, part: Part) -> DataFrame | None:
-        if not _has_data(self.spark, part.path):
-            return None
         cols = [f.name for f in self.schema.fields]
         if part.day_partitioned:
-            with_day = T.StructType(list(self.schema.fields) + [T.StructField("day", T.DateType())])
-            df = self.spark.read.schema(with_day).parquet(part.path)
+            df = read_parts(self.spark, part.path, _with_day(self.schema))
+            if df is None:
+                return None
         else:
+            if not _has_data(self.spark, part.path):
+                return None
             df = self.spark.read.parquet(part.path)
         if part.exclude_days:
             days = list(part.exclude_days)
@@ -95,7 +102,7 @@ class StoredTable:
         typed = typed.withColumn("day", F.to_date(self.day_column))
         if sort_by:
             typed = typed.sortWithinPartitions(*sort_by)
-        typed.write.mode("append").partitionBy("day").parquet(self.folder)
+        append_part(typed, self.folder, ["day"])
 
     def rewrite_without(self, condition: Column, version_folder: str) -> "StoredTable":
         """Delete the rows matching ``condition``, rewriting only the days that hold such rows."""
@@ -105,8 +112,7 @@ class StoredTable:
         if not touched:
             return self
         survivors = current.filter(F.to_date(self.day_column).isin(touched) & ~cond)
-        (survivors.withColumn("day", F.to_date(self.day_column))
-         .write.mode("errorifexists").partitionBy("day").parquet(version_folder))
+        append_part(survivors.withColumn("day", F.to_date(self.day_column)), version_folder, ["day"])
         excluded = [Part(p.path, p.day_partitioned, tuple(sorted(set(p.exclude_days) | set(touched))))
                     for p in self._all_parts()]
         return StoredTable(self.spark, self.name, version_folder, excluded + [Part(version_folder, True)])

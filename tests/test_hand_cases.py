@@ -139,7 +139,8 @@ def test_purge_rewrites_only_touched_days(spark, tmp_path):
     storage.purge_range(wh, "2024-01-02 00:00:00", "2024-01-02 23:00:00", predictions_only=True)
     table = wh.table("forecasts")
     new_part = [p for p in table.parts if p.path == table.folder][0]
-    assert not any(name.startswith("day=") for name in os.listdir(new_part.path))  # nothing survived on Jan 2
+    written = [os.path.join(new_part.path, d) for d in os.listdir(new_part.path) if d.startswith("part=")]
+    assert written and not any(name.startswith("day=") for d in written for name in os.listdir(d))  # none survived
     assert sorted(r["run_timestamp"] for r in wh.read("forecasts").collect()) == [days[0], days[2]]
     wh.append("forecasts", spark.createDataFrame([(days[1], days[1], 6, 43.0, -80.0, 2.0)], F_SCHEMA))
     assert wh.read("forecasts").count() == 3

@@ -222,10 +222,10 @@ def test_observation_cache_reuses_and_reruns_are_noops(spark, small_dir, tmp_pat
     full = cache.observation_cache(spark, obs, path, lo_s, hi_s)
     fresh = cache.normalise_observations(obs)
     assert full.exceptAll(fresh).count() == 0 and fresh.exceptAll(full).count() == 0
-    files_before = len(spark.read.parquet(path).inputFiles())
+    files_before = set(cache.read_cache(spark, path).inputFiles())
     again = cache.observation_cache(spark, obs, path, lo_s, hi_s)
     assert again.count() == full.count()
-    assert len(spark.read.parquet(path).inputFiles()) <= files_before + 8
+    assert set(cache.read_cache(spark, path).inputFiles()) == files_before
 
 
 def test_reloads_store_nothing(spark, small_dir, tmp_path):
