@@ -120,7 +120,7 @@ def trailing_from_run_sums(sums: DataFrame, as_of: DataFrame, window_days: int =
 def trailing_metrics(forecasts: DataFrame, truth: DataFrame, as_of: DataFrame,
                      window_days: int = 30) -> DataFrame:
     """Period metrics over the trailing window before each ``as_of`` (a one-column DataFrame)."""
-    return trailing_from_run_sums(run_sums(forecasts, truth), as_of, window_days)
+    return trailing_from_run_sums(materialize(run_sums(forecasts, truth)), as_of, window_days)
 
 
 def as_of_frame(spark: SparkSession, times: Sequence[datetime]) -> DataFrame:
