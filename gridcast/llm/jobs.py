@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.llm import byte_bpe as bpe
 from gridcast.llm import token_counts as counting
+from gridcast.llm.near_duplicates import near_duplicates
 from gridcast.llm.pretokens import read_ranks, tokenizer_folder
 from gridcast.sources.tables import read_table
 
@@ -37,3 +38,9 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     return counting.token_counts(read_table(spark, folder, "documents"),
                                  f"{tokenizer_folder()}/byte_bpe_50k.json")
+
+
+@text_job
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document: three-word shingles, similarity of 0.85 or more."""
+    return near_duplicates(read_table(spark, folder, "documents"), width=3, percent=85)
