@@ -6,9 +6,12 @@ import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcast.llm import byte_bpe as bpe
+from gridcast.llm import secret_scan
 from gridcast.llm import token_counts as counting
+from gridcast.llm.decontamination import contamination
 from gridcast.llm.near_duplicates import near_duplicates
 from gridcast.llm.pretokens import read_ranks, tokenizer_folder
 from gridcast.sources.tables import read_table
@@ -44,3 +47,17 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document: three-word shingles, similarity of 0.85 or more."""
     return near_duplicates(read_table(spark, folder, "documents"), width=3, percent=85)
+
+
+@text_job
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by known form and all spans."""
+    return secret_scan.report(read_table(spark, folder, "documents"))
+
+
+@text_job
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document occurs in the benchmark, and in which items."""
+    marked = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return marked.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
