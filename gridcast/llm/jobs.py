@@ -5,11 +5,11 @@ from __future__ import annotations
 import functools
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm import byte_bpe as bpe
-from gridcast.llm import secret_scan
+from gridcast.llm import language_id, secret_scan, toxicity
 from gridcast.llm import token_counts as counting
 from gridcast.llm.decontamination import contamination
 from gridcast.llm.near_duplicates import near_duplicates
@@ -61,3 +61,30 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     marked = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return marked.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                          F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def _remainder(divisor: int) -> Column:
+    """By which documents are held out from training: crc32 of the id as text, modulo ``divisor``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+@text_job
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; a quarter of them is held out from training."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = _remainder(4) == 2
+    model = language_id.train(documents.where(~held_out))
+    return language_id.identify(documents.select("doc_id", "text", held_out.alias("held_out")), model).select(
+        "doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+
+
+@text_job
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document; a third of the labels is held out from training."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _remainder(3) == 1
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxicity.train(documents.where(~held_out).join(labels, "doc_id"))
+    scored = toxicity.score(documents.select("doc_id", "text", held_out.alias("held_out")), model)
+    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"),
+                         F.when(F.col("toxicity") >= 0.7, 1).otherwise(0).alias("predicted"))
