@@ -14,6 +14,7 @@ from gridcast.llm import token_counts as counting
 from gridcast.llm.decontamination import contamination
 from gridcast.llm.near_duplicates import near_duplicates
 from gridcast.llm.pretokens import read_ranks, tokenizer_folder
+from gridcast.llm.vector_duplicates import vector_duplicates
 from gridcast.sources.tables import read_table
 
 # Texts may be long, so fewer of them than Spark's default travel to Python at once.
@@ -88,3 +89,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score(documents.select("doc_id", "text", held_out.alias("held_out")), model)
     return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"),
                          F.when(F.col("toxicity") >= 0.7, 1).otherwise(0).alias("predicted"))
+
+
+@text_job
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every embedding, linked by a cosine of 0.9 or more."""
+    return vector_duplicates(read_table(spark, folder, "embeddings"))

@@ -155,7 +155,7 @@ def train(df: DataFrame, text: str = "text", toxic: str = "toxic", key: str = "d
     tally = _tally(sample, F.col("words")).withColumn("guilty", F.exists(known, lambda b: F.contains("value", b)))
     tally = materialize(tally)
     bad = [r.value for r in tally.where("guilty and bad > good").orderBy(F.desc("bad"), "value").limit(MOST_WORDS).collect()]
-    good = [r.value for r in tally.where("not guilty and good > 0").orderBy(F.xxhash64("value")).limit(20 * MOST_WORDS).collect()]
+    good = [r.value for r in tally.where("good > bad").orderBy(F.desc("guilty"), F.xxhash64("value")).limit(20 * MOST_WORDS).collect()]
     if not bad or not good:
         return None
     model = None
