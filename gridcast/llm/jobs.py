@@ -12,7 +12,9 @@ from gridcast.llm import byte_bpe as bpe
 from gridcast.llm import language_id, secret_scan, toxicity
 from gridcast.llm import token_counts as counting
 from gridcast.llm.decontamination import contamination
+from gridcast.llm.html_text import extract_text
 from gridcast.llm.near_duplicates import near_duplicates
+from gridcast.llm.packing import pack_documents
 from gridcast.llm.pretokens import read_ranks, tokenizer_folder
 from gridcast.llm.vector_duplicates import vector_duplicates
 from gridcast.sources.tables import read_table
@@ -21,11 +23,12 @@ from gridcast.sources.tables import read_table
 ROWS_PER_BATCH = 1000
 
 
-def text_job(fn: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+def text_job(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A job whose session sends texts to Python in batches of ROWS_PER_BATCH rows."""
     @functools.wraps(fn)
-    def run(spark: SparkSession, folder: str) -> DataFrame:
+    def run(spark: SparkSession, *inputs) -> DataFrame:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
-        return fn(spark, folder)
+        return fn(spark, *inputs)
 
     return run
 
@@ -95,3 +98,16 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every embedding, linked by a cosine of 0.9 or more."""
     return vector_duplicates(read_table(spark, folder, "embeddings"))
+
+
+@text_job
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page."""
+    pages = extract_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").alias("n_chars"))
+
+
+@text_job
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as rows of 2,048 token ids."""
+    return pack_documents(read_table(spark, folder, "documents"), f"{tokenizer_folder()}/byte_bpe_50k.tiktoken")

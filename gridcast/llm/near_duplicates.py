@@ -155,6 +155,16 @@ def _compare(leaves: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     return rows.repartition("node").sortWithinPartitions("node").mapInArrow(run, "a bigint, b bigint")
 
 
+def remove_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
+                           percent: int = 80) -> DataFrame:
+    """``df`` with one document of each group of near duplicates, the one with the smallest key.
+
+    All columns stay, and so does every row without a text or a key.
+    """
+    dropped = materialize(near_duplicates(df, key, text, width, percent).where("not kept").select(key))
+    return df.join(dropped, key, "left_anti")
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
                     percent: int = 80) -> DataFrame:
     """Groups of documents whose shingle sets have 100 * intersection >= percent * union.
@@ -162,10 +172,10 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", widt
     Columns: ``key`` (an integer), n_shingles, component_id (the smallest key reachable by links,
     itself included) and kept (true for that smallest one). Words lie between space characters, A-Z
     count as a-z. With fewer than ``width`` words the whole text is one shingle. Null, empty and blank
-    texts have no shingles and link with nothing. One row is returned for every row of ``df``; rows
+    texts have no shingles and link with nothing, nor do rows without a key. One row is returned for every row of ``df``; rows
     that repeat a key are copies of one document. An empty table gives no rows; other columns are not read.
     """
-    documents = materialize(describe(df, key, text, width))
+    documents = materialize(describe(df, key, text, width).withColumn("set_id", F.when(F.col("id").isNotNull(), F.col("set_id"))))
     sets = materialize(documents.where("set_id is not null").groupBy("set_id")
                        .agg(F.min(F.struct("id", "sketch")).alias("one")).select("set_id", "one.*"))
     texts = df.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where("text is not null")
@@ -179,4 +189,5 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", widt
                         .select("set_id", F.coalesce("component", "id").alias("component")))
     component = F.coalesce("component", "id")
     return documents.select("id", "n_shingles", "set_id").join(named, "set_id", "left").select(
-        F.col("id").alias(key), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept"))
+        F.col("id").alias(key), "n_shingles", component.alias("component_id"),
+        F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))

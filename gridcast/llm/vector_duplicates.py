@@ -119,11 +119,12 @@ def vector_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embeddi
     Columns: ``key`` (an integer), n_links (other vectors linked directly), component_id (the smallest
     key reachable by links, itself included) and kept (true for that smallest one). Vectors that are
     null, empty or zero, or hold a null or non-finite number, link with nothing, nor do vectors of
-    different lengths with each other. Every row counts as a vector, repeated ones too; an empty table
+    different lengths with each other, nor rows without a key. Every row counts as a vector, repeated ones too; an empty table
     gives no rows, and other columns are not read.
     """
     ship_package(df.sparkSession)
-    rows = df.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("v"))
+    rows = df.select(F.col(key).cast("bigint").alias("id"),
+                     F.when(F.col(key).isNotNull(), F.col(vector).cast("array<double>")).alias("v"))
     odd = F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = ~F.coalesce(odd, F.lit(True)) & F.exists("v", lambda x: x != 0)
     # Equal vectors are compared once.
@@ -149,7 +150,7 @@ def vector_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embeddi
     return rows.join(named, "v", "left").select(
         F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"),
-        (F.col("id") == F.coalesce("component_id", "id")).alias("kept"))
+        F.coalesce(F.col("id") == F.coalesce("component_id", "id"), F.lit(True)).alias("kept"))
 
 
 def _search(distinct: DataFrame, total: int, threshold: float) -> DataFrame:
