@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.session import materialize
+from gridcast.llm.stored import stored
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     """``links`` with the lowest ``b`` of each ``a``. The minima are combined before the shuffle and
     stored, so the join may split the many links of one row."""
-    lowest = materialize(links.groupBy("a").agg(F.min("b").alias("low")))
+    lowest = stored(links.groupBy("a").agg(F.min("b").alias("low")))
     return links.join(lowest, "a")
 
 
@@ -23,7 +23,7 @@ def components(links: DataFrame) -> DataFrame:
     row on its lowest one, then its smaller neighbours, until each component is a star around its
     smallest id. The number of steps grows with the logarithm of the longest chain.
     """
-    edges = materialize(links.where("a != b").select(F.greatest("a", "b").alias("a"),
+    edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"),
                                                      F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
@@ -35,7 +35,7 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (_lowest_neighbours(both).where("b > a")
                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
-        small = _lowest_neighbours(materialize(large))
-        edges = materialize(small.select("a", F.col("low").alias("b"))
+        small = _lowest_neighbours(stored(large))
+        edges = stored(small.select("a", F.col("low").alias("b"))
                             .union(small.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b")))
                             .distinct())

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from gridcast.llm.arrow import sorted_groups, text_column
 from gridcast.llm.components import components
 from gridcast.llm.shingles import FACTORS, shingle_sets
-from gridcast.session import materialize, ship_package
+from gridcast.llm.stored import stored
+from gridcast.session import ship_package
 
 SKETCH = len(FACTORS)
 FIRST_LEVELS = 2      # levels that every document passes before a node may be a leaf
@@ -94,7 +95,7 @@ def _leaves(sets: DataFrame, trees: range, threshold: float, labels: DataFrame |
             F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         # Trees often find the same few documents together; one node of equal members is enough.
         sizes = sizes.groupBy("n", "members").agg(F.min("node").alias("node"))
-        at = materialize(at.select("id", "node").join(sizes.select("node", "n"), "node"))
+        at = stored(at.select("id", "node").join(sizes.select("node", "n"), "node"))
         leaves.append(at.where(F.col("n") <= LEAF).select("node", "id"))
         large = at.where(F.col("n") > LEAF)
         if large.isEmpty():
@@ -161,7 +162,7 @@ def remove_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text
 
     All columns stay, and so does every row without a text or a key.
     """
-    dropped = materialize(near_duplicates(df, key, text, width, percent).where("not kept").select(key))
+    dropped = stored(near_duplicates(df, key, text, width, percent).where("not kept").select(key))
     return df.join(dropped, key, "left_anti")
 
 
@@ -175,17 +176,17 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", widt
     texts have no shingles and link with nothing, nor do rows without a key. One row is returned for every row of ``df``; rows
     that repeat a key are copies of one document. An empty table gives no rows; other columns are not read.
     """
-    documents = materialize(describe(df, key, text, width).withColumn("set_id", F.when(F.col("id").isNotNull(), F.col("set_id"))))
-    sets = materialize(documents.where("set_id is not null").groupBy("set_id")
+    documents = stored(describe(df, key, text, width).withColumn("set_id", F.when(F.col("id").isNotNull(), F.col("set_id"))))
+    sets = stored(documents.where("set_id is not null").groupBy("set_id")
                        .agg(F.min(F.struct("id", "sketch")).alias("one")).select("set_id", "one.*"))
     texts = df.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where("text is not null")
     links, labels, first = None, None, 0
     for n in TREES:
-        leaves = materialize(_leaves(sets, range(first, first + n), percent / 100, labels))
-        new = materialize(_compare(leaves, texts, width, percent))
+        leaves = stored(_leaves(sets, range(first, first + n), percent / 100, labels))
+        new = stored(_compare(leaves, texts, width, percent))
         links = new if links is None else links.union(new)
-        labels, first = materialize(components(links)), first + n
-    named = materialize(sets.select("set_id", "id").join(labels, "id", "left")
+        labels, first = stored(components(links)), first + n
+    named = stored(sets.select("set_id", "id").join(labels, "id", "left")
                         .select("set_id", F.coalesce("component", "id").alias("component")))
     component = F.coalesce("component", "id")
     return documents.select("id", "n_shingles", "set_id").join(named, "set_id", "left").select(

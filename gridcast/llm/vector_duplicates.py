@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.arrow import sorted_groups
 from gridcast.llm.components import components
-from gridcast.session import materialize, ship_package
+from gridcast.llm.stored import stored
+from gridcast.session import ship_package
 
 SAMPLE = 20_000      # most vectors, about, that the index is fitted on
 LIST = 400           # vectors for each list that the number of lists aims at
@@ -129,7 +130,7 @@ def vector_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embeddi
     usable = ~F.coalesce(odd, F.lit(True)) & F.exists("v", lambda x: x != 0)
     # Equal vectors are compared once.
     copies = rows.where(usable).groupBy("v").agg(F.min("id").alias("one"), F.count("*").alias("copies"))
-    distinct = materialize(copies)
+    distinct = stored(copies)
     found = []
     for size, total in sorted((r.n, r.total) for r in distinct.groupBy(F.size("v").alias("n"))
                               .agg(F.count("*").alias("total")).collect()):  # one row for each vector length
@@ -140,10 +141,10 @@ def vector_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embeddi
     results = found[0]
     for more in found[1:]:
         results = results.union(more)
-    results = materialize(results)
+    results = stored(results)
     links = results.where("b is not null").select("a", "b")
     counts = results.where("b is null").groupBy("a").agg(F.sum("n").alias("n"))
-    named = materialize(distinct.join(counts, distinct["one"] == counts["a"], "left").drop("a")
+    named = stored(distinct.join(counts, distinct["one"] == counts["a"], "left").drop("a")
                         .join(components(links), F.col("one") == F.col("id"), "left")
                         .select("v", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                                 F.coalesce("component", "one").alias("component_id")))
@@ -177,7 +178,7 @@ def _search(distinct: DataFrame, total: int, threshold: float) -> DataFrame:
                  pa.array([c.tobytes() for c in codes], pa.binary()).take(pa.array(own)), pa.array(error[own])],
                 ["list", "stored", "one", "copies", "v", "codes", "error"])
 
-    placed = materialize(distinct.mapInArrow(
+    placed = stored(distinct.mapInArrow(
         place, "list int, stored boolean, one bigint, copies bigint, v array<double>, codes binary, error double"))
     # Every block of seekers of a list meets every block of vectors stored there.
     sizes = F.broadcast(placed.groupBy("list").agg(
