@@ -6,7 +6,8 @@
    1 / threshold on average, and sends each document to one child for each picked place, by the
    document's value there. So similar documents are likely to stay together in some path.
 3. A node with few documents is a leaf: its documents are compared exhaustively on their full sets.
-   Nodes that stay large through all levels are compared block by block, each pair of blocks in one task.
+   A node that stays large is cut into small ones: at first at random, which joins large groups of copies;
+   later so that whatever is outside its largest component meets all the rest.
 4. Independent trees repeat this until a link at the threshold is found with the wanted recall. Nodes
    whose documents are in one component already are left out.
 
@@ -35,7 +36,7 @@ FIRST_LEVELS = 2      # levels that every document passes before a node may be a
 LAST_LEVEL = 12
 LEAF = 100            # most documents of a leaf
 TREES = (2, 10)       # trees of each pass: the first joins the large groups, the second finds the rest
-SMALL_ROWS = 1_000_000  # a table of row numbers up to this long (16 MB) is broadcast
+SMALL_ROWS = 1_000_000  # a table of row numbers up to this long (24 MB) is broadcast
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -78,45 +79,72 @@ def _children(node: Column, values: Column, threshold: float) -> Column:
 
 
 def _leaves(sets: DataFrame, trees: range, threshold: float, labels: DataFrame | None) -> DataFrame:
-    """Columns node and id: documents to compare with each other, at most about LEAF in a node."""
+    """Columns node, id and component: documents to compare with each other, about LEAF at most in a node."""
     at = sets.select("id", "sketch", F.explode(F.array(*[F.lit(t) for t in trees])).alias("tree"))
     at = at.select("id", "sketch", F.xxhash64("tree").alias("node"))
     for _ in range(FIRST_LEVELS):
         at = at.select("id", "sketch", F.explode(_children(F.col("node"), F.col("sketch"), threshold)).alias("node"))
     leaves = []
-    for level in range(FIRST_LEVELS, LAST_LEVEL + 1):
+    member = F.xxhash64("id").cast("decimal(38,0)")
+    last = FIRST_LEVELS + 2 if labels is None else LAST_LEVEL
+    for level in range(FIRST_LEVELS, last + 1):
         at = at.select("id", "node")
-        if labels is not None:
-            at = at.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        else:
+        if labels is None:
             at = at.withColumn("component", F.col("id"))
-        sizes = at.groupBy("node").agg(
-            F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"),
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+            groups = at.select("node", "component", F.lit(1).alias("n"), member.alias("members"))
+        else:
+            at = at.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+            groups = at.groupBy("node", "component").agg(F.count("*").alias("n"), F.sum(member).alias("members"))
+        sizes = groups.groupBy("node").agg(
+            F.sum("n").alias("n"), F.sum("members").alias("members"), F.max_by("component", "n").alias("home"),
+            F.max("n").alias("n_home")).where("n_home < n")
         # Trees often find the same few documents together; one node of equal members is enough.
-        sizes = sizes.groupBy("n", "members").agg(F.min("node").alias("node"))
-        at = stored(at.select("id", "node").join(sizes.select("node", "n"), "node"))
-        leaves.append(at.where(F.col("n") <= LEAF).select("node", "id"))
+        sizes = sizes.groupBy("n", "members").agg(F.min(F.struct("node", "home", "n_home")).alias("one"))
+        at = stored(at.join(sizes.select("n", "one.*"), "node"))
+        leaves.append(at.where(F.col("n") <= LEAF).select("node", "id", "component"))
         large = at.where(F.col("n") > LEAF)
+        if labels is not None and level < last:
+            settled = F.col("n") - F.col("n_home") <= LEAF // 2
+            leaves.append(_outsiders(large.where(settled)))
+            large = large.where(~settled)
         if large.isEmpty():
             return reduce(DataFrame.union, leaves)
-        if level < LAST_LEVEL:
+        if level < last:
             at = large.join(sets.select("id", "sketch"), "id").select(
                 "id", F.explode(_children(F.col("node"), F.col("sketch"), threshold)).alias("node"))
-    n_blocks = F.ceil(F.col("n") / (LEAF // 2)).cast("int")
-    block = F.pmod(F.xxhash64("id"), n_blocks).cast("int")
-    pairs = large.select("node", "id", block.alias("own"), F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other"))
-    leaves.append(pairs.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "id"))
+    leaves.append(_mixed(large) if labels is None else _outsiders(large))
     return reduce(DataFrame.union, leaves)
 
 
-def link_leaf(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Compare the documents of a leaf exhaustively; return links that connect each of its components.
+def _mixed(large: DataFrame) -> DataFrame:
+    """Each document of a large node in two random small ones. That joins most of a large group of
+    copies at a cost that grows with the group, not with its pairs; later trees find the rest."""
+    place = F.explode(F.array(F.lit(0), F.lit(1))).alias("place")
+    block = F.pmod(F.xxhash64("id", "place"), F.ceil(F.col("n") / LEAF))
+    return large.select("*", place).select(F.xxhash64("node", "place", block).alias("node"), "id", "component")
+
+
+def _outsiders(large: DataFrame) -> DataFrame:
+    """Small nodes in which every document outside the largest component of a large node meets every
+    other document of it. Within the largest component all are connected already."""
+    inside, outside = (F.ceil(n / (LEAF // 2)).cast("int") for n in (F.col("n_home"), F.col("n") - F.col("n_home")))
+    at_home = F.col("component") == F.col("home")
+    draw = F.xxhash64("id")
+    own = F.when(at_home, F.pmod(draw, inside)).otherwise(inside + F.pmod(draw, outside)).cast("int")
+    others = F.sequence(F.when(at_home, inside).otherwise(0), inside + outside - 1)
+    pairs = large.select("node", "id", "component", own.alias("own"), F.explode(others).alias("other"))
+    return pairs.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"),
+                        "id", "component")
+
+
+def link_leaf(ids: np.ndarray, known: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Compare the documents of a leaf exhaustively; return links that connect their known components.
 
     Documents that are connected already need no comparison, nor do sets whose sizes rule a link out.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
-    group = list(range(len(sets)))
+    first: dict[int, int] = {}
+    group = [first.setdefault(c, i) for i, c in enumerate(known.tolist())]
 
     def top(i: int) -> int:
         while group[i] != i:
@@ -144,12 +172,13 @@ def _compare(leaves: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     """Confirmed links between the documents of each leaf."""
     if leaves.count() <= SMALL_ROWS:
         leaves = F.broadcast(leaves)
-    rows = texts.join(leaves, "id").select("node", "id", "text")
+    rows = texts.join(leaves, "id").select("node", "id", "component", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for leaf in sorted_groups(batches, "node"):
             texts = pa.concat_arrays(leaf.column("text").chunks)
-            links = link_leaf(leaf.column("id").to_numpy(), list(shingle_sets(texts, width)), percent)
+            links = link_leaf(leaf.column("id").to_numpy(), leaf.column("component").to_numpy(),
+                              list(shingle_sets(texts, width)), percent)
             yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in links], pa.int64()),
                                               pa.array([b for _, b in links], pa.int64())], ["a", "b"])
 
