@@ -171,10 +171,10 @@ def _search(distinct: DataFrame, total: int, threshold: float) -> DataFrame:
             home, codes, error, lists = shared.value.place(_unit(batch.column("v")), radius)
             size = np.array([len(x) for x in lists])
             own, lists = np.repeat(np.arange(len(size)), size), np.concatenate(lists)
-            stored = home[own] == lists
+            at_home = home[own] == lists
             taken = batch.select(["one", "copies", "v"]).take(pa.array(own))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(lists, pa.int32()), pa.array(stored), *taken.columns,
+                [pa.array(lists, pa.int32()), pa.array(at_home), *taken.columns,
                  pa.array([c.tobytes() for c in codes], pa.binary()).take(pa.array(own)), pa.array(error[own])],
                 ["list", "stored", "one", "copies", "v", "codes", "error"])
 
@@ -192,9 +192,9 @@ def _search(distinct: DataFrame, total: int, threshold: float) -> DataFrame:
                 F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias("other")]
 
     seeking = spread.where("n_stored > 0").select(*columns, *blocks("n_seeking", "n_stored"), F.lit(False).alias("stored"))
-    stored = spread.where("stored").select(*columns, *blocks("n_stored", "n_seeking"), F.lit(True).alias("stored"))
+    indexed = spread.where("stored").select(*columns, *blocks("n_stored", "n_seeking"), F.lit(True).alias("stored"))
     pairs = seeking.withColumn("block", F.xxhash64("list", "own", "other")).union(
-        stored.withColumn("block", F.xxhash64("list", "other", "own")))
+        indexed.withColumn("block", F.xxhash64("list", "other", "own")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "block"):
