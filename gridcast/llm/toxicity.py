@@ -105,8 +105,12 @@ class ToxicityModel:
 
 
 def normalized(text: Column) -> Column:
-    """Lower-cased text in which letters spelled out one by one stand together."""
-    return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?<=(?<!\S)[a-z])[\s.*_-]+(?=[a-z](?!\w))", "")
+    """Lower-cased text in which letters spelled out one by one stand together.
+
+    Three or more signs in a row are emphasis, not letters, and are left out.
+    """
+    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[$@]{3,}", "")
+    return F.regexp_replace(plain, r"(?<=(?<!\S)[a-z])[\s.*_-]+(?=[a-z](?!\w))", "")
 
 
 def _fragments(word: Column) -> Column:
