@@ -58,9 +58,12 @@ def period_metrics(forecasts: DataFrame, truth: DataFrame, start: TimeLike,
                    end: TimeLike) -> DataFrame:
     """Metrics by horizon and overall for runs with ``start <= run_timestamp <= end``.
 
-    Only the run time is filtered; forecast times may lie after ``end``.
+    Only the run time is filtered; forecast times may lie after ``end``. Truth is read for the span of
+    those forecast times.
     """
-    return horizon_metrics(match_grid(runs_between(forecasts, start, end), truth))
+    runs = runs_between(forecasts, start, end)
+    first, last = runs.agg(F.min("forecast_time"), F.max("forecast_time")).first()
+    return horizon_metrics(match_grid(runs, runs_between(truth, first, last, "timestamp")))
 
 
 def monthly_metrics(forecasts: DataFrame, truth: DataFrame, start: TimeLike,

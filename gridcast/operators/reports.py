@@ -91,9 +91,11 @@ def run_shape(forecasts: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def forecast_matrix(forecasts: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """One row per run and point with a column per horizon (mean when a cell repeats)."""
-    wide = (forecasts.filter(F.col("horizon_hours").isin(list(horizons)))
-            .groupBy("run_timestamp", "lat", "lon").pivot("horizon_hours", list(horizons))
+    """One row per run and point with a column per horizon (mean when a cell repeats).
+
+    A point that has only other horizons keeps its row, with nulls.
+    """
+    wide = (forecasts.groupBy("run_timestamp", "lat", "lon").pivot("horizon_hours", list(horizons))
             .agg(F.avg("predicted_temp")))
     return wide.select("run_timestamp", "lat", "lon", *[F.col(str(h)).alias(f"h{h}") for h in horizons])
 
@@ -101,14 +103,14 @@ def forecast_matrix(forecasts: DataFrame, horizons: Sequence[int] = HORIZONS) ->
 def _near_points(forecasts: DataFrame, points: DataFrame, tol: float) -> DataFrame:
     """Pairs of forecast rows and points with ``|dlat| < tol`` and ``|dlon| < tol`` (strict).
 
-    Points are bucketed into ``tol``-sized cells and each forecast row probes its 3 x 3 cells.
+    Forecasts lie in ``tol``-sized cells and each of the few points is put into its 3 x 3 cells.
     """
-    p = points.select("*", F.floor(F.col("point_lat") / tol).alias("_cy"), F.floor(F.col("point_lon") / tol).alias("_cx"))
     offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    f = (forecasts.withColumn("_oy", F.explode(offsets)).withColumn("_ox", F.explode(offsets))
-         .withColumn("_cy", F.floor(F.col("lat") / tol) + F.col("_oy"))
-         .withColumn("_cx", F.floor(F.col("lon") / tol) + F.col("_ox"))
+    p = (points.withColumn("_oy", F.explode(offsets)).withColumn("_ox", F.explode(offsets))
+         .withColumn("_cy", F.floor(F.col("point_lat") / tol) + F.col("_oy"))
+         .withColumn("_cx", F.floor(F.col("point_lon") / tol) + F.col("_ox"))
          .drop("_oy", "_ox"))
+    f = forecasts.withColumns({"_cy": F.floor(F.col("lat") / tol), "_cx": F.floor(F.col("lon") / tol)})
     return f.join(p, on=["_cy", "_cx"], how="inner").filter(
         (F.abs(F.col("lat") - F.col("point_lat")) < F.lit(tol))
         & (F.abs(F.col("lon") - F.col("point_lon")) < F.lit(tol))).drop("_cy", "_cx")
@@ -163,9 +165,9 @@ def latest_run_time(forecasts: DataFrame) -> DataFrame:
 
 
 def latest_run(forecasts: DataFrame) -> DataFrame:
-    """Rows of the most recent run (a scalar subquery on the maximum run time)."""
-    last = forecasts.agg(F.max("run_timestamp").alias("_last"))
-    return forecasts.join(last, forecasts["run_timestamp"] == last["_last"], "left_semi")
+    """Rows of the most recent run ; its time is fetched first, so the scan skips all others."""
+    last = forecasts.agg(F.max("run_timestamp")).first()[0]
+    return forecasts.filter(F.col("run_timestamp") == ts_lit(last))
 
 
 def latest_run_info(forecasts: DataFrame) -> DataFrame:

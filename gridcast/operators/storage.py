@@ -169,7 +169,8 @@ def backfill_truth(wh: Warehouse, obs: DataFrame, as_of, lookback_hours: int = 7
     if dry_run:
         return times.select("forecast_time", F.lit(0).cast("long").alias("rows_stored"),
                             F.lit("planned").alias("status"))
-    wanted = obs.join(times.select(F.col("forecast_time").alias("ts")), on="ts", how="left_semi")
+    recent = obs.filter((F.col("ts") >= ts_lit(as_of) - hours(lookback_hours)) & (F.col("ts") <= ts_lit(as_of)))
+    wanted = recent.join(times.select(F.col("forecast_time").alias("ts")), on="ts", how="left_semi")
     rows = _frozen(truth_from_observations(wanted))
     counts = rows.groupBy(F.col("timestamp").alias("forecast_time")).agg(F.count("*").alias("_n"))
     summary = _frozen(times.join(counts, "forecast_time", "left").select(

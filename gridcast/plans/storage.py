@@ -141,7 +141,7 @@ def recent_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files for the 24 hours ending at the newest analysis hour, as of the listing's last change."""
     keys = read_table(spark, folder, "grib_keys")
     _, as_of = params.span(keys, "last_modified")
-    return listing.recent_files(keys, as_of, 24)
+    return listing.recent_files(keys, as_of, 24, strict=True)
 
 
 @job

@@ -42,9 +42,14 @@ def observation_cache(spark: SparkSession, obs: DataFrame, cache_path: str, star
     wanted = obs.filter((F.col("ts") >= ts_lit(start)) & (F.col("ts") <= ts_lit(end)))
     if committed_parts(spark, cache_path):
         held = read_cache(spark, cache_path, start, end).select("ts").distinct()
-        wanted = wanted.join(held, on="ts", how="left_anti")
+        # Times alone tell what is missing; the rows are then read between the first and last of those.
+        first, last = (wanted.select("ts").distinct().join(held, on="ts", how="left_anti")
+                       .agg(F.min("ts"), F.max("ts")).first())
+        if first is None:
+            return read_cache(spark, cache_path, start, end)
+        wanted = wanted.filter(F.col("ts").between(ts_lit(first), ts_lit(last))).join(held, on="ts", how="left_anti")
     fresh = normalise_observations(wanted).withColumn("day", F.to_date("ts"))
     if not fresh.isEmpty():
         n = partitions or spark.sparkContext.defaultParallelism
-        append_part(fresh.repartitionByRange(n, "ts").sortWithinPartitions("ts"), cache_path, ["day"], "zstd")
+        append_part(fresh.repartitionByRange(n, "ts").sortWithinPartitions("day", "ts"), cache_path, ["day"], "zstd")
     return read_cache(spark, cache_path, start, end)

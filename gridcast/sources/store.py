@@ -8,11 +8,14 @@ never half visible, and day filters prune whole folders.
 Deletes rewrite only the days they touch: the surviving rows of those days are written as a new
 day-partitioned part and those days are excluded from the older parts, so the current version of
 the table has no emptied day partitions and untouched days are not copied. Older parts are kept
-on disk (as earlier versions). A table is meant to have a single writer at a time.
+on disk (as earlier versions). Each delete records the parts and excluded days that make up the table
+from then on, so a warehouse opened later on the same folder sees it. A table is meant to have a
+single writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +34,18 @@ STORED = {
 }
 
 
+# What a table consists of after each delete: one row for each part.
+VERSIONS = T.StructType([
+    T.StructField("version", T.LongType()), T.StructField("folder", T.StringType()),
+    T.StructField("path", T.StringType()), T.StructField("day_partitioned", T.BooleanType()),
+    T.StructField("exclude_days", T.ArrayType(T.DateType()))])
+
+
+def _on_days(day: Column, days) -> Column:
+    """Whether ``day`` is one of ``days``, of which null may be one."""
+    return F.coalesce(day.isin([d for d in days if d is not None]), F.lit(None in days))
+
+
 def _has_data(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -81,9 +96,8 @@ class StoredTable:
                 return None
             df = self.spark.read.parquet(part.path)
         if part.exclude_days:
-            days = list(part.exclude_days)
             day = F.col("day") if part.day_partitioned else F.to_date(self.day_column)
-            df = df.filter(~day.isin(days))
+            df = df.filter(~_on_days(day, part.exclude_days))
         return df.select(*cols)
 
     def read(self) -> DataFrame:
@@ -101,7 +115,8 @@ class StoredTable:
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         typed = typed.withColumn("day", F.to_date(self.day_column))
         if sort_by:
-            typed = typed.sortWithinPartitions(*sort_by)
+            # The day comes first: the writer needs that order and would otherwise sort anew by day alone.
+            typed = typed.sortWithinPartitions("day", *sort_by)
         append_part(typed, self.folder, ["day"])
 
     def rewrite_without(self, condition: Column, version_folder: str) -> "StoredTable":
@@ -111,9 +126,9 @@ class StoredTable:
         touched = [r[0] for r in current.filter(cond).select(F.to_date(self.day_column)).distinct().collect()]
         if not touched:
             return self
-        survivors = current.filter(F.to_date(self.day_column).isin(touched) & ~cond)
+        survivors = current.filter(_on_days(F.to_date(self.day_column), touched) & ~cond)
         append_part(survivors.withColumn("day", F.to_date(self.day_column)), version_folder, ["day"])
-        excluded = [Part(p.path, p.day_partitioned, tuple(sorted(set(p.exclude_days) | set(touched))))
+        excluded = [Part(p.path, p.day_partitioned, tuple(sorted(set(p.exclude_days) | set(touched), key=str)))
                     for p in self._all_parts()]
         return StoredTable(self.spark, self.name, version_folder, excluded + [Part(version_folder, True)])
 
@@ -122,18 +137,29 @@ class Warehouse:
     """The stored tables of one deployment, rooted at a folder.
 
     ``sources`` lets a table start from existing Parquet datasets (read-only) that it is then
-    layered on: reads union them with the table's own appended folder.
+    layered on: reads union them with the table's own appended folder. A table that has seen a
+    delete is opened as that left it, whatever ``sources`` says.
     """
 
     def __init__(self, spark: SparkSession, root: str, sources: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.tables = {
-            name: StoredTable(spark, name, f"{self.root}/{name}",
-                              [Part(sources[name], False)] if sources and name in sources else [])
-            for name in STORED
-        }
-        self._versions = 0
+        self.tables = {name: self._open(name, (sources or {}).get(name)) for name in STORED}
+
+    def _versions(self, name: str) -> list:
+        """The recorded parts after the newest delete."""
+        rows = read_parts(self.spark, f"{self.root}/{name}__versions", VERSIONS)
+        if rows is None:
+            return []
+        newest = rows.agg(F.max("version")).first()[0]
+        return rows.where(F.col("version") == newest).collect()
+
+    def _open(self, name: str, source: str | None) -> StoredTable:
+        rows = self._versions(name)
+        if not rows:
+            return StoredTable(self.spark, name, f"{self.root}/{name}", [Part(source, False)] if source else [])
+        return StoredTable(self.spark, name, rows[0]["folder"],
+                           [Part(r["path"], r["day_partitioned"], tuple(r["exclude_days"])) for r in rows])
 
     def table(self, name: str) -> StoredTable:
         return self.tables[name]
@@ -145,7 +171,11 @@ class Warehouse:
         self.tables[name].append(rows, sort_by)
 
     def rewrite_without(self, name: str, condition: Column) -> StoredTable:
-        self._versions += 1
-        new = self.tables[name].rewrite_without(condition, f"{self.root}/{name}__v{self._versions}")
-        self.tables[name] = new
+        old, rows = self.tables[name], self._versions(name)
+        version = rows[0]["version"] + 1 if rows else 1
+        new = old.rewrite_without(condition, f"{self.root}/{name}__v{version}-{uuid.uuid4().hex[:8]}")
+        if new is not old:
+            parts = [(version, new.folder, p.path, p.day_partitioned, list(p.exclude_days)) for p in new.parts]
+            append_part(self.spark.createDataFrame(parts, VERSIONS).coalesce(1), f"{self.root}/{name}__versions")
+            self.tables[name] = new
         return new
