@@ -186,8 +186,10 @@ def persistence_skill(forecasts: DataFrame, truth: DataFrame, obs: DataFrame) ->
     ``skill = 1 - rmse_model / rmse_persistence``. Pairs without an observation at the base hour
     and exact point are dropped.
     """
-    pairs = match_grid(forecasts, truth).join(run_base_times(forecasts), on="run_timestamp")
-    persist = (obs.select(F.col("ts").alias("base_time"), "lat", "lon",
+    base_times = materialize(run_base_times(forecasts))  # one short row per run
+    pairs = match_grid(forecasts, truth).join(F.broadcast(base_times), on="run_timestamp")
+    persist = (obs.join(F.broadcast(base_times), F.col("ts") == F.col("base_time"), "left_semi")
+               .select(F.col("ts").alias("base_time"), "lat", "lon",
                           (F.when(F.isnan("t2m"), None).otherwise(F.col("t2m")) - F.lit(273.15)).alias("p"))
                .groupBy("base_time", "lat", "lon").agg(F.avg("p").alias("persistence"))
                .filter(F.col("persistence").isNotNull()))

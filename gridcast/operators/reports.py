@@ -73,17 +73,18 @@ def run_shape(forecasts: DataFrame, nodes: DataFrame) -> DataFrame:
     known = nodes.select("lat", "lon").distinct().withColumn("_known", F.lit(True))
     per_point = ph.groupBy("run_timestamp", "lat", "lon").agg(
         F.count("*").alias("nh"), F.max("c").alias("maxc"), F.sum("c").alias("rows"),
-        F.min("ft").alias("ft"), F.min("horizon_hours").alias("hmin"),
-        F.collect_set("horizon_hours").alias("hs"))
+        F.min("ft").alias("ft"), F.min("horizon_hours").alias("hmin"))
     per_point = per_point.join(known, on=["lat", "lon"], how="left")
     per_run = per_point.groupBy("run_timestamp").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("hs")))).alias("horizons"),
         F.count("*").alias("n_points"),
         F.count_if(F.col("_known").isNull()).alias("n_unknown"),
         F.sum("rows").alias("n_rows"),
         F.min("ft").alias("ft"), F.min("hmin").alias("hmin"),
         F.max("maxc").alias("maxc"), F.min("nh").alias("min_nh"))
-    return per_run.select(
+    # Sets are combined before the shuffle, so no task gathers more than the distinct horizons of a run.
+    horizons = forecasts.groupBy(F.col("run_timestamp").alias("_run")).agg(
+        F.array_sort(F.collect_set("horizon_hours")).alias("horizons"))
+    return per_run.join(horizons, F.col("run_timestamp").eqNullSafe(F.col("_run"))).select(
         "run_timestamp", "horizons", F.col("n_points").cast("long").alias("n_points"),
         F.col("n_unknown").cast("long").alias("n_unknown"), F.col("n_rows").cast("long").alias("n_rows"),
         (F.col("ft") - hours(F.col("hmin").cast("int"))).alias("base_time"),

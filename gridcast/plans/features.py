@@ -127,9 +127,9 @@ def backtest_schedule(spark: SparkSession, obs: DataFrame, interval_hours: int)
 
 @job
 def input_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Model input windows for a six-hourly backtest over the whole observation history."""
+    """Model input windows for an hourly backtest over the whole observation history."""
     obs, nodes, edges = _graph_inputs(spark, folder)
-    sched = backtest_schedule(spark, obs, 6)
+    sched = backtest_schedule(spark, obs, 1)
     return windows.input_sequences(obs, nodes, edges, read_table(spark, folder, "scaler_stats"), sched, 24)
 
 

@@ -3,8 +3,8 @@
 Forecasts and truth arrive as one tagged stream. For each batch the new pairs are the new
 forecasts matched with all truth so far plus the stored forecasts matched with the new truth,
 so every pair is counted once whatever the arrival order. They are folded into partial sums
-per run and horizon (small), and the reports of every day whose window contains a touched run
-are recomputed from all sums and stored as ``dynamic`` reports.
+per run and horizon (small). The reports of every day whose window contains a touched run, and of
+every day that the batch adds, are computed from all sums and stored as ``dynamic`` reports.
 """
 
 from __future__ import annotations
@@ -71,8 +71,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
     write_batch(new_f.agg(F.min("run_timestamp").alias("lo"), F.max("run_timestamp").alias("hi")),
                 f"{out}/bounds", batch_id)
     all_sums = read_batches(spark, f"{out}/sums", SUMS).drop("batch")
-    days = daily_as_of_for(read_batches(spark, f"{out}/bounds", BOUNDS))
-    touched = touched_days(delta.select("run_timestamp").distinct(), days, window_days)
+    bounds = read_batches(spark, f"{out}/bounds", BOUNDS)
+    days = daily_as_of_for(bounds)
+    added = days.join(daily_as_of_for(bounds.filter(F.col("batch") < batch_id)), on="as_of", how="left_anti")
+    touched = touched_days(delta.select("run_timestamp").distinct(), days, window_days).union(added).distinct()
     rows = trailing_from_run_sums(all_sums, touched, window_days)
     reports = report_json(rows, ["as_of"]).select(F.col("as_of").alias("evaluation_date"),
                                                    F.lit("dynamic").alias("eval_type"), "metrics")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridcast.operators import graph, metrics, reports, storage
 from gridcast.operators.matching import match_grid, match_nearest
+from gridcast.operators.windows import stack_windows
 from gridcast.sources.store import Warehouse
 
 T0 = datetime(2024, 1, 10, 0, 0)
@@ -144,3 +145,37 @@ def test_purge_rewrites_only_touched_days(spark, tmp_path):
     assert sorted(r["run_timestamp"] for r in wh.read("forecasts").collect()) == [days[0], days[2]]
     wh.append("forecasts", spark.createDataFrame([(days[1], days[1], 6, 43.0, -80.0, 2.0)], F_SCHEMA))
     assert wh.read("forecasts").count() == 3
+
+
+def test_windows_are_cut_across_weeks_and_skip_gaps(spark):
+    first, hours_there = datetime(2024, 1, 1), [h for h in range(400) if h != 250]
+    vectors = spark.createDataFrame(
+        [(first + timedelta(hours=h), node, [float(h), float(node)]) for node in (1, 2) for h in hours_there
+         if (node, h) != (2, 30)], "ts timestamp, node_id bigint, vec array<double>")
+    run_hours = [3, 4, 40, 170, 171, 251, 254, 255, 399, 400]
+    runs = spark.createDataFrame([(first + timedelta(hours=h),) for h in run_hours * 2], "run_time timestamp")
+    got = {(r["run_time"], r["node_id"]): r["seq"] for r in stack_windows(vectors, runs, 5).collect()}
+    want = {(first + timedelta(hours=h), node): [[float(k), float(node)] for k in range(h - 4, h + 1)]
+            for h in (4, 40, 170, 171, 255, 399) for node in (1, 2)}
+    assert got == want
+
+
+def test_run_shape_lists_all_horizons_of_a_run(spark):
+    rows = [(T0, T0 + timedelta(hours=h), h, lat, -80.0, 1.0) for lat, h in
+            [(43.0, 6), (43.0, 1), (44.0, 1), (44.0, 12)]]
+    nodes = spark.createDataFrame([(0, 43.0, -80.0)], "node_id bigint, lat double, lon double")
+    [got] = reports.run_shape(spark.createDataFrame(rows, F_SCHEMA), nodes).collect()
+    assert tuple(got) == (T0, [1, 6, 12], 2, 1, 4, T0, False)
+
+
+def test_persistence_uses_the_base_hour(spark):
+    point = (43.0, -80.0)
+    forecasts = spark.createDataFrame([(T0, T0 + timedelta(hours=h), h, *point, p) for h, p in [(1, 6.0), (6, 11.0)]], F_SCHEMA)
+    truth = spark.createDataFrame([(T0 + timedelta(hours=h), *point, a) for h, a in [(1, 5.0), (6, 9.0)]], T_SCHEMA)
+    obs = spark.createDataFrame([(T0 + timedelta(hours=h), None, *point, t + 273.15, 0.0, 0.0, 0.0, 0.0, 0.0)
+                                 for h, t in [(0, 1.0), (1, 5.0)]], OBS_SCHEMA)
+    got = {r["horizon_hours"]: (r["rmse_model"], r["rmse_persistence"], r["skill"], r["sample_count"])
+           for r in metrics.persistence_skill(forecasts, truth, obs).collect()}
+    assert got[1] == pytest.approx((1.0, 4.0, 0.75, 1))
+    assert got[6] == pytest.approx((2.0, 8.0, 0.75, 1))
+    assert got[None] == pytest.approx((2.5 ** 0.5, 40 ** 0.5, 0.75, 2))
