@@ -112,7 +112,8 @@ def observation_cells(obs: DataFrame, nodes: DataFrame, features: Sequence[str]
     """
     feats = select_features(obs, features)
     joined = feats.join(nodes.select("node_id", "lat", "lon"), on=["lat", "lon"], how="inner")
-    return joined.groupBy("ts", "node_id").agg(*[F.avg(f).alias(f) for f in features])
+    means = [F.avg(f).alias(f) for f in features]
+    return joined.groupBy("ts", "node_id").agg(*means) if means else joined.select("ts", "node_id").distinct()
 
 
 def cells_long(cells: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
