@@ -1,20 +1,23 @@
 """Toxicity of texts by a subsequence string kernel, so that gapped and padded insults still count.
 
 Two words are similar as far as they share subsequences of three letters, each weighted by how closely
-its letters stand together: "idxiot" and "i.d.i.o.t" remain close to "idiot". A support vector machine over
-this kernel, with Nyström landmarks, is trained on the words of sentences from labelled documents. Only
-some words of a toxic document are to blame; they are found by their fragments, which occur in toxic
-documents far more often than chance allows.
+its letters stand together: "idxiot" and "i.d.i.o.t" remain close to "idiot". Support vector machines over
+this kernel, with Nyström landmarks, are trained on the words of labelled texts. Only some words of a toxic
+text are to blame; they are found by their fragments. Some stand in toxic texts alone, so that one such word
+is enough. Others are ambiguous: clean texts have them too, but only toxic ones repeat them. Each kind has a
+machine of its own.
 
 The kernel is a product of explicit features, so landmarks, projection and machine fold into one weight
-for each subsequence. A text scores as its worst word, turned into a probability on labelled texts.
+for each subsequence. A last machine joins, over whole texts, how bad the worst word is and how densely
+ambiguous words are repeated, and gives the probability.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,7 @@ SPAN = 7            # letters that a subsequence may span
 STEPS = [(a, b) for a in range(1, SPAN - 1) for b in range(1, SPAN - a)]
 LETTERS = 32
 FRAGMENT = 5
+DENSE = 0.5         # repeats for each hundred words from which a fragment counts as repeated
 TRAINING_TEXTS = 8000   # expected size of the training sample, half of it toxic where there are enough
 MOST_WORDS = 3000       # words of each class that the machine is trained on
 LANDMARKS = 200
@@ -76,32 +80,41 @@ def features(words: list[str]) -> np.ndarray:
     return rows / lengths_norm(counts)[:, None]
 
 
+def repeats(times: np.ndarray | int, words: np.ndarray | int) -> np.ndarray | float:
+    """How densely something is repeated in a text of so many words: 0 if it stands there once."""
+    return np.maximum(times - 1, 0) / (1 + words / 100)
+
+
 @dataclass
 class ToxicityModel:
-    weights: np.ndarray  # of each subsequence
-    bias: float
-    slope: float = 1.0
+    weights: np.ndarray  # of each subsequence: for words that are toxic by themselves, and for ambiguous ones
+    bias: np.ndarray
+    slopes: np.ndarray = field(default_factory=lambda: np.ones(2))
     shift: float = 0.0
 
     def words(self, words: pa.Array) -> np.ndarray:
-        """Margin of each word; positive is toxic."""
+        """Both margins of each word; positive is toxic or ambiguous."""
         classes, counts = spell(words)
-        sums = np.zeros(len(classes))
+        sums = np.zeros((len(classes), self.weights.shape[1]))
         for at, number, weight in subsequences(classes, counts):
             sums[at] += weight * self.weights[number]
-        return segment_sums(sums, counts) / lengths_norm(counts) + self.bias
+        return segment_sums(sums, counts) / lengths_norm(counts)[:, None] + self.bias
 
     def texts(self, lists: pa.Array) -> np.ndarray:
-        """Margin of each text, given as a list of words: that of its worst word."""
+        """For each text, given as a list of words: the margin of its worst word and the repeats of ambiguous ones."""
         words = lists.flatten().dictionary_encode()
-        margins = np.append(self.words(words.dictionary)[words.indices.to_numpy(zero_copy_only=False)], -3.0)
+        places = words.indices.to_numpy(zero_copy_only=False)
+        margins = self.words(words.dictionary)[places]
+        long = pc.match_substring_regex(words.dictionary, r"(\p{L}.*){3}").to_numpy(zero_copy_only=False)[places]
         counts = list_lengths(lists)
-        starts = np.minimum(np.cumsum(counts) - counts, len(margins) - 1)
-        worst = np.maximum.reduceat(margins, starts) if len(counts) else np.empty(0)
-        return np.where(counts > 0, worst, -3.0)
+        starts = np.minimum(np.cumsum(counts) - counts, len(margins))
+        worst = np.maximum.reduceat(np.append(margins[:, 0], -3.0), starts) if len(counts) else np.empty(0)
+        ambiguous = segment_sums((long & (margins[:, 1] > 0)).astype(np.int64), counts)
+        dense = repeats(ambiguous, segment_sums(long.astype(np.int64), counts))
+        return np.column_stack([np.where(counts > 0, np.clip(worst, -3, 3), -3.0), np.minimum(dense, 1)])
 
-    def probability(self, margins: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * margins + self.shift, -50, 50)))
+    def probability(self, found: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(found @ self.slopes + self.shift, -50, 50)))
 
 
 def normalized(text: Column) -> Column:
@@ -113,15 +126,83 @@ def normalized(text: Column) -> Column:
     return F.regexp_replace(plain, r"(?<=(?<!\S)[a-z])[\s.*_-]+(?=[a-z](?!\w))", "")
 
 
-def _fragments(word: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.char_length(word) - FRAGMENT + 1, F.lit(1))),
-                       lambda i: F.substring(word, i, F.lit(FRAGMENT)))
+def _tally(rows: DataFrame) -> DataFrame:
+    """In how many toxic and clean texts each word occurs."""
+    return rows.select("toxic", F.explode(F.array_distinct("words")).alias("value")).groupBy("value").agg(
+        F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+
 
+def _tally_fragments(rows: DataFrame) -> DataFrame:
+    """In how many toxic and clean texts each fragment of a word occurs, and in how many it is repeated."""
+    ship_package(rows.sparkSession)
 
-def _tally(rows: DataFrame, what: Column) -> DataFrame:
-    """In how many toxic and clean texts each value occurs."""
-    return rows.select("toxic", F.explode(what).alias("value")).groupBy("value").agg(
-        F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tallies = [Counter() for _ in range(4)]
+            for toxic, words in zip(batch.column("toxic").to_pylist(), batch.column("words").to_pylist()):
+                times: Counter[str] = Counter()
+                for word, n in Counter(words).items():
+                    for fragment in {word[i:i + FRAGMENT] for i in range(max(1, len(word) - FRAGMENT + 1))}:
+                        times[fragment] += n
+                tallies[1 - toxic].update(times.keys())
+                tallies[3 - toxic].update(f for f, n in times.items() if n > 1 and repeats(n, len(words)) >= DENSE)
+            values = list(tallies[0] | tallies[1])
+            yield pa.RecordBatch.from_arrays([pa.array(values, pa.string()), *(pa.array([t[v] for v in values], pa.int64()) for t in tallies)],
+                                             ["value", "bad", "good", "bad_again", "good_again"])
+
+    found = rows.mapInArrow(run, "value string, bad long, good long, bad_again long, good_again long")
+    return found.groupBy("value").agg(*[F.sum(n).alias(n) for n in found.columns[1:]])
+
+
+def _blamed(fragments: DataFrame, bad: str, good: str, share: float) -> list[str]:
+    """The fragments of which nine in ten texts are toxic, if chance would not bring it about.
+
+    ``share`` is that of all texts. Chance has as many tries as there are fragments in enough texts to
+    stand out at all.
+    """
+    seen = F.col(bad) + F.col(good)
+    tries, limit = 0, math.inf
+    for r in fragments.where(seen > 0).groupBy(seen.alias("seen")).agg(F.count("*").alias("n")).orderBy(F.desc("seen")).collect():
+        if r.seen * -math.log(share) <= math.log(tries + r.n) + 2:
+            break
+        tries += r.n
+        limit = math.log(tries) + 2
+    rate = F.least((F.col(bad) + 1e-9) / seen, F.lit(1 - 1e-9))
+    surprise = seen * (rate * F.log(rate / share) + (1 - rate) * F.log((1 - rate) / (1 - share)))
+    found = fragments.where(seen > 0).where((rate > max(0.9, share)) & (surprise > limit))
+    return [r.value for r in found.orderBy(surprise.desc(), "value").limit(LANDMARKS // 2).collect()]
+
+
+def _word_machine(tally: DataFrame, blamed: list[str], ambiguous: bool) -> tuple[np.ndarray, float]:
+    """Weights of the subsequences and bias that tell words with a blamed fragment from clean words.
+
+    Without such words every word is clean. Ambiguous words may stand in more clean texts than toxic ones.
+    """
+    nothing = np.zeros(LETTERS ** 3), -1.0
+    if not blamed:
+        return nothing
+    known = F.array(*[F.lit(b) for b in blamed])
+    tally = materialize(tally.withColumn("guilty", F.exists(known, lambda b: F.contains("value", b))))
+    guilty, clean = ("guilty", "not guilty and good > bad") if ambiguous else ("guilty and bad > good", "good > bad")
+    bad = [r.value for r in tally.where(guilty).orderBy(F.desc("bad"), "value").limit(MOST_WORDS).collect()]
+    first = F.desc("good" if ambiguous else "guilty")
+    good = [r.value for r in tally.where(clean).orderBy(first, F.xxhash64("value")).limit(20 * MOST_WORDS).collect()]
+    if not bad or not good:
+        return nothing
+    model = None
+    for _ in range(3):  # each time, the clean words that look worst so far take part
+        if model is not None:
+            good = [good[i] for i in np.argsort(-model.words(pa.array(good, pa.string()))[:, 0], kind="stable")]
+        chosen = good[:MOST_WORDS // 2] + good[MOST_WORDS // 2::max(1, 2 * len(good) // MOST_WORDS)]
+        marks = features(blamed + chosen[:LANDMARKS // 4] + chosen[-(LANDMARKS // 4):])
+        values, vectors = np.linalg.eigh(marks @ marks.T)
+        keep = values > 1e-4 * values[-1]
+        projection = marks.T @ (vectors[:, keep] / np.sqrt(values[keep]))
+        rows = np.vstack([features(part) @ projection for part in (bad[i:i + 500] for i in range(0, len(bad), 500))]
+                         + [features(part) @ projection for part in (chosen[i:i + 500] for i in range(0, len(chosen), 500))])
+        found = svm.fit(rows, np.arange(len(rows)) < len(bad), cost=100.0)
+        model = ToxicityModel((projection @ found[:-1])[:, None], found[-1:])
+    return model.weights[:, 0], float(model.bias[0])
 
 
 def train(df: DataFrame, text: str = "text", toxic: str = "toxic", key: str = "doc_id") -> ToxicityModel | None:
@@ -137,71 +218,48 @@ def train(df: DataFrame, text: str = "text", toxic: str = "toxic", key: str = "d
         return None
     limit = {k: 1_000_000 * TRAINING_TEXTS / 2 / n for k, n in counts.items()}
     sample = labelled.where(F.col("draw") < F.when(F.col("toxic") == 1, limit[1]).otherwise(limit[0]))
-    sentences = F.split(normalized(F.col("text")), r"[.!?]+\s|\n")
-    words = F.array_distinct(F.flatten(F.transform(sentences, lambda s: F.regexp_extract_all(s, F.lit(r"\p{L}{3,}"), F.lit(0)))))
+    words = F.regexp_extract_all(normalized(F.col("text")), F.lit(r"\p{L}{3,}"), F.lit(0))
     sample = materialize(sample.select("toxic", words.alias("words")))
     sizes = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return None
 
     share = sizes[1] / (sizes[0] + sizes[1])
-    fragments = materialize(_tally(sample, F.array_distinct(F.flatten(F.transform("words", _fragments)))))
-    # A fragment is to blame if its share of toxic texts would not arise by chance among so many fragments.
-    seen = F.col("bad") + F.col("good")
-    rate = F.least((F.col("bad") + 1e-9) / seen, F.lit(1 - 1e-9))
-    surprise = seen * (rate * F.log(rate / share) + (1 - rate) * F.log((1 - rate) / (1 - share)))
-    blamed = fragments.where((rate > max(0.9, share)) & (surprise > math.log(fragments.count() + 1) + 2))
-    blamed = [r.value for r in blamed.orderBy(surprise.desc(), "value").limit(LANDMARKS // 2).collect()]
-    if not blamed:
-        return None
-
-    known = F.array(*[F.lit(b) for b in blamed])
-    tally = _tally(sample, F.col("words")).withColumn("guilty", F.exists(known, lambda b: F.contains("value", b)))
-    tally = materialize(tally)
-    bad = [r.value for r in tally.where("guilty and bad > good").orderBy(F.desc("bad"), "value").limit(MOST_WORDS).collect()]
-    good = [r.value for r in tally.where("good > bad").orderBy(F.desc("guilty"), F.xxhash64("value")).limit(20 * MOST_WORDS).collect()]
-    if not bad or not good:
+    fragments = materialize(_tally_fragments(sample))
+    certain = _blamed(fragments, "bad", "good", share)
+    ambiguous = _blamed(fragments, "bad_again", "good_again", share)
+    if not certain and not ambiguous:
         return None
-    model = None
-    for _ in range(3):  # each time, the clean words that look worst so far take part
-        if model is not None:
-            good = [good[i] for i in np.argsort(-model.words(pa.array(good, pa.string())), kind="stable")]
-        chosen = good[:MOST_WORDS // 2] + good[MOST_WORDS // 2::max(1, 2 * len(good) // MOST_WORDS)]
-        marks = features(blamed + chosen[:LANDMARKS // 4] + chosen[-(LANDMARKS // 4):])
-        values, vectors = np.linalg.eigh(marks @ marks.T)
-        keep = values > 1e-4 * values[-1]
-        projection = marks.T @ (vectors[:, keep] / np.sqrt(values[keep]))
-        rows = np.vstack([features(part) @ projection for part in (bad[i:i + 500] for i in range(0, len(bad), 500))]
-                         + [features(part) @ projection for part in (chosen[i:i + 500] for i in range(0, len(chosen), 500))])
-        found = svm.fit(rows, np.arange(len(rows)) < len(bad), cost=100.0)
-        model = ToxicityModel(projection @ found[:-1], float(found[-1]))
-    margins = _margins(sample, model).toArrow()
-    return _calibrated(model, margins.column("margin").to_numpy(), margins.column("toxic").to_numpy())
+    tally = materialize(_tally(sample))
+    machines = [_word_machine(tally, certain, False), _word_machine(tally, ambiguous, True)]
+    model = ToxicityModel(np.column_stack([w for w, _ in machines]), np.array([b for _, b in machines]))
+    found = _found(sample, model).toArrow()
+    return _calibrated(model, np.column_stack([found.column("worst"), found.column("dense")]), found.column("toxic").to_numpy())
 
 
-def _margins(sample: DataFrame, model: ToxicityModel) -> DataFrame:
+def _found(sample: DataFrame, model: ToxicityModel) -> DataFrame:
     ship_package(sample.sparkSession)
     shared = sample.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(shared.value.texts(batch.column("words")))],
-                                             ["toxic", "margin"])
+            worst, dense = shared.value.texts(batch.column("words")).T
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(worst), pa.array(dense)], ["toxic", "worst", "dense"])
 
-    return sample.mapInArrow(run, "toxic int, margin double")
+    return sample.mapInArrow(run, "toxic int, worst double, dense double")
 
 
-def _calibrated(model: ToxicityModel, margins: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-    """Fit the probability of a toxic text to its margin, both classes counting equally."""
-    x = np.column_stack([np.clip(margins, -3, 3), np.ones(len(margins))])
+def _calibrated(model: ToxicityModel, found: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
+    """Fit the probability of a toxic text to what its words show, both classes counting equally."""
+    x = np.column_stack([found, np.ones(len(found))])
     weight = np.where(toxic == 1, 0.5 / max(1, (toxic == 1).sum()), 0.5 / max(1, (toxic != 1).sum()))
-    theta = np.array([1.0, 0.0])
+    theta = np.array([1.0, 1.0, 0.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ theta, -30, 30)))
         slope = x.T @ (weight * (p - toxic)) + 1e-3 * theta
-        curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
+        curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(3)
         theta = theta - np.linalg.solve(curve, slope)
-    return ToxicityModel(model.weights, model.bias, max(float(theta[0]), 0.1), float(theta[1]))
+    return ToxicityModel(model.weights, model.bias, np.maximum(theta[:2], 0.1), float(theta[2]))
 
 
 def score(df: DataFrame, model: ToxicityModel | None, text: str = "text", output: str = "toxicity") -> DataFrame:

@@ -26,15 +26,27 @@ def test_languages_of_unseen_documents(spark, folder):
     assert right > 0.95 and 0 <= lowest <= highest <= 1
 
 
-def test_toxicity_of_unseen_documents(spark, folder):
+@pytest.mark.parametrize("size, least", [("sf0.01", 0.8), ("sf0.1", 0.9)])
+def test_toxicity_of_unseen_documents(spark, size, least):
+    folder = os.path.join(data_root(), size)
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
     rows = jobs.document_toxicity(spark, folder).join(labels, "doc_id").where("held_out and toxic is not null").collect()
     toxic, clean = [r for r in rows if r.toxic], [r for r in rows if not r.toxic]
-    # About a third of the toxic labels stand on texts without any insult, which nothing in a text can tell.
-    assert sum(r.predicted for r in toxic) > 0.6 * len(toxic)
+    # The smaller folder has 18 such toxic texts, of which two hold no insult at all.
+    assert sum(r.predicted for r in toxic) > least * len(toxic)
     assert sum(r.predicted for r in clean) < 0.02 * len(clean)
 
 
+def test_repeated_ambiguous_words(spark):
+    # Made-up texts for the test: "blorfish" is harmless once and an insult when repeated.
+    plain = "the weather is mild and the river runs low near stones and trees"
+    rows = [(i, f"{plain} number {i}" + " blorfish" * (3 if i % 5 == 0 else i % 2), int(i % 5 == 0)) for i in range(400)]
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id int, text string, toxic int"))
+    new = [f"blorfish {plain} blorfish", f"{plain} blorfish", plain]
+    score = {r.text: r.toxicity for r in toxicity.score(spark.createDataFrame([(t,) for t in new], "text string"), model).collect()}
+    assert score[new[0]] > 0.5 > max(score[new[1]], score[new[2]])
+
+
 def test_gapped_insults(spark):
     # Made-up texts for the test: "blorfish" stands for the insult.
     clean = ["the weather is mild and the river runs low", "we read about stones and trees today"]
