@@ -22,9 +22,13 @@ WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # Character classes, the narrowest that fits first, with the entropy in bits that a window must reach.
 CLASSES = (("[0-9]+", 9.0), ("[0-9a-fA-F-]+", 3.0), ("[A-Z0-9]+", 3.6), ("[A-Za-z0-9+/_=-]+", 3.8))
-# Not secret: UUIDs, runs of one letter case only, paths, placeholders and alphabets in order.
-ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[A-Za-z_=/+-]*$|^/?([A-Za-z_-]+/)+"
+# Not secret: UUIDs, strings of letters only, placeholders and alphabets in order.
+ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[A-Za-z_=/+-]*$"
            r"|example|placeholder|changeme|dummy|x{6}|012345|abcdef")
+# A path is not secret if it has only words and short numbers up to its end, so nothing of this. Of other
+# paths, the words that lead to the first other part are left out.
+NOT_WORDS = r"[0-9]{5}|[0-9][A-Za-z]|[a-z][A-Z]|[A-Z]{2}[a-z]|[+=]"
+FOLDERS = r"^/?(?:[A-Z]?[a-z_-]{2,}/){1,50}"
 KINDS = ("assign", "access", "hex", "random")
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -86,8 +90,13 @@ def entropy_peak(word: Column) -> Column:
 
 def looks_random(word: Column) -> Column:
     """Whether a window of the string reaches its class's entropy and the allow-list has no say."""
-    threshold = reduce(lambda rest, c: F.when(word.rlike(f"^{c[0]}$"), c[1]).otherwise(rest), reversed(CLASSES), F.lit(9.0))
-    return F.when(word.rlike(ALLOWED) | ~word.rlike("[0-9]"), F.lit(False)).otherwise(entropy_peak(word) >= threshold)
+    def reaches(part: Column) -> Column:
+        threshold = reduce(lambda rest, c: F.when(part.rlike(f"^{c[0]}$"), c[1]).otherwise(rest), reversed(CLASSES), F.lit(9.0))
+        return entropy_peak(part) >= threshold
+
+    words = word.rlike(FOLDERS) & ~word.rlike(NOT_WORDS)
+    return F.when(word.rlike(ALLOWED) | ~word.rlike("[0-9]") | words, F.lit(False)).otherwise(
+        F.exists(F.array(F.regexp_replace(word, FOLDERS, "")), reaches))
 
 
 def find_secrets(df: DataFrame, text: str = "text", output: str = "secrets") -> DataFrame:
