@@ -8,7 +8,7 @@ paragraphs apart, lists with marks and indents, and table cells in aligned colum
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Generator, Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -37,7 +37,7 @@ IMPLIED = [
 ]
 CLOSES = {tag: [(ends, stops) for begins, ends, stops in IMPLIED if tag in begins]
           for tag in set().union(*(begins for begins, _, _ in IMPLIED))}
-DEEPEST = 150   # elements nested deeper add their text to the one that holds them
+INDENT = 200    # lists nested deeper keep their marks, but move no further to the right
 WIDEST = 40     # columns are aligned up to this many characters; longer cells run on
 INVISIBLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -64,36 +64,39 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        self.places: dict[str, list[int]] = {}  # where in ``open`` the elements of each tag are
+
+    def _last(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of the tags; 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
+
+    def _close(self, place: int) -> None:
+        """End the element at a place and all within it."""
+        while len(self.open) > place:
+            self.places[self.open.pop().tag].pop()
 
     def handle_starttag(self, tag, attributes):
         if tag == "html":
             return
         for ends, stops in CLOSES.get(tag, ()):
-            for i in range(len(self.open) - 1, 0, -1):
-                if self.open[i].tag in ends:
-                    del self.open[i:]
-                    break
-                if self.open[i].tag in stops:
-                    break
-        if len(self.open) > DEEPEST and tag not in VOID and tag not in HIDDEN:
-            return
+            place = self._last(ends)
+            if place > self._last(stops):
+                self._close(place)
         element = Element(tag, dict(attributes))
         self.open[-1].children.append(element)
         if tag not in VOID:
+            self.places.setdefault(tag, []).append(len(self.open))
             self.open.append(element)
 
     def handle_startendtag(self, tag, attributes):
         self.handle_starttag(tag, attributes)  # "/>" means nothing in HTML, save in drawings
-        if self.open[-1].tag == tag and any(e.tag in ("svg", "math") for e in self.open):
-            self.open.pop()
+        if self.open[-1].tag == tag and self._last(("svg", "math")):
+            self._close(len(self.open) - 1)
 
     def handle_endtag(self, tag):
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
-                return
-            if self.open[i].tag in ("td", "th", "table") and tag not in ("tr", "table", "tbody", "thead", "tfoot"):
-                return
+        place = self._last((tag,))
+        if place and (tag in ("tr", "table", "tbody", "thead", "tfoot") or place >= self._last(("td", "th", "table"))):
+            self._close(place)
 
     def handle_data(self, data):
         self.open[-1].children.append(data)
@@ -141,8 +144,22 @@ class Page:
         self.end()
 
 
-def layout(element: Element, page: Page) -> None:
-    """Write an element's visible text."""
+def run_steps(first: Generator) -> None:
+    """Run a generator and those that it yields, each to its end before the one that yielded it goes on.
+
+    They call each other like functions, but however deep a page is nested, Python's own stack is not.
+    """
+    running = [first]
+    while running:
+        inner = next(running[-1], None)
+        if inner is None:
+            running.pop()
+        else:
+            running.append(inner)
+
+
+def layout(element: Element, page: Page) -> Generator:
+    """Steps that write an element's visible text."""
     tag, block = element.tag, element.tag in BLOCKS
     if tag == "br":
         page.end()
@@ -153,7 +170,7 @@ def layout(element: Element, page: Page) -> None:
     if block:
         page.end(apart=tag in APART and not (tag in ("ul", "ol") and page.indent))
     if tag == "table":
-        _table(element, page)
+        yield _table(element, page)
     elif tag == "pre":
         for line in _plain(element).strip("\n").split("\n"):
             page.exact(line)
@@ -168,25 +185,33 @@ def layout(element: Element, page: Page) -> None:
                     number += 1
                     before = page.indent
                     page.end()
-                    page.indent, page.mark = before + " " * len(mark), mark
-                    layout(child, page)
+                    page.indent, page.mark = (before + " " * len(mark))[:max(INDENT, len(mark))], mark
+                    yield layout(child, page)
                     page.end()
                     page.indent, page.mark = before, ""
                 else:
-                    layout(child, page)
+                    yield layout(child, page)
     if block:
         page.end(apart=tag in APART and not (tag in ("ul", "ol") and page.indent))
 
 
 def _plain(element: Element) -> str:
-    return "".join(c if isinstance(c, str) else "\n" if c.tag == "br" else _plain(c) if c.visible() else ""
-                   for c in element.children)
-
-
-def _table(table: Element, page: Page) -> None:
+    parts, left = [], element.children[::-1]
+    while left:
+        child = left.pop()
+        if isinstance(child, str):
+            parts.append(child)
+        elif child.tag == "br":
+            parts.append("\n")
+        elif child.visible():
+            left += child.children[::-1]
+    return "".join(parts)
+
+
+def _table(table: Element, page: Page) -> Generator:
     rows: list[list[str]] = []
 
-    def collect(element: Element) -> None:
+    def collect(element: Element) -> Generator:
         cells = []
         for child in element.children:
             if isinstance(child, str):
@@ -194,17 +219,17 @@ def _table(table: Element, page: Page) -> None:
                     cells.append(SPACE.sub(" ", child).strip())  # stray text counts as a cell
             elif child.visible():
                 if child.tag in ("tr", "tbody", "thead", "tfoot"):
-                    collect(child)
+                    yield collect(child)
                 else:
                     inner = Page()
-                    layout(child, inner)
+                    yield layout(child, inner)
                     inner.end()
                     cells += [" ".join(x for x in map(str.strip, inner.lines) if x),
                               *[""] * (min(child.number("colspan", 1), 100) - 1)]
         if cells:
             rows.append(cells)
 
-    collect(table)
+    yield collect(table)
     widths = [max((len(r[i]) for r in rows if i < len(r) and len(r[i]) <= WIDEST), default=0)
               for i in range(max(map(len, rows), default=0))]
     for row in rows:
@@ -218,7 +243,7 @@ def visible_text(html: str) -> str:
     builder.feed(html)
     builder.close()
     page = Page()
-    layout(builder.root, page)
+    run_steps(layout(builder.root, page))
     page.end()
     return "\n".join(page.lines).replace("\xa0", " ")
 

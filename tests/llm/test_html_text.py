@@ -31,6 +31,15 @@ def test_deep_and_long_pages():
     assert visible_text("<div>" * 300 + "<script>no()</script>yes") == "yes"
 
 
+def test_layout_does_not_depend_on_depth():
+    page = "<p>a</p><p>b<i hidden>no</i></p><ul><li>c<li>d</ul><table><tr><td>e<td>f</table>"
+    for tag in ("font", "div", "b"):
+        assert visible_text(f"<{tag}>" * 5000 + page) == visible_text(page) == "a\n\nb\n\n- c\n- d\n\ne  f"
+    assert visible_text("<table><tr><td>" * 2000 + "x") == "x"
+    assert visible_text("<ul><li>x" * 3000).count("- x") == 3000
+    assert visible_text("<pre>" + "<b>" * 5000 + "x\n y") == "x\n y"
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "<p>a", None), (3, "<p>a", None)], "page_id int, html string, text string")
     assert [r.text for r in extract_text(df).collect()] == [None, "", "a", "a"]
