@@ -37,6 +37,7 @@ IMPLIED = [
 ]
 CLOSES = {tag: [(ends, stops) for begins, ends, stops in IMPLIED if tag in begins]
           for tag in set().union(*(begins for begins, _, _ in IMPLIED))}
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 INDENT = 200    # lists nested deeper keep their marks, but move no further to the right
 WIDEST = 40     # columns are aligned up to this many characters; longer cells run on
 INVISIBLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
@@ -78,6 +79,8 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag, attributes):
         if tag == "html":
             return
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close(len(self.open) - 1)
         for ends, stops in CLOSES.get(tag, ()):
             place = self._last(ends)
             if place > self._last(stops):
@@ -99,6 +102,8 @@ class TreeBuilder(HTMLParser):
             self._close(place)
 
     def handle_data(self, data):
+        if self.open[-1].tag == "head" and SPACE.sub("", data):
+            self._close(len(self.open) - 1)
         self.open[-1].children.append(data)
 
 

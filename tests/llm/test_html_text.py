@@ -16,6 +16,8 @@ PAGES = {
     "<pre>\n  x  y\n z</pre>t": "  x  y\n z\n\nt",
     "<div><p>in</div>out <i>x</i><i>y</i>": "in\n\nout xy",
     "<h1>T</h1>text<hr>more<img alt='pic'>": "T\n\ntext\n\nmorepic",
+    "<head><title>T</title><h1>Hello</h1><p>World": "Hello\n\nWorld",
+    "<head>\n<meta charset=utf-8><title>T</title>\nHello <b>you</b>": "Hello you",
     "": "", "plain < text": "plain < text", "<script>never closed": "", "a<b": "a<b",
 }
 
