@@ -189,8 +189,18 @@ def remove_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text
                            percent: int = 80) -> DataFrame:
     """``df`` with one document of each group of near duplicates, the one with the smallest key.
 
-    All columns stay, and so does every row without a text or a key.
+    All columns stay. Of rows that repeat a key one stays. Rows without a key are compared like all others
+    and give way to those with one; rows without a text are no duplicates of other keys.
     """
+    counts = df.groupBy(key).count()
+    if not counts.where((F.col("count") > 1) | F.col(key).isNull()).isEmpty():
+        # Row numbers in the order of the keys stand in for them; the hash spreads rows without a key.
+        order = F.asc_nulls_last(key), F.xxhash64(text)
+        rows = stored(df.orderBy(*order).withColumn("__row", F.monotonically_increasing_id()))
+        first = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("__row").alias("first"), F.count("*").alias("n"))
+        again = rows.select(key, "__row").join(first.where("n > 1"), key).where("__row > first").select("__row")
+        single = stored(rows.join(again, "__row", "left_anti"))
+        return remove_near_duplicates(single, "__row", text, width, percent).drop("__row")
     dropped = stored(near_duplicates(df, key, text, width, percent).where("not kept").select(key))
     return df.join(dropped, key, "left_anti")
 

@@ -94,3 +94,11 @@ def test_components(spark, seed):
             label[a] = label[b] = min(label[a], label[b])
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert got == {i: c for i, c in label.items() if any(i in link and link[0] != link[1] for link in links)}
+
+
+def test_removal_of_repeated_and_missing_keys(spark):
+    rows = [(2, "a b c d e f g"), (2, "a b c d e f g"), (1, "A b c d e f g"), (None, "a b c d e f g"), (None, "h i j k l m"),
+            (None, "h i j k l m"), (3, None), (3, None), (4, None), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = [tuple(r) for r in nd.remove_near_duplicates(df).select("doc_id", "text").collect()]
+    assert sorted(left, key=str) == sorted([(1, "A b c d e f g"), (None, "h i j k l m"), (3, None), (4, None), (None, None)], key=str)
