@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from gridcast.llm import byte_bpe as bpe
 from gridcast.llm import language_id, secret_scan, toxicity
 from gridcast.llm import token_counts as counting
+from gridcast.llm.centroid_clusters import centroid_clusters
 from gridcast.llm.decontamination import contamination
+from gridcast.llm.exact_duplicates import exact_duplicates
 from gridcast.llm.html_text import extract_text
 from gridcast.llm.near_duplicates import near_duplicates
 from gridcast.llm.packing import pack_documents
+from gridcast.llm.periodic_runs import periodic_runs
 from gridcast.llm.pretokens import read_ranks, tokenizer_folder
 from gridcast.llm.vector_duplicates import vector_duplicates
 from gridcast.sources.tables import read_table
@@ -111,3 +114,31 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as rows of 2,048 token ids."""
     return pack_documents(read_table(spark, folder, "documents"), f"{tokenizer_folder()}/byte_bpe_50k.tiktoken")
+
+
+@text_job
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that stays of each group of equal texts."""
+    return exact_duplicates(read_table(spark, folder, "documents"))
+
+
+@text_job
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, after three moves of 16 centroids."""
+    return centroid_clusters(read_table(spark, folder, "embeddings"))
+
+
+@text_job
+def repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: their number, the one with the most periods, and digests
+    of all runs and of the text without the repeats. Texts without runs have nulls for the largest run."""
+    found = periodic_runs(documents)
+    # Runs come by start, then period, so the first of equal ones stays.
+    largest = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), largest.alias("largest"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select("doc_id", "n_runs", "largest.*", F.floor(1000 * F.col("largest.length") / F.col("largest.period"))
+             .alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
