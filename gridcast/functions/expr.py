@@ -97,9 +97,15 @@ def metric_columns(n: str = "n", sum_sq: str = "sum_sq", sum_abs: str = "sum_abs
 
 
 def ts_lit(value) -> Column:
-    """A timestamp literal. Strings are read as UTC wall-clock time ('yyyy-MM-dd HH:mm:ss')."""
+    """A timestamp literal. Strings are read as UTC wall-clock time ('yyyy-MM-dd HH:mm:ss').
+
+    Whole numbers are microseconds since 1970 (``F.unix_micros``). Fetch times from Spark in that form:
+    as datetimes they turn into local time, in which the hour when clocks go back occurs twice.
+    """
     if isinstance(value, Column):
         return value
     if isinstance(value, str):
         return F.to_timestamp(F.lit(value))
+    if isinstance(value, int):
+        return F.timestamp_micros(F.lit(value).cast("bigint"))
     return F.lit(value).cast("timestamp")

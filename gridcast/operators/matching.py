@@ -108,11 +108,11 @@ def truth_for_predictions(forecasts: DataFrame, obs: DataFrame, start=None, end=
     from gridcast.operators.features import truth_from_observations
 
     sel = runs_between(forecasts, start, end)
-    b = sel.agg(F.min("forecast_time").alias("t0"), F.max("forecast_time").alias("t1"),
+    b = sel.agg(F.unix_micros(F.min("forecast_time")).alias("t0"), F.unix_micros(F.max("forecast_time")).alias("t1"),
                 F.min("lat").alias("y0"), F.max("lat").alias("y1"),
                 F.min("lon").alias("x0"), F.max("lon").alias("x1")).first()
     if b["t0"] is None:
         return truth_from_observations(obs).limit(0)
-    box = obs.filter(F.col("ts").between(F.lit(b["t0"]).cast("timestamp"), F.lit(b["t1"]).cast("timestamp"))
+    box = obs.filter(F.col("ts").between(ts_lit(b["t0"]), ts_lit(b["t1"]))
                      & F.col("lat").between(b["y0"], b["y1"]) & F.col("lon").between(b["x0"], b["x1"]))
     return truth_from_observations(box)

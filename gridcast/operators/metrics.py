@@ -20,8 +20,8 @@ from gridcast.operators.matching import match_grid, match_nearest, runs_between
 from gridcast.session import materialize
 
 METRIC_COLS = ["rmse", "mae", "sample_count"]
-# A time bound: 'yyyy-MM-dd HH:mm:ss' (UTC), a datetime, a timestamp Column, or None for open.
-TimeLike = str | datetime | Column | None
+# A time bound: 'yyyy-MM-dd HH:mm:ss' (UTC), microseconds since 1970, a datetime, a timestamp Column, or None for open.
+TimeLike = str | int | datetime | Column | None
 
 
 def pair_error(pairs: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def period_metrics(forecasts: DataFrame, truth: DataFrame, start: TimeLike,
     those forecast times.
     """
     runs = runs_between(forecasts, start, end)
-    first, last = runs.agg(F.min("forecast_time"), F.max("forecast_time")).first()
+    first, last = runs.agg(F.unix_micros(F.min("forecast_time")), F.unix_micros(F.max("forecast_time"))).first()
     return horizon_metrics(match_grid(runs, runs_between(truth, first, last, "timestamp")))
 
 

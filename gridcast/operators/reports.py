@@ -167,7 +167,7 @@ def latest_run_time(forecasts: DataFrame) -> DataFrame:
 
 def latest_run(forecasts: DataFrame) -> DataFrame:
     """Rows of the most recent run ; its time is fetched first, so the scan skips all others."""
-    last = forecasts.agg(F.max("run_timestamp")).first()[0]
+    last = forecasts.agg(F.unix_micros(F.max("run_timestamp"))).first()[0]
     return forecasts.filter(F.col("run_timestamp") == ts_lit(last))
 
 

@@ -44,7 +44,7 @@ def observation_cache(spark: SparkSession, obs: DataFrame, cache_path: str, star
         held = read_cache(spark, cache_path, start, end).select("ts").distinct()
         # Times alone tell what is missing; the rows are then read between the first and last of those.
         first, last = (wanted.select("ts").distinct().join(held, on="ts", how="left_anti")
-                       .agg(F.min("ts"), F.max("ts")).first())
+                       .agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first())
         if first is None:
             return read_cache(spark, cache_path, start, end)
         wanted = wanted.filter(F.col("ts").between(ts_lit(first), ts_lit(last))).join(held, on="ts", how="left_anti")

@@ -35,10 +35,23 @@ def committed_parts(spark: SparkSession, root: str) -> list[str]:
     return sorted(out)
 
 
+def part_named(spark: SparkSession, root: str, once: str) -> str | None:
+    """The committed part that was appended under the name ``once``, if any."""
+    fs, p = _fs(spark, root)
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(p, f"part={once}.*/_SUCCESS")
+    found = fs.globStatus(pattern) if fs.exists(p) else []
+    return found[0].getPath().getParent().toString() if found else None
+
+
 def append_part(df: DataFrame, root: str, partition_by: list[str] | None = None,
-                compression: str = "snappy") -> str:
-    """Write ``df`` as a new part folder under ``root`` and return its path."""
-    path = f"{root.rstrip('/')}/part={uuid.uuid4().hex}"
+                compression: str = "snappy", once: str | None = None) -> str:
+    """Write ``df`` as a new part folder under ``root`` and return its path.
+
+    With ``once``, nothing is written if a part of that name has been committed before.
+    """
+    if once and (held := part_named(df.sparkSession, root, once)):
+        return held
+    path = f"{root.rstrip('/')}/part={once + '.' if once else ''}{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists").option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast.schemas import EVAL_REPORTS, FORECASTS, GROUND_TRUTH, RUN_LOG
-from gridcast.sources.parts import append_part, read_parts
+from gridcast.sources.parts import append_part, part_named, read_parts
 
 # Table name -> (schema, time column that decides the day partition).
 STORED = {
@@ -85,7 +85,7 @@ class StoredTable:
         own = [p for p in self.parts if p.path == self.folder]
         return self.parts + ([] if own else [Part(self.folder, True)])
 
-    def _read_part(self, part: Part) -> DataFrame | None:
+    def _read_part(self, part: Part, days: list | None = None) -> DataFrame | None:
         cols = [f.name for f in self.schema.fields]
         if part.day_partitioned:
             df = read_parts(self.spark, part.path, _with_day(self.schema))
@@ -95,14 +95,16 @@ class StoredTable:
             if not _has_data(self.spark, part.path):
                 return None
             df = self.spark.read.parquet(part.path)
+        day = F.col("day") if part.day_partitioned else F.to_date(self.day_column)
         if part.exclude_days:
-            day = F.col("day") if part.day_partitioned else F.to_date(self.day_column)
             df = df.filter(~_on_days(day, part.exclude_days))
+        if days is not None:
+            df = df.filter(_on_days(day, days))
         return df.select(*cols)
 
-    def read(self) -> DataFrame:
-        """All current rows of the table."""
-        frames = [d for d in (self._read_part(p) for p in self._all_parts()) if d is not None]
+    def read(self, days: list | None = None) -> DataFrame:
+        """All current rows of the table, or those of some UTC days, which prunes the folders read."""
+        frames = [d for d in (self._read_part(p, days) for p in self._all_parts()) if d is not None]
         if not frames:
             return self.spark.createDataFrame([], self.schema)
         out = frames[0]
@@ -110,14 +112,23 @@ class StoredTable:
             out = out.unionByName(d)
         return out
 
-    def append(self, rows: DataFrame, sort_by: list[str] | None = None) -> None:
-        """Append rows (cast to the table's types and column order), partitioned by day."""
+    def holds(self, once: str) -> bool:
+        """Whether rows were appended under this name before."""
+        return any(part_named(self.spark, p.path, once) for p in self._all_parts() if p.day_partitioned)
+
+    def append(self, rows: DataFrame, sort_by: list[str] | None = None, once: str | None = None) -> None:
+        """Append rows (cast to the table's types and column order), partitioned by day.
+
+        With ``once``, a name for these rows, appending them again does nothing.
+        """
+        if once and self.holds(once):
+            return
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         typed = typed.withColumn("day", F.to_date(self.day_column))
         if sort_by:
             # The day comes first: the writer needs that order and would otherwise sort anew by day alone.
             typed = typed.sortWithinPartitions("day", *sort_by)
-        append_part(typed, self.folder, ["day"])
+        append_part(typed, self.folder, ["day"], once=once)
 
     def rewrite_without(self, condition: Column, version_folder: str) -> "StoredTable":
         """Delete the rows matching ``condition``, rewriting only the days that hold such rows."""
@@ -164,11 +175,17 @@ class Warehouse:
     def table(self, name: str) -> StoredTable:
         return self.tables[name]
 
-    def read(self, name: str) -> DataFrame:
-        return self.tables[name].read()
+    def read(self, name: str, days: list | None = None) -> DataFrame:
+        return self.tables[name].read(days)
+
+    def append(self, name: str, rows: DataFrame, sort_by: list[str] | None = None, once: str | None = None) -> None:
+        self.tables[name].append(rows, sort_by, once)
 
-    def append(self, name: str, rows: DataFrame, sort_by: list[str] | None = None) -> None:
-        self.tables[name].append(rows, sort_by)
+    def replace(self, name: str, condition: Column, rows: DataFrame, once: str) -> None:
+        """Put ``rows`` in the place of those that match ``condition``, once."""
+        if not self.tables[name].holds(once):
+            self.rewrite_without(name, condition)
+            self.append(name, rows, once=once)
 
     def rewrite_without(self, name: str, condition: Column) -> StoredTable:
         old, rows = self.tables[name], self._versions(name)

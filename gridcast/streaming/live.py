@@ -1,68 +1,170 @@
-"""The live forecast stream: score each newly arrived hour's 24-hour window as it arrives.
-
-For every micro-batch of observation rows: the rows are appended to a day-partitioned
-observation store; hours newer than every hour accepted so far become run times (the same
-high-water-mark rule as the snapshot stream, with the mark persisted per batch); each run time
-is scored with the forecast plan over the store (reading only the days its window covers); the
-forecasts are stored and one run-log row per run time records success with its row count, or an
-error when its window was incomplete.
+"""The live forecast stream: one run for each newly accepted hour.
+
+Hours are accepted by the same rule as in the snapshot stream. A run sees the rows that arrive before the
+first row of the next accepted hour, so it is scored when that row arrives: only then is it known what the
+run could see. Rows that come later change no earlier run, but later runs use them.
+
+All runs that a batch closes are scored in one plan. Rows are numbered by the first of those runs that
+sees them. An hour to which rows were added between two runs exists in two versions; all others exist
+once. Each version is prepared like an hour of its own, and each run picks its window from the versions
+it could see.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridcast.operators.model import ModelWeights, forecast
-from gridcast.schemas import FORECASTS, OBSERVATIONS, RUN_LOG, WINDOW_HOURS
-from gridcast.streaming.common import file_stream, read_batches, run_stream, write_batch
-from gridcast.streaming.snapshots import MARK, advance_mark
-
-
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, nodes: DataFrame, edges: DataFrame,
-                  scaler_stats: DataFrame, weights: ModelWeights, out: str, order_col: str = "arrival",
-                  n: int = WINDOW_HOURS) -> None:
-    obs_cols = [f.name for f in OBSERVATIONS.fields]
-    write_batch(batch.select(*obs_cols), f"{out}/observations", batch_id, day_of="ts")
-    mark = read_batches(spark, f"{out}/mark", MARK, before=batch_id).agg(F.max("mark")).first()[0]
-    hours_seen = [(r["ts"], r["first"]) for r in batch.groupBy("ts").agg(F.min(order_col).alias("first")).collect()]
-    accepted, new_mark, _ = advance_mark(hours_seen, mark)
-    if accepted:
-        lo = min(accepted) - timedelta(hours=n - 1)
-        days = sorted({(lo + timedelta(days=k)).date() for k in range((max(accepted) - lo).days + 2)})
-        store = read_batches(spark, f"{out}/observations", OBSERVATIONS, before=batch_id + 1, days=days).select(*obs_cols)
-        runs = spark.createDataFrame([(t,) for t in accepted], "run_time timestamp")
-        rows = forecast(store, nodes, edges, scaler_stats, weights, runs, n).checkpoint(eager=True)
-        write_batch(rows.select(*[f.name for f in FORECASTS.fields]), f"{out}/forecasts", batch_id,
-                    day_of="run_timestamp")
-        counts = rows.groupBy(F.col("run_timestamp").alias("run_time")).agg(F.count("*").alias("records"))
-        log = runs.join(counts, "run_time", "left").select(
-            F.col("run_time").alias("run_timestamp"),
-            F.when(F.col("records") > 0, F.lit("success")).otherwise(F.lit("error")).alias("status"),
-            F.lit(0.0).alias("duration_seconds"),
-            F.coalesce("records", F.lit(0)).cast("long").alias("records_generated"),
-            F.col("run_time").alias("noaa_data_timestamp"),
-            F.when(F.col("records").isNull(), F.lit("incomplete window")).alias("error_message"))
-        write_batch(log.select(*[F.col(f.name).cast(f.dataType) for f in RUN_LOG.fields]), f"{out}/run_log", batch_id)
-    write_batch(spark.createDataFrame([(new_mark,)], MARK), f"{out}/mark", batch_id)
-
-
-def stream_forecast(spark: SparkSession, source: str, schema: T.StructType, nodes: DataFrame, edges: DataFrame,
-                    scaler_stats: DataFrame, weights: ModelWeights, out: str, order_col: str = "arrival",
-                    files_per_batch: int = 1) -> DataFrame:
-    """Run the live stream over what has arrived; return all stored forecasts so far."""
-    stream = file_stream(spark, source, schema, files_per_batch)
-    run_stream(stream, lambda df, bid: process_batch(spark, df, bid, nodes, edges, scaler_stats, weights, out,
-                                                     order_col), f"{out}/_checkpoint")
-    return live_forecasts(spark, out)
-
-
-def live_forecasts(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/forecasts", FORECASTS).select(*[f.name for f in FORECASTS.fields])
-
-
-def live_run_log(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/run_log", RUN_LOG).drop("batch")
+from gridcast.operators.features import observation_cells
+from gridcast.operators.model import ModelWeights, convolved_inputs, score_nodes
+from gridcast.operators.windows import BLOCK_HOURS, model_inputs
+from gridcast.schemas import FEATURES, FORECASTS, OBSERVATIONS, RUN_LOG, WINDOW_HOURS
+from gridcast.session import materialize
+from gridcast.sources.store import Warehouse
+from gridcast.streaming.common import (arrival_hours, batch_name, file_stream, hour_table, load_state, read_batches,
+                                       run_stream, save_state, write_batch)
+from gridcast.streaming.snapshots import advance_mark, skipped_log
+
+SEEN = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("accepted", T.BooleanType())])
+ARRIVED = T.StructType([*OBSERVATIONS.fields, T.StructField("arrival", T.LongType())])
+SCORED = T.StructType([T.StructField("node_id", T.LongType()), *FORECASTS.fields])
+Run = tuple[int, int | None]   # hour, and the arrival from which on it sees no more rows (None: it sees all)
+
+
+def _first_seen(cutoffs: list[int]):
+    """The number of the first run that sees a row, by its arrival; cutoffs ascend."""
+    @F.pandas_udf("int")
+    def number(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for arrival in batches:
+            yield pd.Series(np.searchsorted(cutoffs, arrival, "right").astype("int32"))
+
+    return number
+
+
+def forecast_as_seen(obs: DataFrame, nodes: DataFrame, edges: DataFrame, scaler_stats: DataFrame,
+                     weights: ModelWeights, runs: list[Run], n: int = WINDOW_HOURS) -> DataFrame:
+    """Forecast rows of each run from the observations that arrived before its cutoff.
+
+    ``obs`` has an ``arrival`` number; ``runs`` are in the order of their cutoffs. Runs whose window does
+    not cover the whole grid give no rows.
+    """
+    spark = obs.sparkSession
+    cutoffs = [cutoff for _, cutoff in runs if cutoff is not None]
+    seen = obs.withColumn("version", _first_seen(cutoffs)("arrival") if cutoffs else F.lit(0))
+    seen = materialize(seen.filter(F.col("version") < len(runs)).select("ts", "lat", "lon", *FEATURES, "version"))
+    run_table = hour_table(spark, [(hour, i) for i, (hour, _) in enumerate(runs)], "run int").withColumnRenamed("ts", "run_time")
+    back = F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    window = run_table.withColumn("back", back).withColumn("ts", F.col("run_time") - F.make_dt_interval(F.lit(0), F.col("back")))
+    picks = materialize(window.join(seen.select("ts", "version").distinct(), on="ts").filter("version <= run")
+                        .groupBy("run", "run_time", "ts").agg(F.max("version").alias("version")))
+    # Versions are told apart by microseconds, so that all work by hour treats them as hours of their own.
+    own_time = F.timestamp_micros(F.unix_micros("ts") + F.col("version"))
+    used = picks.select("ts", "version").distinct()
+    versions = materialize(seen.withColumnRenamed("version", "from")
+                           .join(F.broadcast(used), on="ts").filter(F.col("from") <= F.col("version"))  # hours x versions
+                           .withColumn("ts", own_time).select("ts", "lat", "lon", *FEATURES))
+    n_nodes = nodes.select("node_id").distinct().count()
+    whole = (observation_cells(versions, nodes, []).groupBy("ts").agg(F.count("*").alias("cells"))
+             .filter(F.col("cells") == n_nodes).select("ts"))
+    complete = (picks.select("run", "run_time", own_time.alias("ts")).join(whole, on="ts")
+                .groupBy("run", "run_time").agg(F.count("*").alias("hours")).filter(F.col("hours") == n))
+    vectors = convolved_inputs(model_inputs(versions, nodes, edges, scaler_stats), nodes, edges)
+    windows = _windows(vectors, materialize(complete), used.withColumn("own", own_time), n)
+    return score_nodes(windows, nodes, scaler_stats, weights)
+
+
+def _windows(vectors: DataFrame, runs: DataFrame, versions: DataFrame, n: int) -> DataFrame:
+    """Per run and node: the n vectors up to the run's hour, each in the newest version that the run sees.
+
+    Vectors are gathered by node and week, with an overlap of ``n - 1`` hours.
+    """
+    def hour_of(column: str):
+        return F.expr(f"unix_timestamp({column}) div 3600")
+
+    until = F.lead("version").over(Window.partitionBy("ts").orderBy("version"))
+    spans = versions.select(F.col("own").alias("ts"), hour_of("ts").alias("hour"), F.col("version").alias("from"),
+                            F.coalesce(until, F.lit(2 ** 31 - 1)).alias("until"))
+    block = F.floor(F.col("hour") / BLOCK_HOURS)
+    items = (vectors.join(F.broadcast(spans), on="ts")  # a row for each version of an hour
+             .withColumn("block", F.explode(F.sequence(block, F.floor((F.col("hour") + (n - 1)) / BLOCK_HOURS))))
+             .groupBy("node_id", "block").agg(F.array_sort(F.collect_list(F.struct("hour", "from", "until", "vec"))).alias("s")))
+    due = (runs.withColumn("hour", hour_of("run_time")).withColumn("block", block)
+           .groupBy("block").agg(F.collect_list(F.struct("hour", "run", "run_time")).alias("runs")))
+
+    def cut(run):
+        own = F.filter("s", lambda x: x["hour"].between(run["hour"] - (n - 1), run["hour"])
+                       & (x["from"] <= run["run"]) & (x["until"] > run["run"]))
+        return F.struct(run["run_time"].alias("run_time"), F.transform(own, lambda x: x["vec"]).alias("seq"))
+
+    return (items.join(F.broadcast(due), on="block")  # a run for each hour at most
+            .select("node_id", F.inline(F.transform("runs", cut))).filter(F.size("seq") == n)
+            .select("run_time", "node_id", "seq"))
+
+
+class LiveForecast:
+    """One live stream: its inputs, its state folder ``out``, and the warehouse that its results go to."""
+
+    def __init__(self, wh: Warehouse, nodes: DataFrame, edges: DataFrame, scaler_stats: DataFrame,
+                 weights: ModelWeights, out: str, n: int = WINDOW_HOURS):
+        self.wh, self.spark, self.out, self.n = wh, wh.spark, out, n
+        self.model = (nodes, edges, scaler_stats, weights)
+
+    def _close(self, runs: list[Run], number: int) -> None:
+        """Score runs, store their forecasts and log them; ``number`` names the batch that closed them."""
+        first = min(hour for hour, _ in runs)
+        table = hour_table(self.spark, runs, "cutoff bigint")
+        days = [r["day"] for r in table.select(F.explode(F.sequence(
+            F.to_date(F.timestamp_micros(F.lit(first)) - F.make_dt_interval(F.lit(0), F.lit(self.n - 1))),
+            F.to_date("ts"))).alias("day")).distinct().collect()]
+        arrived = read_batches(self.spark, f"{self.out}/observations", ARRIVED, days=days)
+        rows = materialize(forecast_as_seen(arrived, *self.model, runs, self.n))
+        write_batch(rows.select(*[f.name for f in SCORED.fields]), f"{self.out}/scored", number)
+        self.wh.append("forecasts", rows, ["run_timestamp", "horizon_hours"], once=batch_name(self.out, number))
+        counts = rows.groupBy("run_timestamp").agg(F.count("*").alias("records"))
+        scored = F.col("records").isNotNull()
+        log = table.withColumnRenamed("ts", "run_timestamp").join(counts, "run_timestamp", "left").select(
+            "run_timestamp", F.when(scored, "success").otherwise("error").alias("status"),
+            F.lit(0.0).alias("duration_seconds"), F.coalesce("records", F.lit(0)).alias("records_generated"),
+            F.col("run_timestamp").alias("noaa_data_timestamp"),
+            F.when(~scored, f"no node has values for all {self.n} hours up to the run, or the grid is incomplete")
+            .alias("error_message"))
+        self.wh.append("forecast_runs", log, once=f"runs-{batch_name(self.out, number)}")
+
+    def _mark(self, state: DataFrame) -> int | None:
+        return state.filter("accepted").agg(F.unix_micros(F.max("ts"))).first()[0]
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select(*[f.name for f in ARRIVED.fields]), f"{self.out}/observations", batch_id, day_of="ts")
+        state = load_state(self.spark, f"{self.out}/hours", SEEN, before=batch_id)
+        mark = self._mark(state)
+        hours = arrival_hours(batch, "arrival")
+        accepted = advance_mark(hours, mark)
+        open_runs = [mark] * (mark is not None) + [hour for hour, _ in accepted]
+        closed = list(zip(open_runs, [first for _, first in accepted[mark is None:]]))
+        if closed:
+            self._close(closed, batch_id)
+        taken = {hour for hour, _ in accepted}
+        seen = hour_table(self.spark, [(hour, hour in taken) for hour, _ in hours], "accepted boolean")
+        new = seen.join(state, on="ts", how="left_anti")
+        self.wh.append("forecast_runs", skipped_log(new.filter("not accepted")), once=f"skipped-{batch_name(self.out, batch_id)}")
+        save_state(materialize(state.unionByName(new)), f"{self.out}/hours", batch_id)
+
+    def run(self, source: str, schema: T.StructType, files_per_batch: int | None = None) -> None:
+        """Process what has arrived in ``source``: observations with an ``arrival`` number."""
+        run_stream(file_stream(self.spark, source, schema, files_per_batch), self.process_batch, f"{self.out}/_checkpoint")
+
+    def finish(self) -> None:
+        """Score the last accepted hour too, with all rows. Call it once no more rows will arrive."""
+        last = self._mark(load_state(self.spark, f"{self.out}/hours", SEEN))
+        if last is not None:
+            self._close([(last, None)], -1)
+
+    def forecasts(self) -> DataFrame:
+        """The forecasts of all runs scored so far, with their node."""
+        return read_batches(self.spark, f"{self.out}/scored", SCORED).select(
+            "run_timestamp", "node_id", "forecast_time", "horizon_hours", "lat", "lon", "predicted_temp")

@@ -4,7 +4,8 @@ Forecasts and truth arrive as one tagged stream. For each batch the new pairs ar
 forecasts matched with all truth so far plus the stored forecasts matched with the new truth,
 so every pair is counted once whatever the arrival order. They are folded into partial sums
 per run and horizon (small). The reports of every day whose window contains a touched run, and of
-every day that the batch adds, are computed from all sums and stored as ``dynamic`` reports.
+every day that the batch adds, are computed from all sums and take the place of the day's ``dynamic``
+report in the stored evaluation reports.
 """
 
 from __future__ import annotations
@@ -17,14 +18,14 @@ from gridcast.operators.matching import match_grid
 from gridcast.operators.metrics import partial_sums, trailing_from_run_sums
 from gridcast.operators.storage import report_json
 from gridcast.schemas import FORECASTS, GROUND_TRUTH
-from gridcast.streaming.common import file_stream, read_batches, run_stream, write_batch
+from gridcast.session import materialize
+from gridcast.sources.store import Warehouse
+from gridcast.streaming.common import batch_name, file_stream, read_batches, run_stream, write_batch
 
 SUMS = T.StructType([T.StructField("run_timestamp", T.TimestampType()), T.StructField("horizon_hours", T.LongType()),
                      T.StructField("n", T.LongType()), T.StructField("sum_sq", T.DoubleType()),
                      T.StructField("sum_abs", T.DoubleType())])
 BOUNDS = T.StructType([T.StructField("lo", T.TimestampType()), T.StructField("hi", T.TimestampType())])
-REPORTS = T.StructType([T.StructField("evaluation_date", T.TimestampType()), T.StructField("eval_type", T.StringType()),
-                        T.StructField("metrics", T.StringType())])
 
 # One stream carries both inputs: ``kind`` is 'forecast' or 'truth'; unused columns are NULL.
 TAGGED = T.StructType([T.StructField("kind", T.StringType())]
@@ -51,7 +52,8 @@ def daily_as_of_for(bounds: DataFrame) -> DataFrame:
         F.explode(F.sequence("lo", "hi", F.make_dt_interval(F.lit(1)))).alias("as_of"))
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, window_days: int = 30) -> None:
+def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int, out: str, window_days: int = 30) -> None:
+    spark = wh.spark
     cols_f = [f.name for f in FORECASTS.fields]
     cols_t = [f.name for f in GROUND_TRUTH.fields]
     new_f = batch.filter(F.col("kind") == "forecast").select(*cols_f).checkpoint(eager=True)
@@ -76,9 +78,11 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
     added = days.join(daily_as_of_for(bounds.filter(F.col("batch") < batch_id)), on="as_of", how="left_anti")
     touched = touched_days(delta.select("run_timestamp").distinct(), days, window_days).union(added).distinct()
     rows = trailing_from_run_sums(all_sums, touched, window_days)
-    reports = report_json(rows, ["as_of"]).select(F.col("as_of").alias("evaluation_date"),
-                                                   F.lit("dynamic").alias("eval_type"), "metrics")
-    write_batch(reports, f"{out}/reports", batch_id)
+    reports = materialize(report_json(rows, ["as_of"]).select(
+        F.col("as_of").alias("evaluation_date"), F.lit("dynamic").alias("eval_type"), "metrics"))
+    dates = [r[0] for r in reports.select(F.unix_micros("evaluation_date")).collect()]  # one for each day
+    stale = (F.col("eval_type") == "dynamic") & F.unix_micros("evaluation_date").isin(dates)
+    wh.replace("eval_reports", stale, reports, once=batch_name(out, batch_id))
 
 
 def touched_days(runs: DataFrame, days: DataFrame, window_days: int) -> DataFrame:
@@ -91,21 +95,15 @@ def touched_days(runs: DataFrame, days: DataFrame, window_days: int) -> DataFram
     return cand.select("as_of").distinct()
 
 
-def stream_trailing_metrics(spark: SparkSession, source: str, out: str, window_days: int = 30,
-                            files_per_batch: int = 1) -> DataFrame:
+def stream_trailing_metrics(wh: Warehouse, source: str, out: str, window_days: int = 30,
+                            files_per_batch: int | None = None) -> DataFrame:
     """Run the tagged stream over what has arrived; return trailing metrics for every day so far."""
-    stream = file_stream(spark, source, TAGGED, files_per_batch)
-    run_stream(stream, lambda df, bid: process_batch(spark, df, bid, out, window_days), f"{out}/_checkpoint")
-    return trailing_result(spark, out, window_days)
+    stream = file_stream(wh.spark, source, TAGGED, files_per_batch)
+    run_stream(stream, lambda df, bid: process_batch(wh, df, bid, out, window_days), f"{out}/_checkpoint")
+    return trailing_result(wh.spark, out, window_days)
 
 
 def trailing_result(spark: SparkSession, out: str, window_days: int = 30) -> DataFrame:
     sums = read_batches(spark, f"{out}/sums", SUMS).drop("batch")
     return trailing_from_run_sums(sums, daily_as_of_for(read_batches(spark, f"{out}/bounds", BOUNDS)), window_days)
 
-
-def stored_reports(spark: SparkSession, out: str) -> DataFrame:
-    """The newest stored report of each day."""
-    rep = read_batches(spark, f"{out}/reports", REPORTS)
-    return rep.groupBy("evaluation_date").agg(F.max_by("metrics", "batch").alias("metrics")).withColumn(
-        "eval_type", F.lit("dynamic"))

@@ -1,79 +1,71 @@
 """Collect ground truth for forecast times from the observation stream.
 
-A row is dropped as too late when its hour is more than ``lateness`` below the newest hour of
-rows that arrived before it. Kept rows at forecast times become truth rows; for each
-``(timestamp, lat, lon)`` only the first arriving row is kept, across restarts too (new keys
-are anti-joined against what earlier batches stored).
+A row is dropped as too late when its hour is more than ``lateness`` below the newest hour of rows that
+arrived before it. Kept rows at forecast times become truth rows and are appended to the stored ground
+truth; for each ``(timestamp, lat, lon)`` only the first arriving row is kept, across restarts too, since
+positions that are stored already are left out.
 
-Per batch the driver sees only the distinct hours and their first arrival; from those it finds,
-for each hour, the arrival after which its rows are too late, and rows are filtered by an
-equi-join on the hour.
+Per batch the driver sees only the distinct hours and their first arrival; from those it finds, for each
+hour, the arrival after which its rows are too late, and rows are filtered by an equi-join on the hour.
 """
 
 from __future__ import annotations
 
 import bisect
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast.functions.expr import celsius
-from gridcast.schemas import GROUND_TRUTH
-from gridcast.streaming.common import file_stream, read_batches, run_stream, write_batch
+from gridcast.session import materialize
+from gridcast.sources.store import Warehouse
+from gridcast.streaming.common import (arrival_hours, batch_name, file_stream, hour_table, load_state, run_stream,
+                                       save_state)
 
-HOUR_STATE = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("first", T.LongType())])
+NEWEST = T.StructType([T.StructField("ts", T.TimestampType())])
+MICROS_PER_HOUR = 3_600_000_000
 
 
-def late_cutoffs(hours: list, newest_before, lateness: timedelta) -> list:
-    """For each hour ``(ts, first_arrival)`` of a batch: the first arrival after which its rows are
+def late_cutoffs(hours: list[tuple[int, int]], newest_before: int | None, lateness: int) -> list[tuple[int, int | None]]:
+    """For each hour ``(hour, first arrival)`` of a batch: the first arrival after which its rows are
     too late (``None`` if never, ``-1`` if already too late before the batch)."""
     order = sorted(hours)
     times = [t for t, _ in order]
-    suffix_min = [None] * (len(order) + 1)
-    for i in range(len(order) - 1, -1, -1):
-        f = order[i][1]
-        suffix_min[i] = f if suffix_min[i + 1] is None else min(f, suffix_min[i + 1])
-    out = []
-    for t, _ in order:
-        if newest_before is not None and newest_before > t + lateness:
-            out.append((t, -1))
-            continue
-        i = bisect.bisect_right(times, t + lateness)
-        out.append((t, suffix_min[i]))
-    return out
+    earliest: list[int | None] = [None]   # first arrival among the hours from each position on
+    for _, first in reversed(order):
+        earliest.append(first if earliest[-1] is None else min(first, earliest[-1]))
+    earliest.reverse()
+    return [(t, -1 if newest_before is not None and newest_before > t + lateness
+             else earliest[bisect.bisect_right(times, t + lateness)]) for t in times]
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, forecast_times: DataFrame, out: str,
-                  lateness: timedelta, order_col: str = "arrival") -> None:
-    state = read_batches(spark, f"{out}/hours", HOUR_STATE, before=batch_id)
-    newest = state.agg(F.max("ts")).first()[0]
-    per_hour = batch.groupBy("ts").agg(F.min(order_col).alias("first"))
-    hours = [(r["ts"], r["first"]) for r in per_hour.collect()]
-    cut = spark.createDataFrame(late_cutoffs(hours, newest, lateness), "ts timestamp, cutoff bigint")
-    on_time = batch.join(F.broadcast(cut), on="ts", how="inner").filter(
-        F.col("cutoff").isNull() | (F.col(order_col) <= F.col("cutoff")))
-    wanted = on_time.join(forecast_times.select(F.col("forecast_time").alias("ts")).distinct(), on="ts", how="left_semi")
-    first = wanted.groupBy("ts", "lat", "lon").agg(F.min_by(F.col("t2m"), F.col(order_col)).alias("t2m"))
-    batch_days = sorted({t.date() for t, _ in hours})
-    stored = read_batches(spark, f"{out}/truth", GROUND_TRUTH, before=batch_id, days=batch_days).select(
-        F.col("timestamp").alias("ts"), "lat", "lon")
-    fresh = first.join(stored, on=["ts", "lat", "lon"], how="left_anti").select(
-        F.col("ts").alias("timestamp"), "lat", "lon", celsius("t2m").alias("actual_temp"))
-    write_batch(fresh, f"{out}/truth", batch_id, day_of="timestamp")
-    write_batch(per_hour.select("ts", F.col("first").cast("long")), f"{out}/hours", batch_id)
+def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int, forecast_times: DataFrame, out: str,
+                  lateness: int, order_col: str = "arrival") -> None:
+    spark = wh.spark
+    state = load_state(spark, out, NEWEST, before=batch_id)
+    newest = state.agg(F.unix_micros(F.max("ts"))).first()[0]
+    hours = arrival_hours(batch, order_col)
+    if hours:
+        cut = hour_table(spark, late_cutoffs(hours, newest, lateness), "cutoff bigint")
+        on_time = batch.join(F.broadcast(cut), on="ts").filter(  # a row for each hour of the batch
+            F.col("cutoff").isNull() | (F.col(order_col) <= F.col("cutoff")))
+        wanted = on_time.join(forecast_times.select(F.col("forecast_time").alias("ts")).distinct(), on="ts", how="left_semi")
+        first = wanted.groupBy("ts", "lat", "lon").agg(F.min_by(F.col("t2m"), F.col(order_col)).alias("t2m"))
+        days = [r["day"] for r in cut.select(F.to_date("ts").alias("day")).distinct().collect()]
+        stored = wh.read("observed_temps", days).select(F.col("timestamp").alias("ts"), "lat", "lon")
+        fresh = first.join(stored, on=["ts", "lat", "lon"], how="left_anti").select(
+            F.col("ts").alias("timestamp"), "lat", "lon", celsius("t2m").alias("actual_temp"))
+        wh.append("observed_temps", fresh, sort_by=["timestamp"], once=batch_name(out, batch_id))
+    latest = max([hour for hour, _ in hours] + [newest] * (newest is not None), default=None)
+    save_state(hour_table(spark, [(latest, 0)], "unused int").select("ts"), out, batch_id)
 
 
-def stream_truth(spark: SparkSession, source: str, schema: T.StructType, forecasts: DataFrame, out: str,
-                 lateness_hours: int = 72, order_col: str = "arrival", files_per_batch: int = 1) -> DataFrame:
-    """Run the stream over what has arrived and return all truth rows accepted so far."""
-    lateness = timedelta(hours=lateness_hours)
-    stream = file_stream(spark, source, schema, files_per_batch)
-    run_stream(stream, lambda df, bid: process_batch(spark, df, bid, forecasts, out, lateness, order_col),
-               f"{out}/_checkpoint")
-    return truth_result(spark, out)
-
-
-def truth_result(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/truth", GROUND_TRUTH).select(*[f.name for f in GROUND_TRUTH.fields])
+def stream_truth(wh: Warehouse, source: str, schema: T.StructType, forecasts: DataFrame, out: str,
+                 lateness_hours: int = 72, order_col: str = "arrival", files_per_batch: int | None = None) -> DataFrame:
+    """Run the stream over what has arrived and return the warehouse's ground truth."""
+    times = materialize(forecasts.select("forecast_time").distinct())
+    stream = file_stream(wh.spark, source, schema, files_per_batch)
+    run_stream(stream, lambda df, bid: process_batch(wh, df, bid, times, f"{out}/newest", lateness_hours * MICROS_PER_HOUR,
+                                                     order_col), f"{out}/_checkpoint")
+    return wh.read("observed_temps")
