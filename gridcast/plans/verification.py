@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.operators import matching, metrics
+from gridcast.operators.areas import frost_areas as areas_below
+from gridcast.operators.correction import bias_correction as corrected
 from gridcast.plans import params
 from gridcast.sources.tables import read_table
 from gridcast.plans.job import job
@@ -64,6 +66,19 @@ def trailing_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.trailing_metrics(f, t, metrics.daily_as_of(spark, first, last))
 
 
+@job
+def bias_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored forecast corrected by the mean error of its point and horizon over the 30 days before."""
+    return corrected(*_ft(spark, folder))
+
+
+@job
+def frost_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected areas of grid nodes forecast at 0 °C or less, for every run and forecast time."""
+    return areas_below(read_table(spark, folder, "forecasts"), read_table(spark, folder, "grid_nodes"),
+                       read_table(spark, folder, "grid_edges"))
+
+
 @job
 def match_nearest(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored forecast with its closest truth within 5 km (box in degrees)."""
