@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,30 @@ def test_imputation_equals_sequential_brute_force(spark, folder):
             assert got[k] == pytest.approx(v, abs=1e-9), k
 
 
+def test_imputation_in_small_ranges(spark, monkeypatch):
+    """Two grids of which most of an hour is missing, filled in ranges of ten nodes."""
+    monkeypatch.setattr(graph, "RANGE", 10)
+    size, rng = 7, np.random.default_rng(8)
+    places = [(g * 100 + y * size + x, y, x + 20 * g) for g in (0, 1) for y in range(size) for x in range(size)]
+    links = [(n, n + step, 1.0) for n, y, x in places for step in (1, size) if (x % 20 < size - 1 if step == 1 else y < size - 1)]
+    day = datetime(2024, 1, 1)
+    rows = [(day.replace(hour=h), float(y), float(x), float(n) if rng.random() < 0.1 else None) for h in range(3) for n, y, x in places]
+    obs = spark.createDataFrame(rows, "ts timestamp, lat double, lon double, u10 double")
+    nodes = spark.createDataFrame([(n, float(y), float(x)) for n, y, x in places], "node_id bigint, lat double, lon double")
+    edges = spark.createDataFrame(links, "src bigint, dst bigint, weight double")
+    nbrs = defaultdict(set)
+    for a, b, _ in links:
+        nbrs[a].add(b)
+        nbrs[b].add(a)
+    at, hours = {(float(y), float(x)): n for n, y, x in places}, defaultdict(dict)
+    for ts, lat, lon, value in rows:
+        hours[ts][at[lat, lon]] = value
+    want = {(ts, n): v for ts, values in hours.items() for n, v in sequential_fill(values, nbrs).items()}
+    got = {(r["ts"], r["node_id"]): r["value"] for r in graph.impute_neighbors(obs, nodes, edges, ["u10"]).collect()}
+    assert got == {key: None if v is None else pytest.approx(v, abs=1e-9) for key, v in want.items()}
+    assert len(graph.range_waves(graph.neighbour_pairs(edges))) == 4  # the two grids side by side
+
+
 def test_imputation_log_law(spark, small_dir):
     obs, nodes, edges = (read_table(spark, small_dir, n) for n in ("grid_obs", "grid_nodes", "grid_edges"))
     for r in graph.imputation_log(obs, nodes, edges).collect():
