@@ -22,8 +22,9 @@ from gridcast.llm.arrow import list_lengths
 from gridcast.llm.pretokens import pieces
 from gridcast.session import ship_package
 
-# Encoded pieces that a worker remembers between batches; beyond it, it starts anew.
-MEMORY = 400_000
+# Bytes that a worker spends on remembering encoded pieces between batches; beyond it, it starts anew.
+MEMORY = 60_000_000
+ENTRY = 300   # bytes of a remembered piece besides its own text, about
 
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -76,6 +77,17 @@ def digest(df: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: st
     return _per_piece(split, "digest", kind, ranks, _Digests).select(key, "digest.*")
 
 
+def round_trip(df: DataFrame, ranks: dict[bytes, int], text: str = "text", output: str = "token_ids",
+               same: str = "decodes") -> DataFrame:
+    """Add the token ids of each text, and whether they decode to its very bytes.
+
+    As ``encode`` and ``decode`` one after the other, in one step. Null texts count as empty.
+    """
+    split = df.drop(output, same).withColumn("__round", pieces(F.coalesce(F.col(text), F.lit(""))))
+    done = _per_piece(split, "__round", "struct<ids:array<int>,same:boolean>", ranks, _RoundTrip)
+    return done.withColumns({output: F.col("__round.ids"), same: F.col("__round.same")}).drop("__round")
+
+
 def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", output: str = "decoded") -> DataFrame:
     """Add the decoded bytes of each array of token ids.
 
@@ -137,6 +149,26 @@ class _Digests:
                                           ["n_tokens", "ids_sha256", "decoded_sha256"])
 
 
+class _RoundTrip(_Ids):
+    """Documents as lists of ids, and whether every piece of theirs decodes to itself."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__(ranks)
+        self.pieces_of = {rank: token for token, rank in ranks.items()}
+
+    def piece(self, piece: bytes) -> tuple[list[int], bool]:
+        ids = merge_piece(piece, self.ranks)
+        return ids, b"".join([self.pieces_of[i] for i in ids]) == piece
+
+    def documents(self, encoded: list[tuple[list[int], bool]], lengths) -> pa.Array:
+        same, start = [], 0
+        for n in lengths:
+            same.append(all([e[1] for e in encoded[start:start + n]]))
+            start += n
+        return pa.StructArray.from_arrays([super().documents([e[0] for e in encoded], lengths), pa.array(same, pa.bool_())],
+                                          ["ids", "same"])
+
+
 def _per_piece(df: DataFrame, column: str, kind: str, ranks: dict[bytes, int], rows: type) -> DataFrame:
     """Replace a column of pieces by what ``rows`` makes of the encoded pieces of each document."""
     ship_package(df.sparkSession)
@@ -144,16 +176,17 @@ def _per_piece(df: DataFrame, column: str, kind: str, ranks: dict[bytes, int], r
     schema = df.withColumn(column, F.lit(None).cast(kind)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        form, known = rows(shared.value), {}
+        form, known, held = rows(shared.value), {}, 0
         for batch in batches:
             lists = batch.column(column)
             words = lists.flatten().dictionary_encode()
-            if len(known) > MEMORY:
-                known = {}
+            if held > MEMORY:
+                known, held = {}, 0
             distinct = []
             for word in words.dictionary.cast(pa.binary()).to_pylist():
                 if (encoded := known.get(word)) is None:
                     encoded = known[word] = form.piece(word)
+                    held += len(word) + ENTRY
                 distinct.append(encoded)
             encoded = [distinct[i] for i in words.indices.to_numpy(zero_copy_only=False).tolist()]
             result = form.documents(encoded, list_lengths(lists).tolist())

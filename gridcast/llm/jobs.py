@@ -90,8 +90,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document; a third of the labels is held out from training."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = _remainder(3) == 1
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.train(documents.where(~held_out).join(labels, "doc_id"))
+    labels = toxicity.drawn(read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out))
+    model = toxicity.train(documents.join(F.broadcast(labels), "doc_id"))  # TRAINING_TEXTS labels
     scored = toxicity.score(documents.select("doc_id", "text", held_out.alias("held_out")), model)
     return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"),
                          F.when(F.col("toxicity") >= 0.7, 1).otherwise(0).alias("predicted"))

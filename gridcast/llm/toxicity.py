@@ -205,21 +205,25 @@ def _word_machine(tally: DataFrame, blamed: list[str], ambiguous: bool) -> tuple
     return model.weights[:, 0], float(model.bias[0])
 
 
+def drawn(labels: DataFrame, toxic: str = "toxic", key: str = "doc_id") -> DataFrame:
+    """About TRAINING_TEXTS of the rows labelled 1 or 0, half of each where there are enough, chosen by a
+    hash of ``key``."""
+    labelled = labels.where(F.col(toxic).isin(0, 1))
+    counts = {r[0]: r[1] for r in labelled.groupBy(F.col(toxic).cast("int")).agg(F.count("*")).collect()}
+    limit = {label: 1_000_000 * TRAINING_TEXTS / 2 / max(1, counts.get(label, 0)) for label in (0, 1)}
+    return labelled.where(F.pmod(F.xxhash64(key), F.lit(1_000_000))
+                          < F.when(F.col(toxic).cast("int") == 1, limit[1]).otherwise(limit[0]))
+
+
 def train(df: DataFrame, text: str = "text", toxic: str = "toxic", key: str = "doc_id") -> ToxicityModel | None:
     """Fit on labelled texts (``toxic`` 1 or 0); None if no word tells toxic texts from others.
 
-    About TRAINING_TEXTS texts are used, chosen by a hash of ``key``; rows with nulls are left out.
+    About TRAINING_TEXTS texts are used (see ``drawn``); rows with nulls are left out. Where labels stand in
+    a table of their own, draw from that first, so that only the texts drawn are joined to it.
     """
-    labelled = df.where(F.col(text).isNotNull() & F.col(toxic).isin(0, 1)).select(
-        F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"),
-        F.pmod(F.xxhash64(key), F.lit(1_000_000)).alias("draw"))
-    counts = {r.toxic: r.n for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    if len(counts) < 2:
-        return None
-    limit = {k: 1_000_000 * TRAINING_TEXTS / 2 / n for k, n in counts.items()}
-    sample = labelled.where(F.col("draw") < F.when(F.col("toxic") == 1, limit[1]).otherwise(limit[0]))
-    words = F.regexp_extract_all(normalized(F.col("text")), F.lit(r"\p{L}{3,}"), F.lit(0))
-    sample = materialize(sample.select("toxic", words.alias("words")))
+    words = F.regexp_extract_all(normalized(F.col(text)), F.lit(r"\p{L}{3,}"), F.lit(0))
+    sample = materialize(drawn(df.where(F.col(text).isNotNull()), toxic, key)
+                         .select(F.col(toxic).cast("int").alias("toxic"), words.alias("words")))
     sizes = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return None

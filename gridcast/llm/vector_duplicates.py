@@ -4,11 +4,11 @@ The index is fitted on a bounded sample: coarse centres, each with a list of the
 and for each part of the dimensions a code book of what the centre leaves over. Every vector is stored
 in one list as codes with its own rounding error.
 
-Each vector looks into every list that can hold a partner: a vector within the search radius that is
-nearer to another centre lies beyond the plane between both centres, so lists whose plane is farther
-away are skipped and none that matters is. There, table lookups give the distances to the coded
-vectors; whatever the rounding error cannot rule out is confirmed by its exact cosine. Nothing depends
-on luck: the index only decides how much work is saved.
+Each vector looks into the PROBES lists nearest to it, without those that cannot hold a partner: a vector
+within the search radius that is nearer to another centre lies beyond the plane between both centres. In
+a list, table lookups give the distances to the coded vectors; whatever the rounding error cannot rule
+out is confirmed by its exact cosine. So no wrong link is ever found, and a right one is missed only if
+its partner's list is not among the nearest.
 
 Lists are cut into blocks and each task compares two blocks. It returns the number of links of each
 vector and enough links to connect the block's components, never all pairs.
@@ -33,6 +33,7 @@ from gridcast.session import ship_package
 SAMPLE = 20_000      # most vectors, about, that the index is fitted on
 LIST = 400           # vectors for each list that the number of lists aims at
 MOST_LISTS = 4096
+PROBES = 8           # lists that each vector looks into, at most
 PARTS = 8
 CODES = 64           # code words of each part
 BLOCK = 1000         # vectors of a block
@@ -72,7 +73,7 @@ class Index:
         return cls(centres, [kmeans(rest[:, p], CODES) for p in parts], parts)
 
     def place(self, rows: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Home list, codes and rounding error of each row, and all lists to look into."""
+        """Home list, codes and rounding error of each row, and the lists to look into."""
         home = nearest(rows, self.centres)
         rest = rows - self.centres[home]
         codes = np.column_stack([nearest(rest[:, p], b) for p, b in zip(self.parts, self.books)]).astype(np.uint8)
@@ -84,7 +85,9 @@ class Index:
         apart = np.sqrt(np.maximum(square[home][:, None] - 2 * self.centres[home] @ self.centres.T + square, 1e-12))
         plane = (far - far[np.arange(len(rows)), home][:, None]) / (2 * apart)
         plane[np.arange(len(rows)), home] = 0
-        return home, codes, np.sqrt(((rest - back) ** 2).sum(axis=1)), [np.flatnonzero(p <= radius + 1e-6) for p in plane]
+        near = np.argsort(far, axis=1)[:, :PROBES]
+        lists = [some[p[some] <= radius + 1e-6] for some, p in zip(near, plane)]
+        return home, codes, np.sqrt(((rest - back) ** 2).sum(axis=1)), lists
 
     def distances(self, seekers: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
         """Squared distance of each seeker to each coded vector of a list, from one table for each part."""
@@ -124,8 +127,9 @@ def vector_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embeddi
     gives no rows, and other columns are not read.
     """
     ship_package(df.sparkSession)
-    rows = df.select(F.col(key).cast("bigint").alias("id"),
-                     F.when(F.col(key).isNotNull(), F.col(vector).cast("array<double>")).alias("v"))
+    kind = df.schema[vector].dataType.simpleString()
+    rows = df.select(F.col(key).cast("bigint").alias("id"), F.when(F.col(key).isNotNull(), F.col(vector).cast(
+        kind if kind == "array<float>" else "array<double>")).alias("v"))
     odd = F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = ~F.coalesce(odd, F.lit(True)) & F.exists("v", lambda x: x != 0)
     # Equal vectors are compared once.
@@ -163,6 +167,7 @@ def _search(distinct: DataFrame, total: int, threshold: float) -> DataFrame:
     index = Index.fit(_unit(pa.concat_arrays(taken.column("v").chunks)), total)
     shared = distinct.sparkSession.sparkContext.broadcast(index)  # MOST_LISTS centres at most
     radius = math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-6
+    kind = distinct.schema["v"].dataType.simpleString()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,7 +184,7 @@ def _search(distinct: DataFrame, total: int, threshold: float) -> DataFrame:
                 ["list", "stored", "one", "copies", "v", "codes", "error"])
 
     placed = stored(distinct.mapInArrow(
-        place, "list int, stored boolean, one bigint, copies bigint, v array<double>, codes binary, error double"))
+        place, f"list int, stored boolean, one bigint, copies bigint, v {kind}, codes binary, error double"))
     # Every block of seekers of a list meets every block of vectors stored there.
     sizes = F.broadcast(placed.groupBy("list").agg(
         F.ceil(F.count_if("stored") / BLOCK).cast("int").alias("n_stored"),

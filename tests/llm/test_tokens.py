@@ -51,6 +51,12 @@ def test_encode_and_decode_odd_texts(odd, ranks, encoding):
         assert bytes(row.decoded) == (row.text or "").encode()
 
 
+def test_round_trip_is_encode_and_decode(odd, ranks):
+    plain = byte_bpe.decode(byte_bpe.encode(odd, ranks), ranks)
+    want = [(r.text, r.token_ids, bytes(r.decoded) == (r.text or "").encode()) for r in plain.collect()]
+    assert [(r.text, r.token_ids, r.decodes) for r in byte_bpe.round_trip(odd, ranks).collect()] == want
+
+
 def test_decode_odd_ids(spark, ranks):
     ids = spark.createDataFrame([(None,), ([],), ([None, 10**6, ranks[b" the"]],)], "token_ids array<int>")
     assert [r.decoded and bytes(r.decoded) for r in byte_bpe.decode(ids, ranks).collect()] == [None, b"", b" the"]
