@@ -50,10 +50,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its very text."""
     ranks = read_ranks(f"{tokenizer_folder()}/byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
-                          (F.col("decoded") == text).alias("decodes"))
+    encoded = byte_bpe.round_trip(docs.select("doc_id", "lang", "source", "text"), ranks)
+    return encoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), "decodes")
 
 
 STAGES = [
