@@ -15,6 +15,14 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.join(lowest, "a")
 
 
+def _stars(edges: DataFrame) -> bool:
+    """Whether every id hangs on one other at most, and on none that hangs on another itself."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("id").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")).where(
+        "hangs > 1 - holds").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """The component of every linked id: columns ``id`` and ``component``, its smallest id.
 
@@ -25,13 +33,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"),
                                                      F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct())
-        before = state
+    while not _stars(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (_lowest_neighbours(both).where("b > a")
                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
@@ -39,3 +41,4 @@ def components(links: DataFrame) -> DataFrame:
         edges = stored(small.select("a", F.col("low").alias("b"))
                             .union(small.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b")))
                             .distinct())
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

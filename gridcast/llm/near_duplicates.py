@@ -32,8 +32,8 @@ from gridcast.llm.stored import stored
 from gridcast.session import ship_package
 
 SKETCH = len(FACTORS)
-FIRST_LEVELS = 2      # levels that every document passes before a node may be a leaf
-LAST_LEVEL = 12
+# Levels at which nodes are measured: once few large ones are left, several levels pass in one step.
+LEVELS = (2, 3, 4, 8, 12)
 LEAF = 100            # most documents of a leaf
 TREES = (2, 10)       # trees of each pass: the first joins the large groups, the second finds the rest
 SMALL_ROWS = 1_000_000  # a table of row numbers up to this long (24 MB) is broadcast
@@ -80,20 +80,21 @@ def _children(node: Column, values: Column, threshold: float) -> Column:
 
 def _leaves(sets: DataFrame, trees: range, threshold: float, labels: DataFrame | None) -> DataFrame:
     """Columns node, id and component: documents to compare with each other, about LEAF at most in a node."""
-    at = sets.select("id", "sketch", F.explode(F.array(*[F.lit(t) for t in trees])).alias("tree"))
-    at = at.select("id", "sketch", F.xxhash64("tree").alias("node"))
-    for _ in range(FIRST_LEVELS):
-        at = at.select("id", "sketch", F.explode(_children(F.col("node"), F.col("sketch"), threshold)).alias("node"))
+    named = sets.withColumn("component", F.col("id")) if labels is None else sets.join(labels, "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    at = named.select("id", "component", "sketch", F.explode(F.array(*[F.lit(t) for t in trees])).alias("tree"))
+    at = at.select("id", "component", "sketch", F.xxhash64("tree").alias("node"))
     leaves = []
     member = F.xxhash64("id").cast("decimal(38,0)")
-    last = FIRST_LEVELS + 2 if labels is None else LAST_LEVEL
-    for level in range(FIRST_LEVELS, last + 1):
-        at = at.select("id", "node")
+    levels = LEVELS[:3] if labels is None else LEVELS
+    last = levels[-1]
+    for before, level in zip((0, *levels), levels):
+        for _ in range(level - before):
+            at = at.select("id", "component", "sketch", F.explode(_children(F.col("node"), F.col("sketch"), threshold)).alias("node"))
+        at = at.select("id", "component", "node")
         if labels is None:
-            at = at.withColumn("component", F.col("id"))
             groups = at.select("node", "component", F.lit(1).alias("n"), member.alias("members"))
         else:
-            at = at.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
             groups = at.groupBy("node", "component").agg(F.count("*").alias("n"), F.sum(member).alias("members"))
         sizes = groups.groupBy("node").agg(
             F.sum("n").alias("n"), F.sum("members").alias("members"), F.max_by("component", "n").alias("home"),
@@ -110,8 +111,7 @@ def _leaves(sets: DataFrame, trees: range, threshold: float, labels: DataFrame |
         if large.isEmpty():
             return reduce(DataFrame.union, leaves)
         if level < last:
-            at = large.join(sets.select("id", "sketch"), "id").select(
-                "id", F.explode(_children(F.col("node"), F.col("sketch"), threshold)).alias("node"))
+            at = large.join(sets.select("id", "sketch"), "id").select("id", "component", "sketch", "node")
     leaves.append(_mixed(large) if labels is None else _outsiders(large))
     return reduce(DataFrame.union, leaves)
 
@@ -219,11 +219,11 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", widt
     sets = stored(documents.where("set_id is not null").groupBy("set_id")
                        .agg(F.min(F.struct("id", "sketch")).alias("one")).select("set_id", "one.*"))
     texts = df.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where("text is not null")
-    links, labels, first = None, None, 0
+    labels, first = None, 0
     for n in TREES:
         leaves = stored(_leaves(sets, range(first, first + n), percent / 100, labels))
         new = stored(_compare(leaves, texts, width, percent))
-        links = new if links is None else links.union(new)
+        links = new if labels is None else new.union(labels)   # a component is a star of links already
         labels, first = stored(components(links)), first + n
     named = stored(sets.select("set_id", "id").join(labels, "id", "left")
                         .select("set_id", F.coalesce("component", "id").alias("component")))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import os
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ from gridcast.llm import jobs
 from gridcast.llm import near_duplicates as nd
 from gridcast.llm.components import components
 from gridcast.sources.tables import read_table
+from tests.conftest import data_root
 
 
 def shingles(text: str | None, width: int) -> set[tuple[str, ...]]:
@@ -67,7 +70,7 @@ def test_edited_copies(spark):
 
 def test_large_group_is_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(nd, "LEAF", 6)
-    monkeypatch.setattr(nd, "LAST_LEVEL", 4)
+    monkeypatch.setattr(nd, "LEVELS", (2, 3, 4))
     rng = random.Random(5)
     base = [f"b{i}" for i in range(200)]
     texts = {i: " ".join(base[:k] + [f"n{i}"] + base[k + 1:]) for i in range(60) for k in [rng.randrange(200)]}
@@ -80,6 +83,23 @@ def test_documents(spark, small_dir):
     assert got == groups(texts, 3, 85)
 
 
+def test_links_of_a_larger_folder(spark):
+    """Every document whose id is divisible by 50 with all that it is linked to."""
+    folder = os.path.join(data_root(), "sf0.1")
+    texts = {r.doc_id: r.text for r in read_table(spark, folder, "documents").collect()}
+    sets = {i: shingles(t, 3) for i, t in texts.items()}
+    holders = defaultdict(list)
+    for i, own in sets.items():
+        for shingle in own:
+            holders[shingle].append(i)
+    group = {r.doc_id: r.component_id for r in jobs.near_duplicate_documents(spark, folder).collect()}
+    joined = []
+    for i in (i for i in sets if i % 50 == 0):
+        shared = Counter(j for shingle in sets[i] for j in holders[shingle] if j != i)
+        joined += [group[i] == group[j] for j, both in shared.items() if 100 * both >= 85 * (len(sets[i]) + len(sets[j]) - both)]
+    assert len(joined) > 50 and sum(joined) >= 0.98 * len(joined)
+
+
 def test_empty_table(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
