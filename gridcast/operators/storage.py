@@ -178,22 +178,3 @@ def backfill_truth(wh: Warehouse, obs: DataFrame, as_of, lookback_hours: int = 7
         F.when(F.coalesce("_n", F.lit(0)) > 0, F.lit("stored")).otherwise(F.lit("unavailable")).alias("status")))
     wh.append("observed_temps", rows, sort_by=["timestamp"])
     return summary
-
-
-def populate_evaluation(wh: Warehouse, obs: DataFrame, forecasts: DataFrame | None, start, end,
-                        truth_extra_hours: int = 48) -> DataFrame:
-    """Store a backtest's forecasts (runs not stored yet) and the truth its verification needs.
-
-    ``forecasts`` are the backtest's rows (e.g. from ``gridcast.operators.model.backtest``), or
-    None to load truth only. Truth covers ``[start, end + 48 h]``. Returns one row per table
-    with the rows written.
-    """
-    spark = wh.spark
-    stored = 0
-    if forecasts is not None:
-        summary = store_predictions(wh, forecasts)
-        stored = summary.agg(F.sum("rows_stored")).first()[0] or 0
-    truth = store_ground_truth(wh, obs, start, ts_lit(end) + hours(truth_extra_hours))
-    n_truth = truth.count()
-    return spark.createDataFrame([("forecasts", int(stored)), ("observed_temps", int(n_truth))],
-                                 "table_name string, rows_written bigint")

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridcast.functions.expr import nan_to_null
 from gridcast.schemas import FEATURES, OBSERVATIONS, REGION
-from gridcast.session import ship_package
+from gridcast.session import materialize, ship_package
 from gridcast.sources.listing import ANALYSIS_MARKER, DATE_PATTERN, HOUR_PATTERN
 
 Decoder = Callable[[bytes], Mapping[str, np.ndarray]]
@@ -81,10 +82,18 @@ def decode_grid_files(files: DataFrame, decoder: Decoder = npz_decoder, region:
 
 
 def grid_ingest(spark: SparkSession, path_glob: str, decoder: Decoder = npz_decoder,
-                region: Mapping[str, float] = REGION, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Observation rows ``(ts, time, lat, lon, features...)`` from the analysis files under ``path_glob``."""
+                region: Mapping[str, float] = REGION, features: Sequence[str] = FEATURES,
+                report: str | None = None) -> DataFrame:
+    """Observation rows ``(ts, time, lat, lon, features...)`` from the analysis files under ``path_glob``.
+
+    Missing values are null. The files that could not be decoded are written to ``report``, if given.
+    """
     decoded = decode_grid_files(list_grid_files(spark, path_glob), decoder, region, features)
-    return decoded.filter(F.col("error").isNull()).select(*[f.name for f in OBSERVATIONS.fields])
+    if report is not None:
+        decoded = materialize(decoded)
+        ingest_report(decoded).write.parquet(report)
+    return decoded.filter(F.col("error").isNull()).select(
+        "ts", "time", "lat", "lon", *[nan_to_null(f).alias(f) for f in features])
 
 
 def ingest_report(decoded: DataFrame) -> DataFrame:

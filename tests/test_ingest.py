@@ -39,7 +39,7 @@ def test_ingest_crops_fills_and_skips(spark, tmp_path):
         by_hour.setdefault(r["ts"].hour, []).append(r)
     assert sorted(by_hour) == [5, 6]
     assert all(len(v) == 4 for v in by_hour.values())          # 2 x 2 points inside the box
-    assert all(r["sp"] is None or r["sp"] != r["sp"] for r in by_hour[6])
+    assert all(r["sp"] is None for r in by_hour[6])
     assert all(r["sp"] is not None for r in by_hour[5])
     failed = ingest.ingest_report(ingest.decode_grid_files(ingest.list_grid_files(spark, f"{root}/*/*"))).collect()
     assert [os.path.basename(r["path"]) for r in failed] == ["urma2p5.t08z.2dvaranl_ndfd.grb2_wexp"]
