@@ -32,8 +32,9 @@ from gridcast.llm.stored import stored
 from gridcast.session import ship_package
 
 SKETCH = len(FACTORS)
-# Levels at which nodes are measured: once few large ones are left, several levels pass in one step.
-LEVELS = (2, 3, 4, 8, 12)
+# Levels at which the nodes of each pass are measured. In the second, documents that only happen to share
+# a value or two with a large group must have left it before, or the whole group would stay with them.
+LEVELS = (2, 3, 4), (4, 8, 12)
 LEAF = 100            # most documents of a leaf
 TREES = (2, 10)       # trees of each pass: the first joins the large groups, the second finds the rest
 SMALL_ROWS = 1_000_000  # a table of row numbers up to this long (24 MB) is broadcast
@@ -86,7 +87,7 @@ def _leaves(sets: DataFrame, trees: range, threshold: float, labels: DataFrame |
     at = at.select("id", "component", "sketch", F.xxhash64("tree").alias("node"))
     leaves = []
     member = F.xxhash64("id").cast("decimal(38,0)")
-    levels = LEVELS[:3] if labels is None else LEVELS
+    levels = LEVELS[labels is not None]
     last = levels[-1]
     for before, level in zip((0, *levels), levels):
         for _ in range(level - before):

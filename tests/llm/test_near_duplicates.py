@@ -70,7 +70,7 @@ def test_edited_copies(spark):
 
 def test_large_group_is_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(nd, "LEAF", 6)
-    monkeypatch.setattr(nd, "LEVELS", (2, 3, 4))
+    monkeypatch.setattr(nd, "LEVELS", ((2, 3, 4), (2, 3, 4)))
     rng = random.Random(5)
     base = [f"b{i}" for i in range(200)]
     texts = {i: " ".join(base[:k] + [f"n{i}"] + base[k + 1:]) for i in range(60) for k in [rng.randrange(200)]}
