@@ -20,12 +20,12 @@ from gridcast.sources.tables import read_table
 
 @text_job
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents whose language can be told and correct ``lang`` to it; the rest has no text
-    or no letters."""
+    """Keep the documents whose language can be told, and fill in ``lang`` where it is missing; the rest
+    has no text or no letters."""
     model = language_id.train(docs)
     found = language_id.identify(docs, model, language="__language", score="__score")
     rejected = F.col("__language") == language_id.UNKNOWN
-    return found.where(~rejected).withColumn("lang", F.col("__language")).select(docs.columns)
+    return found.where(~rejected).withColumn("lang", F.coalesce("lang", "__language")).select(docs.columns)
 
 
 @text_job
