@@ -115,6 +115,15 @@ def contamination(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                         item: str = "item_id", item_text: str = "text") -> DataFrame:
-    """``documents`` without the contaminated ones; all columns and all other rows stay."""
+    """``documents`` without the contaminated ones; all columns and all other rows stay.
+
+    Rows without a key are judged by their texts alone. Null and empty texts stay.
+    """
+    unnamed = F.col(key).isNull()
+    if not documents.where(unnamed).isEmpty():
+        by_text = documents.where(unnamed).withColumn("__text", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+        parts = (documents.where(~unnamed), key), (by_text, "__text")
+        named, rest = (remove_contaminated(d, benchmark, k, text, item, item_text) for d, k in parts)
+        return named.unionByName(rest.drop("__text"))
     marked = contamination(documents, benchmark, key, text, item, item_text).where("contaminated").select(key)
-    return documents.join(_small(materialize(marked)), key, "left_anti")
+    return documents.join(_small(materialize(marked)), key, "left_anti").select(documents.columns)

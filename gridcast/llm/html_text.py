@@ -57,7 +57,7 @@ class Element:
 
     def number(self, name: str, default: int) -> int:
         value = self.attributes.get(name) or ""
-        return int(value) if re.fullmatch("[0-9]{1,4}", value) else default
+        return int(value) if re.fullmatch("[0-9]{1,9}", value) else default
 
 
 class TreeBuilder(HTMLParser):
@@ -114,6 +114,7 @@ class Page:
         self.lines: list[str] = []
         self.line: list[str] = []
         self.indent, self.mark, self.gap, self.space = "", "", False, False
+        self.parts, self.fresh = 0, True    # blocks with text so far; whether the next line begins one
 
     def write(self, text: str) -> None:
         """Text that flows on in the current line; white space counts once."""
@@ -132,11 +133,14 @@ class Page:
             if self.gap and self.lines:
                 self.lines.append("")
             self.gap = False
+            self.parts, self.fresh = self.parts + self.fresh, False
             self.line.append(self.indent[:len(self.indent) - len(self.mark)] + self.mark)
             self.mark = ""
 
-    def end(self, apart: bool = False) -> None:
-        """End the line if something is in it; ``apart`` leaves a blank line before what follows."""
+    def end(self, apart: bool = False, within: bool = False) -> None:
+        """End the line if something is in it; ``apart`` leaves a blank line before what follows, and after
+        a break ``within`` a block the block goes on."""
+        self.fresh = self.fresh or not within
         if self.line:
             self.lines.append("".join(self.line).rstrip())
         self.line, self.space = [], False
@@ -167,7 +171,7 @@ def layout(element: Element, page: Page) -> Generator:
     """Steps that write an element's visible text."""
     tag, block = element.tag, element.tag in BLOCKS
     if tag == "br":
-        page.end()
+        page.end(within=True)
         return
     if tag == "img":
         page.write(element.attributes.get("alt") or "")
@@ -214,32 +218,58 @@ def _plain(element: Element) -> str:
 
 
 def _table(table: Element, page: Page) -> Generator:
-    rows: list[list[str]] = []
+    """Captions first, then a line for each row, its cells below those of the same column.
+
+    A row with a cell of several blocks, as in tables that arrange a page, is written cell after cell.
+    """
+    rows: list[list[tuple[int, Page]]] = []     # each cell with its column
+    widths: dict[int, int] = {}
 
     def collect(element: Element) -> Generator:
-        cells = []
+        cells, column = [], 0
         for child in element.children:
             if isinstance(child, str):
-                if child.strip():
-                    cells.append(SPACE.sub(" ", child).strip())  # stray text counts as a cell
-            elif child.visible():
-                if child.tag in ("tr", "tbody", "thead", "tfoot"):
-                    yield collect(child)
-                else:
-                    inner = Page()
-                    yield layout(child, inner)
-                    inner.end()
-                    cells += [" ".join(x for x in map(str.strip, inner.lines) if x),
-                              *[""] * (min(child.number("colspan", 1), 100) - 1)]
+                if not child.strip():
+                    continue
+                child = Element("td", children=[child])  # stray text counts as a cell
+            if not child.visible():
+                continue
+            if child.tag == "caption":
+                yield layout(child, page)
+            elif child.tag in ("tr", "tbody", "thead", "tfoot"):
+                yield collect(child)
+            else:
+                cell, span = Page(), min(max(child.number("colspan", 1), 1), 1000)  # browsers stop there too
+                yield layout(child, cell)
+                cell.end()
+                if cell.parts <= 1:
+                    cell.lines = [" ".join(x for x in map(str.strip, cell.lines) if x)]
+                    if span == 1 and len(cell.lines[0]) <= WIDEST:
+                        widths[column] = max(widths.get(column, 0), len(cell.lines[0]))
+                cells.append((column, cell))
+                column += span
         if cells:
             rows.append(cells)
 
     yield collect(table)
-    widths = [max((len(r[i]) for r in rows if i < len(r) and len(r[i]) <= WIDEST), default=0)
-              for i in range(max(map(len, rows), default=0))]
+    page.end()
+    places, place = {}, 0
+    for column in sorted({column for row in rows for column, _ in row}):
+        places[column] = place
+        place += widths.get(column, 0) + 2
     for row in rows:
-        if any(row):
-            page.exact("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip())
+        if any(cell.parts > 1 for _, cell in row):
+            for _, cell in row:
+                page.end(apart=True)
+                for line in cell.lines if cell.parts else ():
+                    page.exact(line)
+            page.end(apart=True)
+            continue
+        line = ""
+        for column, cell in row:
+            line = (line and line + "  ").ljust(places[column]) + cell.lines[0]
+        if line.strip():
+            page.exact(line.rstrip())
 
 
 def visible_text(html: str) -> str:

@@ -22,13 +22,23 @@ WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # Character classes, the narrowest that fits first, with the entropy in bits that a window must reach.
 CLASSES = (("[0-9]+", 9.0), ("[0-9a-fA-F-]+", 3.0), ("[A-Z0-9]+", 3.6), ("[A-Za-z0-9+/_=-]+", 3.8))
-# Not secret: UUIDs, strings of letters only, placeholders and alphabets in order.
-ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[A-Za-z_=/+-]*$"
-           r"|example|placeholder|changeme|dummy|x{6}|012345|abcdef")
+# Not secret: UUIDs and strings of letters only.
+ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[A-Za-z_=/+-]*$"
+
+
+def _in_order(characters: str, least: int) -> str:
+    """A pattern for the first characters of an alphabet, ``least`` of them or more."""
+    return characters[:least] + reduce(lambda rest, c: f"(?:{c}{rest})?", reversed(characters[least:]), "")
+
+
+# Nor are placeholders and alphabets in order, where they make up most of a part between slashes. A random
+# key that only happens to hold such letters stays a secret, and so does one below a folder named so.
+LISTED = "(?i)" + "|".join(["example", "placeholder", "changeme", "dummy", "x{6,}", _in_order("0123456789", 6),
+                            _in_order("abcdefghijklmnopqrstuvwxyz", 6)])
 # A path is not secret if it has only words and short numbers up to its end, so nothing of this. Of other
 # paths, the words that lead to the first other part are left out.
 NOT_WORDS = r"[0-9]{5}|[0-9][A-Za-z]|[a-z][A-Z]|[A-Z]{2}[a-z]|[+=]"
-FOLDERS = r"^/?(?:[A-Z]?[a-z_-]{2,}/){1,50}"
+FOLDERS = r"^/?(?:[A-Z]?[a-z_-]{2,}/)++"
 KINDS = ("assign", "access", "hex", "random")
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -94,9 +104,13 @@ def looks_random(word: Column) -> Column:
         threshold = reduce(lambda rest, c: F.when(part.rlike(f"^{c[0]}$"), c[1]).otherwise(rest), reversed(CLASSES), F.lit(9.0))
         return entropy_peak(part) >= threshold
 
+    def unexplained(part: Column) -> Column:
+        return 2 * F.char_length(F.regexp_replace(part, LISTED, "")) > F.char_length(part)
+
     words = word.rlike(FOLDERS) & ~word.rlike(NOT_WORDS)
+    rest = F.when(word.rlike(LISTED), F.array_join(F.filter(F.split(word, "/"), unexplained), "/")).otherwise(word)
     return F.when(word.rlike(ALLOWED) | ~word.rlike("[0-9]") | words, F.lit(False)).otherwise(
-        F.exists(F.array(F.regexp_replace(word, FOLDERS, "")), reaches))
+        F.exists(F.array(F.regexp_replace(rest, FOLDERS, "")), reaches))
 
 
 def find_secrets(df: DataFrame, text: str = "text", output: str = "secrets") -> DataFrame:
@@ -127,7 +141,9 @@ def as_text(spans: Column) -> Column:
 def report(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Counts of each known form, a digest of their spans, and all spans, for each row of ``df``.
 
-    Columns: ``key``, n_assign, n_access, n_hex, base_sha256 (lowercase hex) and spans.
+    Columns: ``key``, n_assign, n_access, n_hex, base_sha256 (lowercase hex) and spans. Null and empty texts
+    have no secrets: counts of 0 and no spans. Repeated rows and rows without a key each give a row, an
+    empty table gives none, and other columns are not read.
     """
     known = F.filter("found", lambda s: s["kind"] < 3)
 

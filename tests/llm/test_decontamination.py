@@ -46,6 +46,16 @@ def test_odd_texts(spark):
     assert decontamination.contamination(docs.limit(0), bench).count() == 0
 
 
+def test_remove_without_keys(spark):
+    copied, own = " ".join(f"w{i}" for i in range(30)), " ".join(f"v{i}" for i in range(30))
+    rows = [(1, copied), (2, own), (None, copied), (None, own), (None, own), (None, None), (None, ""), (3, None)]
+    docs = spark.createDataFrame([(text, n) for n, text in rows], "text string, doc_id bigint")
+    clean = decontamination.remove_contaminated(docs, spark.createDataFrame([("q", copied)], "item_id string, text string"))
+    assert clean.columns == docs.columns
+    key = lambda r: (r[0] or 0, str(r[1]))
+    assert sorted(((r.doc_id, r.text) for r in clean.collect()), key=key) == sorted((r for r in rows if r[1] != copied), key=key)
+
+
 def test_documents(spark, small_dir):
     items = [tuple(r) for r in read_table(spark, small_dir, "benchmark").select("item_id", "text").collect()]
     texts = {r.doc_id: r.text for r in read_table(spark, small_dir, "documents").collect()}

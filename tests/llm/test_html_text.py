@@ -12,6 +12,11 @@ PAGES = {
     "<head><title>no</title></head><body>a&amp;b&nbsp;c<script>x('</p>')</script><style>p{}</style><!-- c --></body>": "a&b c",
     "<ul><li>a<li>b<ol start=3><li>c<li>d</ol><li>e</ul>after": "- a\n- b\n  3. c\n  4. d\n- e\n\nafter",
     "<table><tr><th>Name<th>Size<tr><td>long name<td>1</tr><tr><td colspan=2>x</table>": "Name       Size\nlong name  1\nx",
+    "<table><caption>Title of it</caption><tr><td>1<td>2</table>": "Title of it\n1  2",
+    "<table><tr><td><p>one<p>two<ul><li>a<li>b</ul><td>side<tr><td>x<br>y<td><div>z</div></table>":
+        "one\n\ntwo\n\n- a\n- b\n\nside\n\nx y  z",
+    "<table><tr><td>a<td>b<td>c<tr><td colspan=2>wide cell<td>d<tr><td><td>e</table>": "a  b  c\nwide cell  d\n   e",
+    "<ol start=12345><li>a<li>b</ol>": "12345. a\n12346. b",
     "<div>a</div><div>b<span hidden>no</span></div><div style='display: none'>no</div>": "a\nb",
     "<pre>\n  x  y\n z</pre>t": "  x  y\n z\n\nt",
     "<div><p>in</div>out <i>x</i><i>y</i>": "in\n\nout xy",
