@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.expr import round_half_away, ts_lit
+from gridcast.session import materialize
 
 FORECAST_COLS = ["run_timestamp", "forecast_time", "horizon_hours", "lat", "lon", "predicted_temp"]
 MATCH_COLS = FORECAST_COLS + ["actual_temp", "truth_lat", "truth_lon"]
@@ -54,7 +55,7 @@ def nearest_truth(points: DataFrame, truth: DataFrame, tolerance_km: float = 5.0
     and ties go to the smaller truth lat, lon, then value. A truth row at exactly the point's
     position is always the closest, so points are first matched by an equi-join on time and
     position (the usual case on a shared grid). Only the points left over go through the band
-    search: truth is bucketed into cells the size of the box and each point probes its 3 x 3
+    search, if their hour has truth at all: truth is bucketed into cells the size of the box and each point probes its 3 x 3
     cells, an equi-join on ``(time, cell)`` with a handful of candidates per point.
     """
     box_lat = tolerance_km / km_per_deg_lat
@@ -62,13 +63,14 @@ def nearest_truth(points: DataFrame, truth: DataFrame, tolerance_km: float = 5.0
     valid = truth.filter(F.col("actual_temp").isNotNull()).select(
         F.col("timestamp").alias("forecast_time"), F.col("lat").alias("truth_lat"), F.col("lon").alias("truth_lon"),
         "actual_temp")
-    pts = points.select("forecast_time", "lat", "lon")
-    exact = (pts.join(valid.select("forecast_time", F.col("truth_lat").alias("lat"), F.col("truth_lon").alias("lon"),
-                                   "actual_temp"), on=["forecast_time", "lat", "lon"], how="inner")
-             .groupBy("forecast_time", "lat", "lon").agg(F.min("actual_temp").alias("actual_temp"))
-             .select("forecast_time", "lat", "lon", "actual_temp",
-                     F.col("lat").alias("truth_lat"), F.col("lon").alias("truth_lon")))
-    rest = pts.join(exact.select("forecast_time", "lat", "lon"), on=["forecast_time", "lat", "lon"], how="left_anti")
+    at_points = valid.groupBy("forecast_time", F.col("truth_lat").alias("lat"), F.col("truth_lon").alias("lon")).agg(
+        F.min("actual_temp").alias("actual_temp"))
+    found = materialize(points.select("forecast_time", "lat", "lon")
+                        .join(valid.select("forecast_time").distinct(), on="forecast_time", how="left_semi")
+                        .join(at_points, on=["forecast_time", "lat", "lon"], how="left"))
+    exact = found.filter(F.col("actual_temp").isNotNull()).select(
+        "*", F.col("lat").alias("truth_lat"), F.col("lon").alias("truth_lon"))
+    rest = found.filter(F.col("actual_temp").isNull())
     t = valid.withColumns({"_clat": F.floor(F.col("truth_lat") / box_lat), "_clon": F.floor(F.col("truth_lon") / box_lon)})
     offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
     p = (rest.withColumn("_dlat", F.explode(offsets)).withColumn("_dlon", F.explode(offsets))
