@@ -85,7 +85,7 @@ def _leaves(sets: DataFrame, trees: range, threshold: float, labels: DataFrame |
         "component", F.coalesce("component", "id"))
     at = named.select("id", "component", "sketch", F.explode(F.array(*[F.lit(t) for t in trees])).alias("tree"))
     at = at.select("id", "component", "sketch", F.xxhash64("tree").alias("node"))
-    leaves = []
+    leaves, crowded = [], []
     member = F.xxhash64("id").cast("decimal(38,0)")
     levels = LEVELS[labels is not None]
     last = levels[-1]
@@ -105,15 +105,15 @@ def _leaves(sets: DataFrame, trees: range, threshold: float, labels: DataFrame |
         at = stored(at.join(sizes.select("n", "one.*"), "node"))
         leaves.append(at.where(F.col("n") <= LEAF).select("node", "id", "component"))
         large = at.where(F.col("n") > LEAF)
-        if labels is not None and level < last:
-            settled = F.col("n") - F.col("n_home") <= LEAF // 2
-            leaves.append(_outsiders(large.where(settled)))
+        if labels is not None:
+            settled = (F.col("n") - F.col("n_home") <= LEAF // 2) | F.lit(level == last)
+            crowded.append(large.where(settled))
             large = large.where(~settled)
         if large.isEmpty():
-            return reduce(DataFrame.union, leaves)
+            break
         if level < last:
             at = large.join(sets.select("id", "sketch"), "id").select("id", "component", "sketch", "node")
-    leaves.append(_mixed(large) if labels is None else _outsiders(large))
+    leaves.append(_mixed(large) if labels is None else _outsiders(_pooled(reduce(DataFrame.union, crowded))))
     return reduce(DataFrame.union, leaves)
 
 
@@ -125,6 +125,31 @@ def _mixed(large: DataFrame) -> DataFrame:
     return large.select("*", place).select(F.xxhash64("node", "place", block).alias("node"), "id", "component")
 
 
+def _rows_to_compare(n: Column, n_home: Column) -> Column:
+    """About how many rows ``_outsiders`` makes of a node."""
+    inside, outside = F.ceil(n_home / (LEAF // 2)), F.ceil((n - n_home) / (LEAF // 2))
+    return n_home * outside + (n - n_home) * (inside + outside)
+
+
+def _pooled(large: DataFrame) -> DataFrame:
+    """Large nodes, with those of the same largest component made one where that leaves less to compare.
+
+    Many trees bring the same documents together with a large group. In one node they meet it once, and
+    whoever shared a node before still does. Groups spread over nodes with little in common stay apart.
+    """
+    cost = _rows_to_compare(F.col("n"), F.col("n_home"))
+    apart = large.groupBy("home", "node").agg(F.first("n").alias("n"), F.first("n_home").alias("n_home")).groupBy(
+        "home").agg(F.sum(cost).alias("apart"))
+    members = stored(large.select("home", "id", "component").distinct())
+    counts = members.groupBy("home").agg(F.count("*").alias("n"), F.count_if(F.col("component") == F.col("home")).alias("n_home"))
+    pools = stored(counts.join(apart, "home").where(cost < F.col("apart")).drop("apart"))
+    if pools.count() <= SMALL_ROWS:
+        pools = F.broadcast(pools)
+    columns = "node", "id", "component", "home", "n", "n_home"
+    return large.join(pools.select("home"), "home", "left_anti").select(*columns).union(
+        members.join(pools, "home").withColumn("node", F.xxhash64("home", F.lit("pool"))).select(*columns))
+
+
 def _outsiders(large: DataFrame) -> DataFrame:
     """Small nodes in which every document outside the largest component of a large node meets every
     other document of it. Within the largest component all are connected already."""
