@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.operators import features, graph, windows
+from gridcast.operators.history import gapless_history as without_gaps
 from gridcast.plans import params
 from gridcast.sources.tables import read_table
 
@@ -28,6 +29,12 @@ def region_crop(spark: SparkSession, folder: str) -> DataFrame:
     return features.region_crop(_obs(spark, folder))
 
 
+@job
+def gapless_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every node's hourly observations, with gaps of up to six hours filled along a straight line."""
+    return without_gaps(_obs(spark, folder), read_table(spark, folder, "grid_nodes"))
+
+
 @job
 def select_features(spark: SparkSession, folder: str) -> DataFrame:
     """Model features in order, temperatures in Celsius, NaN as NULL."""

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.operators import matching, metrics
 from gridcast.operators.areas import frost_areas as areas_below
+from gridcast.operators.blending import blended_forecast as blended
 from gridcast.operators.correction import bias_correction as corrected
+from gridcast.operators.frosts import frost_warnings as warnings_of_frosts
 from gridcast.plans import params
 from gridcast.sources.tables import read_table
 from gridcast.plans.job import job
@@ -79,6 +81,18 @@ def frost_areas(spark: SparkSession, folder: str) -> DataFrame:
                        read_table(spark, folder, "grid_edges"))
 
 
+@job
+def frost_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """How long before each observed frost the stored forecasts warned of it."""
+    return warnings_of_frosts(*_ft(spark, folder))
+
+
+@job
+def blended_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """All runs' forecasts for the same time and point as one, weighted by the errors of the 30 days before."""
+    return blended(*_ft(spark, folder))
+
+
 @job
 def match_nearest(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored forecast with its closest truth within 5 km (box in degrees)."""
