@@ -12,7 +12,7 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions.expr import hours, ts_lit
+from gridcast.functions.expr import hours, nan_to_null, ts_lit
 from gridcast.operators.features import truth_from_observations
 from gridcast.operators.matching import FORECAST_COLS, runs_between
 from gridcast.operators.metrics import period_metrics
@@ -159,6 +159,28 @@ def purge_range(wh: Warehouse, start, end, predictions_only: bool = False, truth
     return spark.createDataFrame(out, "table_name string, deleted bigint, remaining bigint")
 
 
+def compact_store(wh: Warehouse) -> DataFrame:
+    """Write the stored forecasts and ground truth anew with one row for each key; report rows per UTC day.
+
+    Of rows with the same key the one loaded last that has a value stays, or one without a value if none has.
+    NaN is no value. n_revised counts the keys that had several different values. A table takes its new
+    form only once that is written whole, so a job that stops midway loses nothing; the next one starts anew.
+    """
+    reports = []
+    for name, value in (("forecasts", "predicted_temp"), ("observed_temps", "actual_temp")):
+        table = wh.table(name)
+        key = [c for c in table.schema.names if c != value]
+        rows = table.read_in_order().withColumn(value, nan_to_null(value))
+        when_loaded = F.when(F.col(value).isNotNull(), F.col("loaded"))
+        kept = _frozen(rows.groupBy(*key).agg(
+            F.max_by(value, when_loaded).alias(value), F.count("*").alias("n"), (F.min(value) < F.max(value)).alias("revised")))
+        reports.append(_frozen(kept.groupBy(F.lit(name).alias("table_name"), F.to_date(table.day_column).alias("day")).agg(
+            F.sum("n").alias("rows_before"), F.count("*").alias("rows_after"),
+            F.count_if("revised").alias("n_revised"), F.avg(value).alias("mean_value"))))
+        wh.rewrite(name, kept)
+    return reports[0].union(reports[1])
+
+
 def backfill_truth(wh: Warehouse, obs: DataFrame, as_of, lookback_hours: int = 72, max_times: int | None = 24,
                    dry_run: bool = False) -> DataFrame:
     """Load truth for the newest forecast times that still lack it; report each time's outcome."""

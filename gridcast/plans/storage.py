@@ -103,6 +103,12 @@ def purge_range(spark: SparkSession, folder: str) -> DataFrame:
     return storage.purge_range(wh, start, end, False)
 
 
+@job
+def compact_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the stored forecasts and truth without repeated loads; report rows before and after per day."""
+    return storage.compact_store(warehouse_over(spark, folder, "compact"))
+
+
 @job
 def backfill_truth(spark: SparkSession, folder: str) -> DataFrame:
     """Load truth for the newest forecast times that lack it, as of the hour after the last run."""

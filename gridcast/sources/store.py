@@ -16,7 +16,9 @@ single writer at a time.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,7 @@ STORED = {
     "forecast_runs": (RUN_LOG, "run_timestamp"),
 }
 
+WRITERS = 4  # tasks that write a day of a rewritten table
 
 # What a table consists of after each delete: one row for each part.
 VERSIONS = T.StructType([
@@ -85,7 +88,7 @@ class StoredTable:
         own = [p for p in self.parts if p.path == self.folder]
         return self.parts + ([] if own else [Part(self.folder, True)])
 
-    def _read_part(self, part: Part, days: list | None = None) -> DataFrame | None:
+    def _read_part(self, part: Part, days: list | None = None, *more: Column) -> DataFrame | None:
         cols = [f.name for f in self.schema.fields]
         if part.day_partitioned:
             df = read_parts(self.spark, part.path, _with_day(self.schema))
@@ -100,7 +103,23 @@ class StoredTable:
             df = df.filter(~_on_days(day, part.exclude_days))
         if days is not None:
             df = df.filter(_on_days(day, days))
-        return df.select(*cols)
+        return df.select(*cols, *more)
+
+    def read_in_order(self) -> DataFrame:
+        """All current rows with a column ``loaded``: of two rows, the one loaded later has the greater value.
+
+        That is the order of the parts, of the files by the time of writing, and of the rows in a file. Files
+        of a dataset that the table started from count in the order of their names, as copying them changes times.
+        """
+        file, frames = F.col("_metadata"), []
+        for number, part in enumerate(self._all_parts()):
+            written = file["file_modification_time"] if part.day_partitioned else F.lit(None).cast("timestamp")
+            frames.append(self._read_part(part, None, F.struct(
+                F.lit(number).alias("part"), written.alias("written"), file["file_path"].alias("file"),
+                file["row_index"].alias("row")).alias("loaded")))
+        frames = [f for f in frames if f is not None]
+        empty = self.spark.createDataFrame([], self.schema).withColumn("loaded", F.lit(None))
+        return reduce(DataFrame.unionByName, frames) if frames else empty
 
     def read(self, days: list | None = None) -> DataFrame:
         """All current rows of the table, or those of some UTC days, which prunes the folders read."""
@@ -130,6 +149,17 @@ class StoredTable:
             typed = typed.sortWithinPartitions("day", *sort_by)
         append_part(typed, self.folder, ["day"], once=once)
 
+    def rewritten(self, rows: DataFrame, version_folder: str) -> "StoredTable":
+        """The table with ``rows`` in the place of all it holds now.
+
+        Own parts stay listed without their days, so that ``holds`` still knows what was appended.
+        """
+        days = [r[0] for r in self.read().select(F.to_date(self.day_column)).distinct().collect()]
+        kept = rows.select(*self.schema.names).withColumn("day", F.to_date(self.day_column))
+        append_part(kept.repartition("day", F.pmod(F.xxhash64(*self.schema.names), F.lit(WRITERS))), version_folder, ["day"])
+        before = [Part(p.path, True, tuple(sorted(days, key=str))) for p in self._all_parts() if p.day_partitioned]
+        return StoredTable(self.spark, self.name, version_folder, before + [Part(version_folder, True)])
+
     def rewrite_without(self, condition: Column, version_folder: str) -> "StoredTable":
         """Delete the rows matching ``condition``, rewriting only the days that hold such rows."""
         cond = F.coalesce(condition, F.lit(False))
@@ -188,9 +218,16 @@ class Warehouse:
             self.append(name, rows, once=once)
 
     def rewrite_without(self, name: str, condition: Column) -> StoredTable:
+        return self._change(name, lambda table, folder: table.rewrite_without(condition, folder))
+
+    def rewrite(self, name: str, rows: DataFrame) -> StoredTable:
+        """Put ``rows`` in the place of all that the table holds. Until they are written, it stays as it is."""
+        return self._change(name, lambda table, folder: table.rewritten(rows, folder))
+
+    def _change(self, name: str, change: Callable[[StoredTable, str], StoredTable]) -> StoredTable:
         old, rows = self.tables[name], self._versions(name)
         version = rows[0]["version"] + 1 if rows else 1
-        new = old.rewrite_without(condition, f"{self.root}/{name}__v{version}-{uuid.uuid4().hex[:8]}")
+        new = change(old, f"{self.root}/{name}__v{version}-{uuid.uuid4().hex[:8]}")
         if new is not old:
             parts = [(version, new.folder, p.path, p.day_partitioned, list(p.exclude_days)) for p in new.parts]
             append_part(self.spark.createDataFrame(parts, VERSIONS).coalesce(1), f"{self.root}/{name}__versions")
