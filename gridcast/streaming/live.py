@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast.operators.features import observation_cells
-from gridcast.operators.model import ModelWeights, convolved_inputs, score_nodes
+from gridcast.operators.model import ModelWeights, at_places, convolved_inputs, forecast_rows, score_weeks, target_scale
 from gridcast.operators.windows import BLOCK_HOURS, model_inputs
 from gridcast.schemas import FEATURES, FORECASTS, OBSERVATIONS, RUN_LOG, WINDOW_HOURS
 from gridcast.session import materialize
@@ -73,13 +73,14 @@ def forecast_as_seen(obs: DataFrame, nodes: DataFrame, edges: DataFrame, scaler_
              .filter(F.col("cells") == n_nodes).select("ts"))
     complete = (picks.select("run", "run_time", own_time.alias("ts")).join(whole, on="ts")
                 .groupBy("run", "run_time").agg(F.count("*").alias("hours")).filter(F.col("hours") == n))
-    vectors = convolved_inputs(model_inputs(versions, nodes, edges, scaler_stats), nodes, edges)
+    vectors = convolved_inputs(model_inputs(versions, nodes, edges, scaler_stats), versions, nodes, edges)
     windows = _windows(vectors, materialize(complete), used.withColumn("own", own_time), n)
-    return score_nodes(windows, nodes, scaler_stats, weights)
+    return forecast_rows(at_places(score_weeks(windows, weights, *target_scale(scaler_stats), n), nodes))
 
 
 def _windows(vectors: DataFrame, runs: DataFrame, versions: DataFrame, n: int) -> DataFrame:
-    """Per run and node: the n vectors up to the run's hour, each in the newest version that the run sees.
+    """Per run and node: the n vectors up to the run's hour, each in the newest version that the run sees,
+    in the columns of ``node_weeks``.
 
     Vectors are gathered by node and week, with an overlap of ``n - 1`` hours.
     """
@@ -99,11 +100,12 @@ def _windows(vectors: DataFrame, runs: DataFrame, versions: DataFrame, n: int) -
     def cut(run):
         own = F.filter("s", lambda x: x["hour"].between(run["hour"] - (n - 1), run["hour"])
                        & (x["from"] <= run["run"]) & (x["until"] > run["run"]))
-        return F.struct(run["run_time"].alias("run_time"), F.transform(own, lambda x: x["vec"]).alias("seq"))
+        return F.struct(run["hour"].alias("hour"), F.transform(own, lambda x: x["vec"]).alias("vecs"))
 
     return (items.join(F.broadcast(due), on="block")  # a run for each hour at most
-            .select("node_id", F.inline(F.transform("runs", cut))).filter(F.size("seq") == n)
-            .select("run_time", "node_id", "seq"))
+            .select("node_id", "block", F.inline(F.transform("runs", cut))).filter(F.size("vecs") == n)
+            .select("node_id", "block", F.sequence(F.col("hour") - (n - 1), "hour").alias("hours"),
+                    F.concat(F.array_repeat(F.lit(False), n - 1), F.array(F.lit(True))).alias("runs"), "vecs"))
 
 
 class LiveForecast:
