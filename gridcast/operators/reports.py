@@ -7,8 +7,9 @@ table-level jobs: every statistic is an aggregate over all runs at once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from gridcast.functions.expr import hours, ts_lit
 from gridcast.schemas import FIXED_COLOUR_STOPS, HORIZONS, REPORT_JSON
 
 FORECAST_COLS = ["run_timestamp", "forecast_time", "horizon_hours", "lat", "lon", "predicted_temp"]
+BITS = 63   # bits of a bigint without its sign
 
 
 def forecast_stats(forecasts: DataFrame) -> DataFrame:
@@ -65,30 +67,33 @@ def run_shape(forecasts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per run: sorted horizons, distinct points, points unknown to the node list, row count,
     base time and whether every point appears at every horizon exactly once.
 
-    Counting is done in stages (per point and horizon, then per point, then per run) so that
-    no distinct aggregate expands the input.
+    Each horizon of the table is a bit, so a run's point is one row with the bits of its horizons from the
+    first aggregate on, not a row for each horizon. Only the distinct horizons come to the driver.
     """
-    ph = forecasts.groupBy("run_timestamp", "lat", "lon", "horizon_hours").agg(
-        F.count("*").alias("c"), F.min("forecast_time").alias("ft"))
+    known_horizons = [r[0] for r in forecasts.select("horizon_hours").distinct().sort("horizon_hours").collect() if r[0] is not None]
+    bits = [(i // BITS, 1 << i % BITS) for i in range(len(known_horizons) + 1)]   # the first one is for rows without a horizon
+    words = [f"_bits{w}" for w in range(bits[-1][0] + 1)]
+    place = F.coalesce(F.array_position(F.lit(known_horizons).cast("array<bigint>"), F.col("horizon_hours")), F.lit(0)).cast("int")
+    per_point = forecasts.groupBy("run_timestamp", "lat", "lon").agg(
+        F.count("*").alias("rows"), F.min("forecast_time").alias("ft"), F.min("horizon_hours").alias("hmin"),
+        *[F.bit_or(F.get(F.lit([bit if at == w else 0 for at, bit in bits]).cast("array<bigint>"), place)).alias(word)
+          for w, word in enumerate(words)])
+    per_point = per_point.withColumn("nh", reduce(Column.__add__, [F.bit_count(word) for word in words]))
     known = nodes.select("lat", "lon").distinct().withColumn("_known", F.lit(True))
-    per_point = ph.groupBy("run_timestamp", "lat", "lon").agg(
-        F.count("*").alias("nh"), F.max("c").alias("maxc"), F.sum("c").alias("rows"),
-        F.min("ft").alias("ft"), F.min("horizon_hours").alias("hmin"))
-    per_point = per_point.join(known, on=["lat", "lon"], how="left")
-    per_run = per_point.groupBy("run_timestamp").agg(
+    per_run = per_point.join(known, on=["lat", "lon"], how="left").groupBy("run_timestamp").agg(
         F.count("*").alias("n_points"),
         F.count_if(F.col("_known").isNull()).alias("n_unknown"),
         F.sum("rows").alias("n_rows"),
         F.min("ft").alias("ft"), F.min("hmin").alias("hmin"),
-        F.max("maxc").alias("maxc"), F.min("nh").alias("min_nh"))
-    # Sets are combined before the shuffle, so no task gathers more than the distinct horizons of a run.
-    horizons = forecasts.groupBy(F.col("run_timestamp").alias("_run")).agg(
-        F.array_sort(F.collect_set("horizon_hours")).alias("horizons"))
-    return per_run.join(horizons, F.col("run_timestamp").eqNullSafe(F.col("_run"))).select(
+        F.bool_and(F.col("rows") == F.col("nh")).alias("once"), F.min("nh").alias("min_nh"),
+        *[F.bit_or(word).alias(word) for word in words])
+    horizons = F.array_compact(F.array(*[
+        F.when(F.col(words[at]).bitwiseAND(F.lit(bit)) != 0, F.lit(h)) for (at, bit), h in zip(bits[1:], known_horizons)]))
+    return per_run.withColumn("horizons", horizons.cast("array<bigint>")).select(
         "run_timestamp", "horizons", F.col("n_points").cast("long").alias("n_points"),
         F.col("n_unknown").cast("long").alias("n_unknown"), F.col("n_rows").cast("long").alias("n_rows"),
         (F.col("ft") - hours(F.col("hmin").cast("int"))).alias("base_time"),
-        ((F.col("maxc") == 1) & (F.col("min_nh") == F.size("horizons"))).alias("complete"))
+        (F.col("once") & (F.col("min_nh") == F.size("horizons"))).alias("complete"))
 
 
 def forecast_matrix(forecasts: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -168,6 +169,19 @@ def test_run_shape_lists_all_horizons_of_a_run(spark):
     assert tuple(got) == (T0, [1, 6, 12], 2, 1, 4, T0, False)
 
 
+def test_run_shape_groups_a_point_once_whatever_its_horizons(spark):
+    """More horizons than bits in a number; the second run repeats one instead of having another."""
+    rows = [(T0 + timedelta(hours=run), T0 + timedelta(hours=h), h, 43.0, lon, 1.0)
+            for run in (0, 1) for lon in (-80.0, -81.0) for h in range(1, 131) if (run, lon, h) != (1, -80.0, 9)]
+    rows.append((T0 + timedelta(hours=1), T0 + timedelta(hours=70), 70, 43.0, -80.0, 1.0))
+    nodes = spark.createDataFrame([(0, 43.0, -80.0)], "node_id bigint, lat double, lon double")
+    shape = reports.run_shape(spark.createDataFrame(rows, F_SCHEMA), nodes)
+    got = {r["run_timestamp"]: tuple(r)[1:] for r in shape.collect()}
+    assert got == {T0: ([*range(1, 131)], 2, 1, 260, T0, True), T0 + timedelta(hours=1): ([*range(1, 131)], 2, 1, 260, T0, False)}
+    plan = shape._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search(r"Aggregate\(keys=\[[^]]*horizon_hours", plan)
+
+
 def test_persistence_uses_the_base_hour(spark):
     point = (43.0, -80.0)
     forecasts = spark.createDataFrame([(T0, T0 + timedelta(hours=h), h, *point, p) for h, p in [(1, 6.0), (6, 11.0)]], F_SCHEMA)
