@@ -46,8 +46,9 @@ def blended_forecast(forecasts: DataFrame, truth: DataFrame, days: int = 30) ->
     by_time = forecasts.groupBy("forecast_time", "lat", "lon").agg(
         F.collect_set(F.struct("run_timestamp", "horizon_hours", "predicted_temp")).alias("every"))
     runs = F.explode(F.array_distinct(F.col("every")["run_timestamp"])).alias("run_timestamp")
+    # One short map for each run: sent to every task, so the forecasts stay where they were grouped.
     rows = by_time.select("forecast_time", "lat", "lon", "every", runs).join(
-        recent_errors(forecasts, truth, days), "run_timestamp", "left")
+        F.broadcast(recent_errors(forecasts, truth, days)), "run_timestamp", "left")
     rows = rows.withColumn("members", F.filter("every", lambda m: m["run_timestamp"] <= F.col("run_timestamp")))
     rows = rows.select("run_timestamp", "forecast_time", "lat", "lon", F.col("members")["predicted_temp"].alias("temps"),
                        F.transform("members", lambda m: F.try_divide(F.lit(1.0), F.col("mse")[m["horizon_hours"]])).alias("weights"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta
 from math import isnan
@@ -133,3 +134,10 @@ def test_a_blend_worked_by_hand(spark):
     truth = [(at[1], 43.0, -80.0, 0.0), (at[2], 43.0, -80.0, 0.0)]
     rows = blended_forecast(spark.createDataFrame(forecasts, FORECASTS), spark.createDataFrame(truth, GROUND_TRUTH)).collect()
     assert [tuple(r[4:]) for r in rows if r.run_timestamp == at[5]] == [(2, pytest.approx(11.0), pytest.approx(1.5))]
+
+
+def test_forecasts_are_not_shuffled_again_for_their_weights(spark):
+    rows = [(START, START + HOUR, 1, 43.0, -80.0, 1.0)]
+    blended = blended_forecast(spark.createDataFrame(rows, FORECASTS), spark.createDataFrame([], GROUND_TRUTH))
+    plan = blended._jdf.queryExecution().sparkPlan().toString()
+    assert re.findall(r"(\w+) \[run_timestamp#\d+\], \[run_timestamp#\d+\], LeftOuter", plan) == ["BroadcastHashJoin"]
