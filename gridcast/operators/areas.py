@@ -44,24 +44,27 @@ def joined_labels(links: DataFrame, keys: Sequence[str]) -> DataFrame:
             edges = materialize(moved.filter("a != b").distinct())
 
 
+CELL = ["node_id", "temp", "lat", "lon"]
+
+
 def _tile_areas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The area of each node of a tile: the smallest node that links inside the tile lead to."""
     for batch in batches:
-        labels = []
-        for nodes, a, b in zip(*(batch.column(c) for c in ("nodes", "a", "b"))):
-            nodes = nodes.values.to_numpy()   # ascending
-            a, b = (x.values.to_numpy() if x.is_valid else nodes[:0] for x in (a, b))
-            at_a, at_b = (np.minimum(np.searchsorted(nodes, x), len(nodes) - 1) for x in (a, b))
-            both = (nodes[at_a] == a) & (nodes[at_b] == b)
-            here, there = np.concatenate([at_a[both], at_b[both]]), np.concatenate([at_b[both], at_a[both]])
+        areas = []
+        for nodes, lower in zip(batch.column("node_id"), batch.column("lower")):
+            nodes, lower = nodes.values.to_numpy(), lower.values   # ascending
+            here, b = np.repeat(np.searchsorted(nodes, nodes), lower.value_lengths()), lower.flatten().to_numpy()
+            there = np.minimum(np.searchsorted(nodes, b), len(nodes) - 1)
+            both = nodes[there] == b
+            here, there = np.concatenate([here[both], there[both]]), np.concatenate([there[both], here[both]])
             label, before = np.arange(len(nodes)), None
             while before is None or (label != before).any():
                 before = label.copy()
                 np.minimum.at(label, before[here], before[there])
                 label = label[label]
-            labels.append(nodes[label])
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in MAP), batch.column("cells"),
-                                          pa.array(labels, pa.list_(pa.int64()))], [*MAP, "cells", "areas"])
+            areas.append(nodes[label])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in (*MAP, *CELL)), pa.array(areas, pa.list_(pa.int64()))],
+                                         [*MAP, *CELL, "area"])
 
 
 def frost_areas(forecasts: DataFrame, nodes: DataFrame, edges: DataFrame, threshold: float = 0.0,
@@ -74,23 +77,23 @@ def frost_areas(forecasts: DataFrame, nodes: DataFrame, edges: DataFrame, thresh
     ship_package(nodes.sparkSession)
     tile = F.struct(F.floor(F.col("lat") / tile_degrees).alias("y"), F.floor(F.col("lon") / tile_degrees).alias("x"))
     places = nodes.select("node_id", "lat", "lon", tile.alias("tile"))
-    cold = (forecasts.filter(F.col("predicted_temp") <= threshold).select(*MAP, "lat", "lon", "predicted_temp")
-            .groupBy(*MAP, "lat", "lon").agg(F.min("predicted_temp").alias("temp")).join(places, on=["lat", "lon"]))
     # The link of each pair from its larger to its smaller node, with both tiles.
     pairs = (neighbour_pairs(edges).filter("node_id > nbr").select(F.col("node_id").alias("a"), F.col("nbr").alias("b"))
              .join(places.select(F.col("node_id").alias("a"), F.col("tile").alias("tile")), on="a")
              .join(places.select(F.col("node_id").alias("b"), F.col("tile").alias("other")), on="b"))
-    inside = pairs.filter("tile = other").groupBy("tile").agg(F.collect_list(F.struct("a", "b")).alias("links")) \
-        .select("tile", F.col("links.a").alias("a"), F.col("links.b").alias("b"))
+    # Each node brings its own links, so a tile's links are only those of its cold nodes.
+    inside = pairs.filter("tile = other").groupBy(F.col("a").alias("node_id"), "tile").agg(F.collect_list("b").alias("lower"))
     across = pairs.filter("tile != other").select("a", "b")
+    linked = places.join(inside, on=["node_id", "tile"], how="left").withColumn(
+        "lower", F.coalesce("lower", F.array().cast("array<bigint>")))
+    cold = (forecasts.filter(F.col("predicted_temp") <= threshold).select(*MAP, "lat", "lon", "predicted_temp")
+            .groupBy(*MAP, "lat", "lon").agg(F.min("predicted_temp").alias("temp")).join(linked, on=["lat", "lon"]))
 
-    tiles = cold.groupBy(*MAP, "tile").agg(
-        F.array_sort(F.collect_list(F.struct("node_id", "temp", "lat", "lon"))).alias("cells"))
-    cells = "array<struct<node_id:bigint,temp:double,lat:double,lon:double>>"
-    found = (tiles.join(inside, on="tile", how="left").select(*MAP, "cells", F.col("cells.node_id").alias("nodes"), "a", "b")
-             .mapInArrow(_tile_areas, f"run_timestamp timestamp, forecast_time timestamp, cells {cells}, areas array<bigint>"))
-    labelled = materialize(found.select(*MAP, F.inline(F.arrays_zip("cells", "areas"))).select(
-        *MAP, F.col("areas").alias("area"), "cells.*"))
+    tiles = cold.groupBy(*MAP, "tile").agg(F.array_sort(F.collect_list(F.struct(*CELL, "lower"))).alias("cells"))
+    found = tiles.select(*MAP, *[F.col("cells")[c].alias(c) for c in (*CELL, "lower")]).mapInArrow(
+        _tile_areas, "run_timestamp timestamp, forecast_time timestamp, node_id array<bigint>, temp array<double>, "
+        "lat array<double>, lon array<double>, area array<bigint>")
+    labelled = materialize(found.select(*MAP, F.inline(F.arrays_zip("area", *CELL))))
 
     border = labelled.select(*MAP, "node_id", "area").join(
         across.select(F.explode(F.array("a", "b")).alias("node_id")).distinct(), on="node_id")

@@ -56,6 +56,20 @@ def test_areas_of_the_tables(spark, small_dir):
     assert as_map(got) == plain_areas(*tables) and len(got) == len(as_map(got))
 
 
+def test_maps_carry_the_links_of_their_cold_nodes_only(spark, monkeypatch):
+    """One cold node in a tile of 900 must not bring along the links of all the others."""
+    sent, frame = [], type(spark.range(0))
+    run = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda df, *args: sent.append(df.toArrow().nbytes) or run(df, *args))
+    nodes = [(30 * y + x, 43 + y / 32, -80 + x / 32) for y in range(30) for x in range(30)]
+    edges = [(n, n + step, 1.0) for n, _, _ in nodes for step in (1, 30) if n + step < 900]
+    forecasts = [(START, START + timedelta(hours=h), h, *nodes[n][1:], -1.0) for h, n in ((1, 400), (2, 401))]
+    got = frost_areas(spark.createDataFrame(forecasts, FORECASTS),
+                      spark.createDataFrame(nodes, "node_id bigint, lat double, lon double"),
+                      spark.createDataFrame(edges, "src bigint, dst bigint, weight double")).collect()
+    assert {r["area_id"] for r in got} == {400, 401} and sum(sent) < 1000
+
+
 def test_areas_across_tiles(spark):
     """A 12 x 12 grid with a snake from corner to corner, and random maps."""
     size = 12
