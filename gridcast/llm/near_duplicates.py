@@ -36,6 +36,7 @@ SKETCH = len(FACTORS)
 # a value or two with a large group must have left it before, or the whole group would stay with them.
 LEVELS = (2, 3, 4), (4, 8, 12)
 LEAF = 100            # most documents of a leaf
+LONG = 1000           # shingles for which a document takes up one more place in a block of a large node
 TREES = (2, 10)       # trees of each pass: the first joins the large groups, the second finds the rest
 SMALL_ROWS = 1_000_000  # a table of row numbers up to this long (24 MB) is broadcast
 
@@ -112,8 +113,11 @@ def _leaves(sets: DataFrame, trees: range, threshold: float, labels: DataFrame |
         if large.isEmpty():
             break
         if level < last:
-            at = large.join(sets.select("id", "sketch"), "id").select("id", "component", "sketch", "node")
-    leaves.append(_mixed(large) if labels is None else _outsiders(_pooled(reduce(DataFrame.union, crowded))))
+            # A document's sketch is fetched once for all its nodes, and kept, as the next level reads it twice.
+            held = large.groupBy("id", "component").agg(F.collect_list("node").alias("nodes"))
+            at = stored(held.join(sets.select("id", "sketch"), "id")).select(
+                "id", "component", "sketch", F.explode("nodes").alias("node"))
+    leaves.append(_mixed(large) if labels is None else _outsiders(_pooled(reduce(DataFrame.union, crowded)), sets))
     return reduce(DataFrame.union, leaves)
 
 
@@ -127,7 +131,7 @@ def _mixed(large: DataFrame) -> DataFrame:
 
 def _rows_to_compare(n: Column, n_home: Column) -> Column:
     """About how many rows ``_outsiders`` makes of a node."""
-    inside, outside = F.ceil(n_home / (LEAF // 2)), F.ceil((n - n_home) / (LEAF // 2))
+    inside, outside = F.ceil(n_home / (2 * LEAF)), F.ceil((n - n_home) / (2 * LEAF))
     return n_home * outside + (n - n_home) * (inside + outside)
 
 
@@ -150,15 +154,22 @@ def _pooled(large: DataFrame) -> DataFrame:
         members.join(pools, "home").withColumn("node", F.xxhash64("home", F.lit("pool"))).select(*columns))
 
 
-def _outsiders(large: DataFrame) -> DataFrame:
-    """Small nodes in which every document outside the largest component of a large node meets every
-    other document of it. Within the largest component all are connected already."""
-    inside, outside = (F.ceil(n / (LEAF // 2)).cast("int") for n in (F.col("n_home"), F.col("n") - F.col("n_home")))
+def _outsiders(large: DataFrame, sets: DataFrame) -> DataFrame:
+    """Nodes of two blocks in which every document outside the largest component of a large node meets every
+    other document of it. Within the largest component all are connected already.
+
+    A document is copied once for each block that it meets, so blocks are as large as a task can well hold:
+    twice LEAF documents, fewer if they are long.
+    """
     at_home = F.col("component") == F.col("home")
+    sized = stored(large.join(sets.select("id", (1 + F.col("n_shingles") / LONG).alias("size")), "id").withColumn("at_home", at_home))
+    blocks = sized.groupBy("node").agg(*[
+        F.ceil(F.coalesce(F.sum(F.when(part, F.col("size"))), F.lit(0)) / (2 * LEAF)).cast("int").alias(name)
+        for name, part in (("inside", F.col("at_home")), ("outside", ~F.col("at_home")))])
     draw = F.xxhash64("id")
-    own = F.when(at_home, F.pmod(draw, inside)).otherwise(inside + F.pmod(draw, outside)).cast("int")
-    others = F.sequence(F.when(at_home, inside).otherwise(0), inside + outside - 1)
-    pairs = large.select("node", "id", "component", own.alias("own"), F.explode(others).alias("other"))
+    own = F.when(F.col("at_home"), F.pmod(draw, "inside")).otherwise(F.col("inside") + F.pmod(draw, "outside")).cast("int")
+    others = F.sequence(F.when(F.col("at_home"), F.col("inside")).otherwise(0), F.col("inside") + F.col("outside") - 1)
+    pairs = sized.join(blocks, "node").select("node", "id", "component", own.alias("own"), F.explode(others).alias("other"))
     return pairs.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"),
                         "id", "component")
 
@@ -243,7 +254,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", widt
     """
     documents = stored(describe(df, key, text, width).withColumn("set_id", F.when(F.col("id").isNotNull(), F.col("set_id"))))
     sets = stored(documents.where("set_id is not null").groupBy("set_id")
-                       .agg(F.min(F.struct("id", "sketch")).alias("one")).select("set_id", "one.*"))
+                       .agg(F.min(F.struct("id", "sketch", "n_shingles")).alias("one")).select("set_id", "one.*"))
     texts = df.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where("text is not null")
     labels, first = None, 0
     for n in TREES:

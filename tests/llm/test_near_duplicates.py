@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gridcast.llm import jobs
 from gridcast.llm import near_duplicates as nd
@@ -77,6 +78,25 @@ def test_large_group_is_compared_in_blocks(spark, monkeypatch):
     check(spark, texts | {100 + i: f"other text number {i} here" for i in range(20)}, 3, 85)
 
 
+def test_blocks_of_a_large_node(spark):
+    """All outside the largest component meet all others, without a copy for every few of them."""
+    n, n_home = 1500, 900
+    rows = [(7, i, 0 if i < n_home else i, 0, n, n_home) for i in range(n)]
+    large = spark.createDataFrame(rows, "node bigint, id bigint, component bigint, home bigint, n bigint, n_home bigint")
+    sets = spark.createDataFrame([(i, 50) for i in range(n)], "id bigint, n_shingles bigint")
+    blocks = defaultdict(set)
+    for r in nd._outsiders(large, sets).collect():
+        blocks[r.node].add(r.id)
+    met = defaultdict(set)
+    for block in blocks.values():
+        for i in block:
+            met[i] |= block
+    assert all(met[i] == set(range(n)) for i in range(n_home, n))
+    assert sum(map(len, blocks.values())) < 8 * n
+    longer = nd._outsiders(large, sets.withColumn("n_shingles", F.lit(9 * nd.LONG)))
+    assert longer.groupBy("node").count().agg(F.max("count")).first()[0] < 100
+
+
 def test_documents(spark, small_dir):
     texts = {r.doc_id: r.text for r in read_table(spark, small_dir, "documents").collect()}
     got = {r.doc_id: r.component_id for r in jobs.near_duplicate_documents(spark, small_dir).collect()}
