@@ -27,8 +27,12 @@ def populate_evaluation(wh: Warehouse, obs: DataFrame, nodes: DataFrame, edges:
     start = end - F.make_dt_interval(F.lit(days))
     held = wh.read("forecasts").select(F.col("run_timestamp").alias("run_time")).distinct()
     due = materialize(windows.run_schedule(wh.spark, start, end, interval_hours).join(held, on="run_time", how="left_anti"))
-    report = materialize(windows.backtest_report(obs, nodes, edges, due))
-    needed = obs.filter((F.col("ts") > start - hours(WINDOW_HOURS)) & (F.col("ts") <= end))
+    in_windows = (F.col("ts") > start - hours(WINDOW_HOURS)) & (F.col("ts") <= end)
+    needed = obs.filter(in_windows)
+    # The report compares each hour's grid with that of the first hour of all.
+    first = obs.agg(F.unix_micros(F.min("ts"))).first()[0]
+    checked = needed if first is None else obs.filter(in_windows | (F.col("ts") == ts_lit(first)))
+    report = materialize(windows.backtest_report(checked, nodes, edges, due))
     rows = forecast(needed, nodes, edges, scaler_stats, weights, report.filter("status = 'success'").select("run_time"))
     wh.append("forecasts", rows, sort_by=["run_timestamp", "horizon_hours"])
     truth = store_ground_truth(wh, obs, start - hours(WINDOW_HOURS), end + hours(max(HORIZONS)))

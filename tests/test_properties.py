@@ -111,6 +111,21 @@ def test_imputation_in_small_ranges(spark, monkeypatch):
     assert len(graph.range_waves(graph.neighbour_pairs(edges))) == 4  # the two grids side by side
 
 
+def test_imputation_steps_follow_the_gaps(spark, monkeypatch):
+    """A row of 200 nodes in ranges of ten: only two ranges have missing neighbours in each other."""
+    steps = []
+    monkeypatch.setattr(graph, "RANGE", 10)
+    monkeypatch.setattr(graph, "materialize", lambda df, real=graph.materialize: steps.append(1) or real(df))
+    day, missing = datetime(2024, 1, 1), {18, 19, 20, 55, 56, 130}
+    obs = spark.createDataFrame([(day, 0.0, float(n), None if n in missing else float(n)) for n in range(200)],
+                                "ts timestamp, lat double, lon double, u10 double")
+    nodes = spark.createDataFrame([(n, 0.0, float(n)) for n in range(200)], "node_id bigint, lat double, lon double")
+    edges = spark.createDataFrame([(n, n + 1, 1.0) for n in range(199)], "src bigint, dst bigint, weight double")
+    got = {r["node_id"]: r["value"] for r in graph.impute_neighbors(obs, nodes, edges, ["u10"]).collect()}
+    assert got == {18: 17, 19: 17, 20: 19, 55: 54, 56: 55.5, 130: 130}
+    assert len(steps) < 8
+
+
 def test_imputation_log_law(spark, small_dir):
     obs, nodes, edges = (read_table(spark, small_dir, n) for n in ("grid_obs", "grid_nodes", "grid_edges"))
     for r in graph.imputation_log(obs, nodes, edges).collect():
